@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ddtledger.functions import patterns as P
 from ddtledger.functions import text as TX
+from ddtledger.session import ntz
 
 MAX_NAME_LENGTH = 255
 
@@ -135,4 +136,4 @@ def stamp_record(fields: DataFrame, run_start) -> DataFrame:
     """Clean pages with delivery_date = doc_date and the run's start time."""
     return (fields.filter(F.col("reason").isNull())
             .select("path", "page", "source", F.col("doc_date").alias("delivery_date"),
-                    F.lit(run_start).cast("timestamp_ntz").alias("recorded_at")))
+                    ntz(run_start).alias("recorded_at")))

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+import tempfile
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings the jobs rely on: UTC wall-clock semantics for the timestamp-free columns,
 # adaptive execution for runtime broadcast and skew handling, and no web UI.
@@ -33,18 +37,27 @@ def build_session(master: str | None = None, app_name: str = "ddtledger",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``)."""
+    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``).
+
+    On a cluster the setting must name a shared folder.  A local session without the
+    setting gets a fresh scratch folder of its own, since all its tasks share one disk."""
     folder = spark.sparkContext.getCheckpointDir()
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder:
-            spark.sparkContext.setCheckpointDir(folder)
-    if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative jobs need a shared folder to cut lineage")
+        if not folder and spark.sparkContext.master.startswith("local"):
+            folder = tempfile.mkdtemp(prefix="ddtledger-checkpoints-")
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; iterative jobs need a "
+                               "shared folder to cut lineage")
+        spark.sparkContext.setCheckpointDir(folder)
     return folder
 
 
+def ntz(value: dt.datetime) -> Column:
+    """A wall-clock timestamp literal, independent of the session time zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder so later stages and retries
     after a lost executor restart from it instead of recomputing the whole plan."""

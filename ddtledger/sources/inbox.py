@@ -58,9 +58,21 @@ def page_explode(inbox: DataFrame) -> DataFrame:
     exploded = decoded.select(
         "path", "source", "modification_time",
         F.posexplode("pages").alias("pos", "text"))
-    return exploded.select(
+    pages = exploded.select(
         "path", "source", (F.col("pos") + 1).cast("int").alias("page"), "text",
         "modification_time")
+    return spread_pages(pages, files.rdd.getNumPartitions())
+
+
+def spread_pages(pages: DataFrame, input_partitions: int) -> DataFrame:
+    """Spread pages over the cluster's cores when the inbox was read into fewer
+    partitions than that (a few large files, or a listing stored in a few row groups);
+    otherwise keep the narrow plan and extract where the file was read."""
+    spark = pages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if input_partitions >= cores:
+        return pages
+    return pages.repartition(cores, "path", "page")
 
 
 def stranded_files(inbox: DataFrame, deliveries: DataFrame) -> DataFrame:
