@@ -67,3 +67,35 @@ def ledger_duplicate_audit(deliveries: DataFrame) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+# Independent DuckDB statements of the same results, one SELECT per rule.
+
+def _rule_sql(table: str, rule: str, condition: str) -> str:
+    return f"SELECT '{table}' AS table_name, id, '{rule}' AS rule FROM {table} WHERE {condition}"
+
+
+def _check_constraints_sql() -> str:
+    parts = [_rule_sql("deliveries", f"{c} not null", f"{c} IS NULL") for c in LEDGER_NOT_NULL]
+    parts += [_rule_sql("deliveries", f"{c} > 0", f"{c} <= 0")
+              for c in ("doc_number", "quantity", "page")]
+    parts += [_rule_sql("quarantine", f"{c} not null", f"{c} IS NULL")
+              for c in QUARANTINE_NOT_NULL]
+    parts += [_rule_sql("quarantine", f"{c} > 0", f"{c} <= 0") for c in ("doc_number", "quantity")]
+    for table in ("deliveries", "quarantine"):
+        parts += [_rule_sql(table, f"{c} length", f"length({c}) > {limit}")
+                  for c, limit in LENGTH_LIMITS.items()]
+    return "\nUNION ALL\n".join(parts)
+
+
+CHECK_CONSTRAINTS_SQL = _check_constraints_sql()
+
+LEDGER_DUPLICATE_AUDIT_SQL = """
+SELECT 'business' AS kind,
+       doc_number || '/' || doc_type || '/' || year(doc_date) AS key_text,
+       count(*) AS rows, list(id ORDER BY id) AS ids
+FROM deliveries GROUP BY doc_number, doc_type, year(doc_date) HAVING count(*) > 1
+UNION ALL
+SELECT 'provenance', source || '#' || page, count(*), list(id ORDER BY id)
+FROM deliveries WHERE source IS NOT NULL AND page IS NOT NULL
+GROUP BY source, page HAVING count(*) > 1"""

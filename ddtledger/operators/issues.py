@@ -95,3 +95,103 @@ def quarantine_backlog(quarantine: DataFrame, issues: DataFrame) -> DataFrame:
             .join(linked, "issue_id", "left")
             .groupBy("reason", "complete")
             .agg(F.count(F.lit(1)).alias("rows"), F.min("issue_created").alias("oldest_issue")))
+
+
+# Independent DuckDB statements of the same results, over tables registered under their
+# names.  Values are cut out with strpos/substr instead of Spark's instr/locate.
+
+DISCARD_PARSE_SQL_TEMPLATE = """
+    SELECT id,
+           TRY_CAST(NULLIF({doc_number}, 'None') AS INTEGER) AS doc_number,
+           NULLIF({doc_type}, 'None') AS doc_type,
+           CAST(TRY_STRPTIME(NULLIF({doc_date}, 'None'), '%Y-%m-%d') AS DATE) AS doc_date,
+           trim(NULLIF({reason}, 'None')) AS reason,
+           NULLIF({source}, 'None') AS source,
+           TRY_CAST(NULLIF({page}, 'None') AS INTEGER) AS page
+    FROM issues WHERE kind = 'DISCARD' AND is_open"""
+
+
+def between_sql(column: str, left: str, right: str) -> str:
+    """DuckDB text between the first ``left`` and the next ``right`` (NULL if missing)."""
+    start = f"(strpos({column}, '{left}') + {len(left)})"
+    rest = f"substr({column}, {start})"
+    return (f"CASE WHEN strpos({column}, '{left}') > 0 AND strpos({rest}, '{right}') > 0 "
+            f"THEN substr({column}, {start}, strpos({rest}, '{right}') - 1) END")
+
+
+OPEN_DISCARDS_SQL = DISCARD_PARSE_SQL_TEMPLATE.format(
+    page=between_sql("text", "Page ", " of doc "),
+    source=between_sql("text", "of doc ", " discarded"),
+    reason=between_sql("text", "for error on ", "[numero: "),
+    doc_number=between_sql("text", "[numero: ", ", genere: "),
+    doc_type=between_sql("text", ", genere: ", ", data: "),
+    doc_date=between_sql("text", ", data: ", "]"))
+
+OPEN_GAPS_SQL = f"""
+    SELECT id,
+           TRY_CAST(NULLIF({between_sql("text", "doc number ", " of year ")}, 'None') AS INTEGER)
+               AS doc_number,
+           TRY_CAST(CASE WHEN strpos(text, ' of year ') > 0
+                         THEN NULLIF(substr(text, strpos(text, ' of year ') + 9), 'None') END
+                    AS INTEGER) AS year
+    FROM issues WHERE kind = 'GAP' AND is_open"""
+
+
+_PARSED_CTE = f"open_discards AS ({OPEN_DISCARDS_SQL}), open_gaps AS ({OPEN_GAPS_SQL})"
+
+RENDER_ISSUE_SQL = f"""WITH {_PARSED_CTE},
+rendered AS (
+    SELECT id,
+           'Page ' || coalesce(CAST(page AS VARCHAR), 'None') || ' of doc ' ||
+           coalesce(source, 'None') || ' discarded for error on ' || coalesce(reason, 'None') ||
+           ' [numero: ' || coalesce(CAST(doc_number AS VARCHAR), 'None') || ', genere: ' ||
+           coalesce(doc_type, 'None') || ', data: ' ||
+           coalesce(strftime(doc_date, '%Y-%m-%d'), 'None') || ']' AS rendered
+    FROM open_discards
+    UNION ALL
+    SELECT id, 'Found gap for doc number ' || coalesce(CAST(doc_number AS VARCHAR), 'None') ||
+               ' of year ' || coalesce(CAST(year AS VARCHAR), 'None')
+    FROM open_gaps
+)
+SELECT r.id, r.rendered, r.rendered = i.text AS matches
+FROM rendered r JOIN issues i ON i.id = r.id"""
+
+RESOLVE_ISSUES_SQL = f"""WITH {_PARSED_CTE}
+SELECT i.id, i.kind, i.text, i.created_at,
+       i.is_open AND NOT EXISTS (
+           SELECT 1 FROM open_gaps g JOIN deliveries d
+             ON d.doc_number = g.doc_number AND year(d.doc_date) = g.year
+           WHERE g.id = i.id) AS is_open
+FROM issues i"""
+
+CASCADE_STATUS_SQL = """
+SELECT q.id, q.issue_id, coalesce(i.is_open, q.is_open) AS is_open,
+       coalesce(i.is_open, q.is_open) IS DISTINCT FROM q.is_open AS changed
+FROM quarantine q LEFT JOIN (SELECT id, is_open FROM issues WHERE kind = 'DISCARD') i
+  ON i.id = q.issue_id"""
+
+ORPHAN_QUARANTINE_SQL = """
+SELECT q.id, q.issue_id, q.source FROM quarantine q
+WHERE NOT EXISTS (SELECT 1 FROM issues i WHERE i.id = q.issue_id)"""
+
+ISSUE_BACKLOG_SQL = f"""WITH {_PARSED_CTE}
+SELECT i.kind, o.reason, CAST(year(i.created_at) AS INTEGER) AS year,
+       CAST(month(i.created_at) AS INTEGER) AS month, count(*) AS issues,
+       min(i.created_at) AS oldest
+FROM issues i LEFT JOIN open_discards o ON o.id = i.id
+WHERE i.is_open
+GROUP BY ALL"""
+
+_ALL_REASONS_SQL = OPEN_DISCARDS_SQL.replace("WHERE kind = 'DISCARD' AND is_open", "")
+
+QUARANTINE_BACKLOG_SQL = f"""WITH reasons AS ({_ALL_REASONS_SQL})
+SELECT r.reason,
+       (q.doc_number IS NOT NULL AND q.doc_type IS NOT NULL AND q.doc_date IS NOT NULL
+        AND q.company IS NOT NULL AND q.site IS NOT NULL AND q.quantity IS NOT NULL
+        AND q.delivery_date IS NOT NULL AND q.plate IS NOT NULL) AS complete,
+       count(*) AS rows, min(i.created_at) AS oldest_issue
+FROM quarantine q
+LEFT JOIN issues i ON i.id = q.issue_id
+LEFT JOIN reasons r ON r.id = q.issue_id
+WHERE q.is_open
+GROUP BY ALL"""

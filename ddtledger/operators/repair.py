@@ -70,3 +70,13 @@ def repair_from_quarantine(fields: DataFrame, quarantine: DataFrame,
                .otherwise(F.lit("repaired")))
     return checked.select("path", "page", F.col("q_id").alias("quarantine_id"),
                           outcome.alias("outcome"))
+
+
+# Independent DuckDB statement of the same result.
+REPAIRABLE_ROWS_SQL = """
+SELECT id, issue_id, source, doc_number, doc_type, doc_date, company, site, quantity,
+       delivery_date, plate
+FROM quarantine
+WHERE is_open AND issue_id IS NOT NULL AND doc_number IS NOT NULL AND doc_type IS NOT NULL
+  AND doc_date IS NOT NULL AND company IS NOT NULL AND site IS NOT NULL
+  AND quantity IS NOT NULL AND delivery_date IS NOT NULL AND plate IS NOT NULL"""

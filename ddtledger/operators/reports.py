@@ -73,9 +73,12 @@ def number_trips(deliveries: DataFrame) -> DataFrame:
                            "delivery_date", "site")
 
 
-def lead_plates(fleet: DataFrame, count: int = 2) -> list[str]:
-    """The first ``count`` fleet plates by priority (a bounded read of the fleet)."""
-    return [r.plate for r in fleet.orderBy("priority").select("plate").limit(count).collect()]
+def lead_plates(fleet: DataFrame) -> list[str | None]:
+    """The fleet plates with priority 1 and 2 (None where absent): two scalars read from
+    the bounded fleet table."""
+    found = {r.priority: r.plate for r in
+             fleet.filter(F.col("priority").isin(1, 2)).select("priority", "plate").collect()}
+    return [found.get(1), found.get(2)]
 
 
 def align_trips(deliveries: DataFrame, fleet: DataFrame) -> DataFrame:
@@ -85,7 +88,6 @@ def align_trips(deliveries: DataFrame, fleet: DataFrame) -> DataFrame:
     Only the two vehicles' rows are numbered; the sides are paired with one full outer
     join on (year, n)."""
     plates = lead_plates(fleet)
-    plates = plates + [None] * (2 - len(plates))
     rows = deliveries.filter(F.col("plate").isin([p for p in plates if p is not None]))
     numbered = number_trips(rows)
     one = numbered.filter(F.col("plate") == F.lit(plates[0])).select(
@@ -103,3 +105,78 @@ def trips_report(deliveries: DataFrame, fleet: DataFrame) -> DataFrame:
     return (aligned.select("year", "n", "date_1", "site_1",
                            F.lit(None).cast("string").alias("spacer"), "site_2", "date_2")
             .repartitionByRange("year", "n").sortWithinPartitions("year", "n"))
+
+
+# Independent DuckDB statements of the same results.
+
+MONTHLY_OVERVIEW_SQL = """
+SELECT doc_number, doc_date, company, site, quantity, delivery_date, plate
+FROM deliveries
+WHERE year(delivery_date) = 2024 AND month(delivery_date) = 6
+ORDER BY doc_number"""
+
+MONTHLY_REPORT_SQL = """
+SELECT CAST(year(delivery_date) AS INTEGER) AS year, CAST(month(delivery_date) AS INTEGER) AS month,
+       doc_number, doc_date, company, site, quantity, delivery_date, plate
+FROM deliveries"""
+
+TOUCHED_MONTHS_SQL = """
+SELECT DISTINCT CAST(year(doc_date) AS INTEGER) AS year, CAST(month(doc_date) AS INTEGER) AS month
+FROM deliveries
+WHERE CAST(recorded_at AS DATE) = (SELECT CAST(max(recorded_at) AS DATE) FROM deliveries)"""
+
+MONTH_CALENDAR_SQL = """
+WITH months AS (
+    SELECT DISTINCT year(delivery_date) AS year, month(delivery_date) AS month
+    FROM deliveries WHERE delivery_date IS NOT NULL
+)
+SELECT CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month,
+       CAST(unnest(generate_series(make_date(year, month, 1),
+                                   last_day(make_date(year, month, 1)),
+                                   INTERVAL 1 DAY)) AS DATE) AS day
+FROM months"""
+
+_TRIPS_CTE = """
+trips AS (
+    SELECT id, CAST(year(doc_date) AS INTEGER) AS year, plate, delivery_date, site,
+           CAST(row_number() OVER (PARTITION BY year(doc_date), plate
+                                   ORDER BY delivery_date, site, doc_number, doc_type, id)
+                AS INTEGER) AS n
+    FROM deliveries
+)"""
+
+NUMBER_TRIPS_SQL = f"WITH {_TRIPS_CTE} SELECT id, year, plate, n FROM trips"
+
+_ALIGN_SQL = f"""WITH {_TRIPS_CTE},
+one AS (SELECT t.* FROM trips t JOIN fleet f ON f.plate = t.plate AND f.priority = 1),
+two AS (SELECT t.* FROM trips t JOIN fleet f ON f.plate = t.plate AND f.priority = 2),
+aligned AS (
+    SELECT coalesce(one.year, two.year) AS year, coalesce(one.n, two.n) AS n,
+           one.delivery_date AS date_1, one.site AS site_1,
+           two.site AS site_2, two.delivery_date AS date_2
+    FROM one FULL OUTER JOIN two ON one.year = two.year AND one.n = two.n
+)"""
+
+ALIGN_TRIPS_SQL = f"{_ALIGN_SQL} SELECT year, n, date_1, site_1, site_2, date_2 FROM aligned"
+
+TRIPS_REPORT_SQL = (f"{_ALIGN_SQL} SELECT year, n, date_1, site_1, CAST(NULL AS VARCHAR) AS spacer,"
+                    " site_2, date_2 FROM aligned ORDER BY year, n")
+
+DISPLAY_VALUES_SQL = """
+SELECT id, CAST(doc_number AS VARCHAR) AS number_text, strftime(doc_date, '%d/%m') AS doc_date_text,
+       company, site, format('{:,}', quantity) AS quantity_text,
+       strftime(delivery_date, '%d/%m') AS delivery_date_text, plate
+FROM deliveries"""
+
+FORMATTED_EXPORT_SQL = """
+SELECT coalesce(format('{:,}', id), '') AS id,
+       coalesce(format('{:,}', doc_number), '') AS doc_number,
+       coalesce(doc_type, '') AS doc_type,
+       coalesce(strftime(doc_date, '%d/%m/%Y'), '') AS doc_date,
+       coalesce(company, '') AS company, coalesce(site, '') AS site,
+       coalesce(format('{:,}', quantity), '') AS quantity,
+       coalesce(strftime(delivery_date, '%d/%m/%Y'), '') AS delivery_date,
+       coalesce(plate, '') AS plate, coalesce(driver, '') AS driver,
+       coalesce(source, '') AS source, coalesce(format('{:,}', page), '') AS page,
+       coalesce(strftime(recorded_at, '%d/%m/%Y %-H:%M:%S'), '') AS recorded_at
+FROM deliveries"""

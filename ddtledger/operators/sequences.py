@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ddtledger.operators.issues import OPEN_DISCARDS_SQL, OPEN_GAPS_SQL
+
 BUCKET = 1 << 16
 CHUNK = 1 << 14
 
@@ -153,3 +155,73 @@ def new_gap_alerts(deliveries: DataFrame, open_discards: DataFrame,
             .join(reported, ["year", "doc_number"], "left_anti"))
     return gaps.select(F.lit("GAP").alias("kind"), gap_text(F.col("doc_number"), F.col("year"))
                        .alias("text"), "doc_number", "year")
+
+
+# Independent DuckDB statements of the same results, over tables registered under their
+# names.  Gaps are stated as "series minus present numbers" and months as a correlated
+# maximum, unlike the bucketed successor form above.
+
+_BOUNDS_CTE = """
+bounds AS (
+    SELECT year(doc_date) AS year, min(doc_number) AS min_number,
+           max(doc_number) AS max_number, count(*) AS rows
+    FROM deliveries WHERE doc_date IS NOT NULL GROUP BY 1
+),
+series AS (
+    SELECT year, CAST(unnest(generate_series(min_number, max_number)) AS INTEGER) AS doc_number
+    FROM bounds
+),
+gaps AS (
+    SELECT s.year, s.doc_number FROM series s
+    WHERE NOT EXISTS (SELECT 1 FROM deliveries d
+                      WHERE year(d.doc_date) = s.year AND d.doc_number = s.doc_number)
+),
+gap_months AS (
+    SELECT g.year, g.doc_number,
+           (SELECT CAST(max(month(d.doc_date)) AS INTEGER) FROM deliveries d
+            WHERE year(d.doc_date) = g.year AND d.doc_number < g.doc_number) AS month
+    FROM gaps g
+)"""
+
+SEQUENCE_BOUNDS_SQL = f"WITH {_BOUNDS_CTE} SELECT year, min_number, max_number, rows FROM bounds"
+
+NUMBER_SERIES_SQL = f"WITH {_BOUNDS_CTE} SELECT year, doc_number FROM series"
+
+SEQUENCE_GAPS_SQL = f"WITH {_BOUNDS_CTE} SELECT year, doc_number FROM gaps"
+
+GAP_RANGES_SQL = f"""WITH {_BOUNDS_CTE},
+islands AS (
+    SELECT year, doc_number,
+           doc_number - row_number() OVER (PARTITION BY year ORDER BY doc_number) AS island
+    FROM gaps
+)
+SELECT year, CAST(min(doc_number) AS INTEGER) AS first_number,
+       CAST(max(doc_number) AS INTEGER) AS last_number, count(*) AS missing
+FROM islands GROUP BY year, island"""
+
+GAP_MONTH_SQL = f"WITH {_BOUNDS_CTE} SELECT year, doc_number, month FROM gap_months"
+
+_DISCARDED_CTE = f""",
+open_discards AS ({OPEN_DISCARDS_SQL}),
+explained AS (
+    SELECT g.year, g.doc_number, g.month,
+           EXISTS (SELECT 1 FROM open_discards o
+                   WHERE o.doc_number = g.doc_number AND year(o.doc_date) = g.year) AS discarded
+    FROM gap_months g
+)"""
+
+EXPLAIN_GAPS_SQL = (f"WITH {_BOUNDS_CTE}{_DISCARDED_CTE} "
+                    "SELECT year, doc_number, discarded FROM explained")
+
+MISSING_NUMBERS_SQL = (f"WITH {_BOUNDS_CTE}{_DISCARDED_CTE} "
+                       "SELECT doc_number, year, month, discarded FROM explained "
+                       "ORDER BY year, doc_number")
+
+NEW_GAP_ALERTS_SQL = f"""WITH {_BOUNDS_CTE}{_DISCARDED_CTE},
+open_gaps AS ({OPEN_GAPS_SQL})
+SELECT 'GAP' AS kind,
+       'Found gap for doc number ' || doc_number || ' of year ' || year AS text,
+       doc_number, year
+FROM explained e
+WHERE NOT discarded
+  AND NOT EXISTS (SELECT 1 FROM open_gaps o WHERE o.doc_number = e.doc_number AND o.year = e.year)"""

@@ -91,3 +91,27 @@ def stranded_files(inbox: DataFrame, deliveries: DataFrame) -> DataFrame:
                 .withColumn("recorded", F.lit(True)))
     return (claimed.join(recorded, "source", "left")
             .select("path", "source", F.coalesce("recorded", F.lit(False)).alias("recorded")))
+
+
+# Independent DuckDB statements of the same results (RE2 patterns, ASCII digits).
+
+INBOX_SCAN_SQL = r"""
+SELECT path, regexp_extract(path, '[^/]*$') AS source, modification_time, length
+FROM inbox_files
+WHERE regexp_full_match(regexp_extract(path, '[^/]*$'),
+                        '[0-9]{4}_[0-9]{2}_DDT_[0-9]{4}_[0-9]{4}(_P[0-9]{3})*\.pdf')"""
+
+LINEAGE_KEY_SQL = r"""
+SELECT DISTINCT source,
+       regexp_replace(source, '(_P[0-9]{3})(_P[0-9]{3})+', '\1', 'g') AS lineage_key
+FROM (""" + INBOX_SCAN_SQL + ")"
+
+STRANDED_FILES_SQL = r"""
+WITH claimed AS (
+    SELECT path, regexp_replace(regexp_extract(path, '[^/]*$'), '\.recording$', '') AS source
+    FROM inbox_files
+    WHERE regexp_full_match(regexp_extract(path, '[^/]*$'),
+                            '[0-9]{4}_[0-9]{2}_DDT_[0-9]{4}_[0-9]{4}(_P[0-9]{3})*\.pdf\.recording')
+)
+SELECT path, source, EXISTS (SELECT 1 FROM deliveries d WHERE d.source = c.source) AS recorded
+FROM claimed c"""
