@@ -9,6 +9,9 @@ no group), so positions are computed the way a distributed sort does it instead:
 3. count rows per (partition, group), and prefix-sum those small counts over partitions;
 4. position = local index - group's first local index in the partition + carried count.
 
+The partition id and local index depend on the range bounds sampled at run time, so the
+keyed rows are checkpointed once; the counts and the positions then read the same values.
+
 Only the per-(partition, group) counts are aggregated and joined back; they are bounded
 by partitions + groups, and are broadcast when a counted check says they are small.
 """
@@ -18,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ddtledger.session import cut_lineage
+
 # Largest number of (partition, group) count rows broadcast back to the ranked rows.
 COUNTS_BROADCAST_LIMIT = 2_000_000
 
@@ -34,10 +39,10 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list,
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _cols(order_cols)
-    keyed = (df.repartitionByRange(parts, *group_cols, *order)
-             .sortWithinPartitions(*group_cols, *order)
-             .withColumn("_pid", F.spark_partition_id())
-             .withColumn("_local", F.monotonically_increasing_id()))
+    keyed = cut_lineage(df.repartitionByRange(parts, *group_cols, *order)
+                        .sortWithinPartitions(*group_cols, *order)
+                        .withColumn("_pid", F.spark_partition_id())
+                        .withColumn("_local", F.monotonically_increasing_id()))
     counts = (keyed.groupBy("_pid", *group_cols)
               .agg(F.count(F.lit(1)).alias("_rows"), F.min("_local").alias("_first")))
     carried = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import re
 import unicodedata
 
 import pandas as pd
@@ -13,65 +11,7 @@ from pyspark.sql import functions as F
 from ddtledger.operators import extract as EX
 from ddtledger.sources import inbox as IB
 from ddtledger.sources.tables import read_inbox
-
-# The same rules written with Python's own regex dialect, used as the model.
-EOL = r"(?:\r\n|\n)"
-HEADER = r"Num\. D\.D\.T\. ([\d.]+)/(\w{2}) Data D\.D\.T\. (\d{2}/\d{2}/\d{4}) Pag"
-SITE_A = (r"Luogo di consegna" + EOL + r"([\w\s.&\-'/]+)" + EOL + r".+" + EOL
-          + r"(\d{0,5}) ?([\w\s'\-]+) \(?(\w{2})\)?" + EOL)
-SITE_B = (r"Luogo di partenza: .+" + EOL + r"([\w\s.&\-'/]+)" + EOL
-          + r"(\d{5}) ([\w\s'\-]+) \(?(\w{2})\)?" + EOL)
-QTY = r"(Quantità Prezzo" + EOL + r".+)? (L|KG) ([\d.]+),000\s"
-PLATE = r"Peso soggetto accisa" + EOL + r"(\w{7})" + EOL
-
-
-def to_int(digits):
-    value = int(digits.replace(".", "") or "0")
-    return value if 1 <= value <= 2147483647 else None
-
-
-def to_date(text):
-    try:
-        return dt.datetime.strptime(text, "%d/%m/%Y").date()
-    except ValueError:
-        return None
-
-
-def model(text):
-    t = unicodedata.normalize("NFC", text)
-    row = dict(doc_number=None, doc_type=None, doc_date=None, company=None, site=None,
-               quantity=None, unit=None, plate=None)
-    m = re.search(HEADER, t)
-    if m:
-        row.update(doc_number=to_int(m.group(1)), doc_type=m.group(2).upper(),
-                   doc_date=to_date(m.group(3)))
-    m = re.search(SITE_A, t) or re.search(SITE_B, t)
-    if m:
-        company, site = m.group(1).upper().strip(), m.group(3).upper().strip()
-        if len(company) <= 255 and len(site) <= 255:
-            row.update(company=company, site=site)
-    m = re.search(QTY, t)
-    if m:
-        row.update(quantity=to_int(m.group(3)), unit=m.group(2))
-    m = re.search(PLATE, t)
-    if m:
-        row.update(plate=m.group(1).upper())
-    if row["doc_number"] is None or row["doc_type"] is None or row["doc_date"] is None:
-        reason = "PATTERN_NUMERO_DATA"
-    elif row["company"] is None:
-        reason = "PATTERN_SEDE"
-    elif row["quantity"] is None:
-        reason = "PATTERN_QUANTITA"
-    elif row["plate"] is None:
-        reason = "PATTERN_TARGA"
-    else:
-        reason = None
-    row["reason"] = reason
-    return row
-
-
-COLS = ["doc_number", "doc_type", "doc_date", "company", "site", "quantity", "unit",
-        "plate", "reason"]
+from tests.models import COLS, model
 
 
 def compare(spark_rows: pd.DataFrame, texts: pd.DataFrame):
