@@ -61,7 +61,7 @@ def ledger_hits(cands: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 def _round(undecided: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One round: (accepted, still undecided), both checkpointed."""
+    """One round: (accepted, still undecided).  Both read one checkpoint of the round."""
     first_prov = undecided.groupBy(*PROVENANCE).agg(F.min("_ord").alias("_first_prov"))
     first_biz = undecided.groupBy(*BUSINESS).agg(F.min("_ord").alias("_first_biz"))
     earliest = (F.col("_ord") == F.col("_first_prov")) & (F.col("_ord") == F.col("_first_biz"))
@@ -72,7 +72,7 @@ def _round(undecided: DataFrame) -> tuple[DataFrame, DataFrame]:
     rest = (ranked.filter(~F.col("_earliest")).drop("_earliest")
             .join(accepted.select(*PROVENANCE), PROVENANCE, "left_anti")
             .join(accepted.select(*BUSINESS), BUSINESS, "left_anti"))
-    return accepted, cut_lineage(rest)
+    return accepted, rest
 
 
 def reject_duplicates(candidates: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -95,7 +95,6 @@ def reject_duplicates(candidates: DataFrame, deliveries: DataFrame) -> DataFrame
     winners = accepted_parts[0]
     for part in accepted_parts[1:]:
         winners = winners.unionByName(part)
-    winners = cut_lineage(winners)
     return _explain(cands, winners)
 
 

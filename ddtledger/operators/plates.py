@@ -7,11 +7,12 @@ bounded list; it is broadcast after its size has been checked.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ddtledger.functions import similarity as SIM
+
 # Largest fleet that is broadcast to every task; the similarity step scores each distinct
 # misread plate against every fleet plate, which is only sensible for a bounded fleet.
 FLEET_BROADCAST_LIMIT = 100_000
@@ -20,40 +21,6 @@ FLEET_BROADCAST_LIMIT = 100_000
 THRESHOLD = 0.5
 
 
-def matched_characters(a: str, b: str) -> int:
-    """Characters matched by the Ratcliff/Obershelp rule: take the longest common
-    contiguous block (earliest in ``a``, then earliest in ``b`` on ties), count it, and
-    repeat on the pieces to its left and to its right."""
-    total = 0
-    pending = [(0, len(a), 0, len(b))]
-    while pending:
-        alo, ahi, blo, bhi = pending.pop()
-        best_i, best_j, best_k = alo, blo, 0
-        for i in range(alo, ahi):
-            for j in range(blo, bhi):
-                k = 0
-                while i + k < ahi and j + k < bhi and a[i + k] == b[j + k]:
-                    k += 1
-                if k > best_k:
-                    best_i, best_j, best_k = i, j, k
-        if best_k:
-            total += best_k
-            pending.append((alo, best_i, blo, best_j))
-            pending.append((best_i + best_k, ahi, best_j + best_k, bhi))
-    return total
-
-
-def similarity(a: str, b: str) -> float:
-    """2 * matched characters / total length; 1.0 for two empty strings."""
-    size = len(a) + len(b)
-    return 2.0 * matched_characters(a, b) / size if size else 1.0
-
-
-@F.pandas_udf(T.DoubleType())
-def similarity_udf(known: pd.Series, observed: pd.Series) -> pd.Series:
-    return pd.Series([similarity(k, o) for k, o in zip(known, observed)], dtype="float64")
-
-
 def bounded_fleet(fleet: DataFrame) -> DataFrame:
     """The fleet marked for broadcast, after checking it is within the broadcast limit."""
     size = fleet.count()
@@ -69,25 +36,32 @@ def observed_plates(fields: DataFrame, fleet: DataFrame) -> DataFrame:
             .join(fleet.select(F.col("plate").alias("observed")), "observed", "left_anti"))
 
 
-def plate_similarity(fields: DataFrame, fleet: DataFrame) -> DataFrame:
-    """observed, fleet_plate, score (and the fleet priority) for every misread plate."""
-    small = bounded_fleet(fleet)
+def _scored(fields: DataFrame, small: DataFrame) -> DataFrame:
     pairs = observed_plates(fields, small).crossJoin(
         small.select(F.col("plate").alias("fleet_plate"), "priority"))
     return pairs.select("observed", "fleet_plate", "priority",
-                        similarity_udf("fleet_plate", "observed").alias("score"))
+                        SIM.similarity_udf("fleet_plate", "observed").alias("score"))
 
 
-def best_matches(fields: DataFrame, fleet: DataFrame) -> DataFrame:
-    """For each misread plate: the most similar fleet plate (ties to the smallest
-    priority) and its score."""
-    scored = plate_similarity(fields, fleet)
+def plate_similarity(fields: DataFrame, fleet: DataFrame) -> DataFrame:
+    """observed, fleet_plate, score (and the fleet priority) for every misread plate,
+    against every plate of the (size-checked, broadcast) fleet."""
+    return _scored(fields, bounded_fleet(fleet))
+
+
+def _best(scored: DataFrame) -> DataFrame:
     best = F.max_by(F.struct("fleet_plate", "score"), F.struct("score", -F.col("priority")))
     return (scored.groupBy("observed").agg(best.alias("best"))
             .select("observed", F.col("best.fleet_plate").alias("best_plate"),
                     F.col("best.score").alias("best_score")))
 
 
+def best_matches(fields: DataFrame, fleet: DataFrame) -> DataFrame:
+    """For each misread plate: the most similar fleet plate (ties to the smallest
+    priority) and its score."""
+    return _best(plate_similarity(fields, fleet))
+
+
 def correct_plates(fields: DataFrame, fleet: DataFrame) -> DataFrame:
     """Pages with a plate: the page's columns plus observed, plate (corrected), score,
     matched.  A fleet plate keeps score 1.0; a misread one takes the best fleet plate when
@@ -97,7 +71,7 @@ def correct_plates(fields: DataFrame, fleet: DataFrame) -> DataFrame:
                   .withColumnRenamed("plate", "observed"))
     known = small.select(F.col("plate").alias("observed"), F.lit(True).alias("in_fleet"))
     joined = (with_plate.join(known, "observed", "left")
-              .join(best_matches(fields, fleet), "observed", "left"))
+              .join(_best(_scored(fields, small)), "observed", "left"))
     in_fleet = F.col("in_fleet").isNotNull()
     close = F.col("best_score") > THRESHOLD
     return (joined

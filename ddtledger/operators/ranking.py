@@ -32,10 +32,15 @@ def _cols(names) -> list[Column]:
 
 
 def positions(df: DataFrame, group_cols: list[str], order_cols: list,
-              name: str = "n", num_partitions: int | None = None) -> DataFrame:
+              name: str = "n", num_partitions: int | None = None,
+              few_groups: bool = False) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group in ascending
     ``order_cols``.  ``order_cols`` must make rows unique within a group; the result then
-    equals ``row_number()`` and does not depend on partitioning."""
+    equals ``row_number()`` and does not depend on partitioning.
+
+    ``few_groups`` declares that the groups come from a small fixed set (or there are
+    none), so the per-(partition, group) counts are bounded by partitions x groups and
+    are broadcast without counting them first."""
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _cols(order_cols)
@@ -48,7 +53,7 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list,
     carried = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     counts = counts.withColumn("_carried", F.coalesce(F.sum("_rows").over(carried), F.lit(0)))
-    if counts.count() <= COUNTS_BROADCAST_LIMIT:
+    if few_groups or not group_cols or counts.count() <= COUNTS_BROADCAST_LIMIT:
         counts = F.broadcast(counts)
     keys = ["_pid", *group_cols]
     joined = keyed.join(counts.drop("_rows"), [keyed[k].eqNullSafe(counts[k]) for k in keys])

@@ -30,7 +30,7 @@ from ddtledger.functions import patterns as P
 from ddtledger.functions import text as TX
 from ddtledger.operators import dedup, extract, plates, repair, reports, sequences
 from ddtledger.operators import issues as ops_issues
-from ddtledger.operators.ranking import dense_ids
+from ddtledger.operators.ranking import positions
 from ddtledger.schemas import BUSINESS_FIELDS
 from ddtledger.session import cut_lineage, ntz
 from ddtledger.sources import inbox as IB
@@ -138,20 +138,16 @@ class RecordingPass:
     # -- deltas -------------------------------------------------------------------------
 
     @cached_property
-    def ledger_rows(self) -> DataFrame:
-        """Records appended to the ledger (accepted and repaired), with new ids."""
-        kept = self.decisions.filter(~F.col("duplicate")).select(
+    def kept(self) -> DataFrame:
+        """Records this run appends to the ledger (accepted and repaired), without ids."""
+        return self.decisions.filter(~F.col("duplicate")).select(
             "path", "modification_time", *RECORD, "source", "page",
             ntz(self.run_start).alias("recorded_at"))
-        return cut_lineage(dense_ids(kept, ORDER, base=_max_id(self.deliveries)))
-
-    def ledger_append(self) -> DataFrame:
-        return self.ledger_rows.select(*RECORD, "source", "page", "recorded_at")
 
     @cached_property
     def raised_issues(self) -> DataFrame:
         """DISCARD (quarantined and duplicate pages) and WARNING issues of the run, with
-        the page they come from; ids are assigned in :attr:`issue_rows`."""
+        the page they come from; ids are assigned in :attr:`new_rows`."""
         rejected = self.outcomes.filter(F.col("outcome").isin("quarantined", "duplicate"))
         discards = rejected.select(
             "path", "page", "modification_time", F.lit(1).alias("_kind_order"),
@@ -166,31 +162,82 @@ class RecordingPass:
         return discards.unionByName(warned)
 
     @cached_property
+    def quarantined_fields(self) -> DataFrame:
+        """Parsed fields of each quarantined page under its one-page name."""
+        quarantined = self.outcomes.filter(F.col("outcome") == "quarantined").select("path", "page")
+        return self.fields.join(quarantined, ["path", "page"], "left_semi").select(
+            "path", "page", "modification_time",
+            "doc_number", "doc_type", "doc_date", "company", "site", "quantity",
+            F.col("doc_date").alias("delivery_date"), "plate",
+            F.lit(None).cast("string").alias("driver"),
+            TX.page_name(F.col("source"), F.col("page")).alias("source"),
+            F.lit(True).alias("is_open"))
+
+    @cached_property
+    def new_rows(self) -> DataFrame:
+        """Every row the run appends, to the ledger, the issue log and quarantine, with
+        its new id: one past the table's greatest id, counting in processing order (gap
+        issues last, by year and number).  One distributed numbering serves all three
+        tables, and the result is checkpointed: a retry assigns the same ids."""
+        order_cols = ["_rank", "modification_time", "path", "page", "_kind_order", "year",
+                      "doc_number"]
+        ledger = self.kept.select(F.lit("deliveries").alias("table"), F.lit(0).alias("_rank"),
+                                  *self.kept.columns, F.lit(0).alias("_kind_order"),
+                                  F.lit(None).cast("int").alias("year"))
+        pages = self.raised_issues.select(
+            F.lit("issues").alias("table"), F.lit(0).alias("_rank"), "path", "page",
+            "modification_time", "_kind_order", "kind", "text",
+            F.lit(None).cast("int").alias("year"))
+        gaps = self.gap_alerts.select(
+            F.lit("issues").alias("table"), F.lit(1).alias("_rank"), "kind", "text", "year",
+            "doc_number", F.lit(0).alias("_kind_order"))
+        held = self.quarantined_fields.select(
+            F.lit("quarantine").alias("table"), F.lit(0).alias("_rank"),
+            *self.quarantined_fields.columns, F.lit(0).alias("_kind_order"),
+            F.lit(None).cast("int").alias("year"))
+        rows = (ledger.unionByName(pages, allowMissingColumns=True)
+                .unionByName(gaps, allowMissingColumns=True)
+                .unionByName(held, allowMissingColumns=True))
+        numbered = positions(rows, ["table"], order_cols, name="_n", few_groups=True)
+        base = (F.when(F.col("table") == "deliveries", F.lit(_max_id(self.deliveries)))
+                .when(F.col("table") == "issues", F.lit(_max_id(self.issues)))
+                .otherwise(F.lit(_max_id(self.quarantine))))
+        return numbered.withColumn("id", (base + F.col("_n")).cast("long"))
+
+    @cached_property
+    def ledger_rows(self) -> DataFrame:
+        """Ledger rows appended by the run, with their new ids."""
+        return self.new_rows.filter(F.col("table") == "deliveries").select(
+            "id", "path", "modification_time", *RECORD, "source", "page", "recorded_at")
+
+    def ledger_append(self) -> DataFrame:
+        return self.ledger_rows.select(*RECORD, "source", "page", "recorded_at")
+
+    @cached_property
+    def issue_rows(self) -> DataFrame:
+        """All issues the run appends (page issues, then gaps), open, created at run start."""
+        return self.new_rows.filter(F.col("table") == "issues").select(
+            "id", "kind", "text", ntz(self.run_start).alias("created_at"),
+            F.lit(True).alias("is_open"), "path", "page", "_rank")
+
+    @property
     def page_issue_rows(self) -> DataFrame:
-        """Page issues with ids, created_at = run start, open."""
-        base = _max_id(self.issues)
-        with_ids = dense_ids(self.raised_issues, [*ORDER, "_kind_order"], base=base)
-        return cut_lineage(with_ids.withColumn(
-            "created_at", ntz(self.run_start))
-            .withColumn("is_open", F.lit(True)))
+        return self.issue_rows.filter(F.col("_rank") == 0)
+
+    @property
+    def gap_issue_rows(self) -> DataFrame:
+        return self.issue_rows.filter(F.col("_rank") == 1).select(
+            "id", "kind", "text", "created_at", "is_open")
 
     @cached_property
     def quarantine_rows(self) -> DataFrame:
-        """New quarantine rows: the parsed fields of each quarantined page under its
-        one-page name, tied to the page's DISCARD issue."""
-        quarantined = self.fields.join(
-            self.outcomes.filter(F.col("outcome") == "quarantined").select("path", "page"),
-            ["path", "page"], "left_semi")
+        """New quarantine rows, tied to the DISCARD issue of their page."""
         discard_ids = (self.page_issue_rows.filter(F.col("kind") == IS.KIND_DISCARD)
                        .select("path", "page", F.col("id").alias("issue_id")))
-        rows = quarantined.join(discard_ids, ["path", "page"]).select(
-            "path", "page", "modification_time", "issue_id",
-            "doc_number", "doc_type", "doc_date", "company", "site", "quantity",
-            F.col("doc_date").alias("delivery_date"), "plate",
-            F.lit(None).cast("string").alias("driver"),
-            TX.page_name(F.col("source"), F.col("page")).alias("source"),
-            F.lit(True).alias("is_open"))
-        return cut_lineage(dense_ids(rows, ORDER, base=_max_id(self.quarantine)))
+        held = self.new_rows.filter(F.col("table") == "quarantine").select(
+            "id", "path", "page", *[c for c in self.quarantined_fields.columns
+                                    if c not in ("path", "page", "modification_time")])
+        return held.join(discard_ids, ["path", "page"])
 
     def quarantine_append(self) -> DataFrame:
         return self.quarantine_rows.select(
@@ -217,7 +264,7 @@ class RecordingPass:
     @cached_property
     def filled_gaps(self) -> DataFrame:
         """Open GAP issues (as of run start) whose number this run records."""
-        added = self.ledger_rows.select("doc_number", F.year("doc_date").alias("year")).distinct()
+        added = self.kept.select("doc_number", F.year("doc_date").alias("year")).distinct()
         return ops_issues.open_gaps(self.issues).join(added, ["doc_number", "year"], "left_semi")
 
     @cached_property
@@ -234,28 +281,22 @@ class RecordingPass:
         return self.deliveries.unionByName(added)
 
     @cached_property
-    def issues_before_gaps(self) -> DataFrame:
+    def gap_alerts(self) -> DataFrame:
+        """GAP issues raised at the end of the run, on the updated state: the ledger with
+        the run's records, open discards including the run's new ones, and open gap
+        issues minus those the run closed.  Ids play no part, so this runs before ids
+        are assigned."""
         closed = self.closed_issue_ids.withColumn("_closed", F.lit(True))
         old = (self.issues.join(closed, "id", "left")
                .withColumn("is_open", F.col("is_open") & F.col("_closed").isNull())
                .drop("_closed"))
-        new = self.page_issue_rows.select("id", "kind", "text", "created_at", "is_open")
-        return old.unionByName(new)
-
-    @cached_property
-    def gap_alerts(self) -> DataFrame:
-        """GAP issues raised at the end of the run, on the updated state."""
-        state = self.issues_before_gaps
+        new = self.raised_issues.select(F.lit(None).cast("long").alias("id"), "kind", "text",
+                                        F.lit(True).alias("is_open"))
+        state = old.select("id", "kind", "text", "is_open").unionByName(new)
+        ledger = self.deliveries.select("doc_number", "doc_date").unionByName(
+            self.kept.select("doc_number", "doc_date"))
         return cut_lineage(sequences.new_gap_alerts(
-            self.deliveries_after, ops_issues.open_discards(state), ops_issues.open_gaps(state)))
-
-    @cached_property
-    def gap_issue_rows(self) -> DataFrame:
-        base = max(_max_id(self.issues), _max_id(self.page_issue_rows))
-        return (dense_ids(self.gap_alerts, ["year", "doc_number"], base=base)
-                .select("id", "kind", "text",
-                        ntz(self.run_start).alias("created_at"),
-                        F.lit(True).alias("is_open")))
+            ledger, ops_issues.open_discards(state), ops_issues.open_gaps(state)))
 
     def issue_log(self) -> DataFrame:
         """kind, text, path, page of every issue the run raises (gaps without a page)."""
@@ -265,12 +306,15 @@ class RecordingPass:
         return pages.unionByName(gaps)
 
     def issue_append(self) -> DataFrame:
-        pages = self.page_issue_rows.select("id", "kind", "text", "created_at", "is_open")
-        return pages.unionByName(self.gap_issue_rows)
+        return self.issue_rows.select("id", "kind", "text", "created_at", "is_open")
 
     @cached_property
     def issues_after(self) -> DataFrame:
-        return self.issues_before_gaps.unionByName(self.gap_issue_rows)
+        closed = self.closed_issue_ids.withColumn("_closed", F.lit(True))
+        old = (self.issues.join(closed, "id", "left")
+               .withColumn("is_open", F.col("is_open") & F.col("_closed").isNull())
+               .drop("_closed"))
+        return old.unionByName(self.issue_append())
 
     @cached_property
     def quarantine_after(self) -> DataFrame:
@@ -284,7 +328,7 @@ class RecordingPass:
 
     @cached_property
     def touched_months(self) -> DataFrame:
-        return (self.ledger_rows.select(F.year("delivery_date").alias("year"),
+        return (self.kept.select(F.year("delivery_date").alias("year"),
                                         F.month("delivery_date").alias("month")).distinct())
 
     def monthly_report_refresh(self) -> DataFrame:
