@@ -21,68 +21,104 @@ def normalised(pages: DataFrame) -> DataFrame:
     return pages.withColumn("ntext", TX.nfc(F.col("text")))
 
 
-def header_columns(ntext: Column) -> dict[str, Column]:
-    m = TX.first_match(ntext, P.HEADER)
-    return {
-        "doc_number": TX.dotted_int(TX.group(m, P.HEADER, 1)),
-        "doc_type": F.upper(F.nullif(TX.group(m, P.HEADER, 2), F.lit(""))),
-        "doc_date": TX.day_first_date(F.nullif(TX.group(m, P.HEADER, 3), F.lit(""))),
-    }
+# Each pattern scans the whole page once: the first match is kept as a column, and the
+# groups are then read from that short match in a later projection.  Referencing the
+# match through a column (not a repeated expression) keeps the optimizer from inlining
+# the page scan into every place a group is used.
+PAGE_PATTERNS = {
+    "_m_header": P.HEADER,
+    "_m_site_a": P.SITE_DELIVERY,
+    "_m_site_b": P.SITE_DEPARTURE,
+    "_m_quantity": P.QUANTITY,
+    "_m_plate": P.PLATE,
+}
+
+
+def _matches(pages: DataFrame, names: list[str]) -> DataFrame:
+    n = normalised(pages)
+    return n.select("*", *[TX.first_match(F.col("ntext"), PAGE_PATTERNS[k]).alias(k)
+                           for k in names]).drop("ntext")
+
+
+def _group(name: str, idx: int) -> Column:
+    return F.nullif(TX.group(F.col(name), PAGE_PATTERNS[name], idx), F.lit(""))
+
+
+def _header_groups() -> dict[str, Column]:
+    return {"_number": _group("_m_header", 1), "_type": _group("_m_header", 2),
+            "_date": _group("_m_header", 3)}
+
+
+def _header_values() -> dict[str, Column]:
+    return {"doc_number": TX.dotted_int(F.col("_number")), "doc_type": F.upper("_type"),
+            "doc_date": TX.day_first_date(F.col("_date"))}
 
 
-def site_columns(ntext: Column) -> dict[str, Column]:
+def _site_groups() -> dict[str, Column]:
     """Company and town from one layout: the delivery layout when it matches anywhere,
     else the departure layout.  Both fields always come from the same match."""
-    a = TX.first_match(ntext, P.SITE_DELIVERY)
-    b = TX.first_match(ntext, P.SITE_DEPARTURE)
-    company = F.when(a.isNotNull(), TX.group(a, P.SITE_DELIVERY, 1)).otherwise(
-        TX.group(b, P.SITE_DEPARTURE, 1))
-    site = F.when(a.isNotNull(), TX.group(a, P.SITE_DELIVERY, 3)).otherwise(
-        TX.group(b, P.SITE_DEPARTURE, 3))
-    layout = (F.when(a.isNotNull(), F.lit("consegna"))
-              .when(b.isNotNull(), F.lit("partenza")))
+    a = F.col("_m_site_a").isNotNull()
+    b = F.col("_m_site_b").isNotNull()
     return {
-        "company": F.when(layout.isNotNull(), TX.normalise_name(company)),
-        "site": F.when(layout.isNotNull(), TX.normalise_name(site)),
-        "layout": layout,
+        "_company": F.when(a, TX.group(F.col("_m_site_a"), P.SITE_DELIVERY, 1))
+        .when(b, TX.group(F.col("_m_site_b"), P.SITE_DEPARTURE, 1)),
+        "_site": F.when(a, TX.group(F.col("_m_site_a"), P.SITE_DELIVERY, 3))
+        .when(b, TX.group(F.col("_m_site_b"), P.SITE_DEPARTURE, 3)),
+        "layout": F.when(a, F.lit("consegna")).when(b, F.lit("partenza")),
     }
 
 
-def quantity_columns(ntext: Column) -> dict[str, Column]:
-    m = TX.first_match(ntext, P.QUANTITY)
-    return {
-        "quantity": TX.dotted_int(TX.group(m, P.QUANTITY, 3)),
-        "unit": F.nullif(TX.group(m, P.QUANTITY, 2), F.lit("")),
-    }
+def _site_values() -> dict[str, Column]:
+    return {"company": TX.normalise_name(F.col("_company")),
+            "site": TX.normalise_name(F.col("_site"))}
+
+
+def _quantity_groups() -> dict[str, Column]:
+    return {"_quantity": _group("_m_quantity", 3), "unit": _group("_m_quantity", 2)}
+
+
+def _quantity_values() -> dict[str, Column]:
+    return {"quantity": TX.dotted_int(F.col("_quantity"))}
+
+
+def _plate_groups() -> dict[str, Column]:
+    return {"_plate": _group("_m_plate", 1)}
+
+
+def _plate_values() -> dict[str, Column]:
+    return {"plate": F.upper("_plate")}
 
 
-def plate_columns(ntext: Column) -> dict[str, Column]:
-    m = TX.first_match(ntext, P.PLATE)
-    return {"plate": F.upper(F.nullif(TX.group(m, P.PLATE, 1), F.lit("")))}
+def _staged(pages: DataFrame, patterns: list[str], groups: dict[str, Column],
+            values: dict[str, Column], keep: list[str]) -> DataFrame:
+    matched = _matches(pages, patterns)
+    grouped = matched.select(*keep, *[c.alias(k) for k, c in groups.items()])
+    carried = [k for k in groups if not k.startswith("_")]
+    return grouped.select(*keep, *carried, *[c.alias(k) for k, c in values.items()])
 
 
 def extract_header(pages: DataFrame) -> DataFrame:
     """path, page, doc_number, doc_type, doc_date."""
-    cols = header_columns(F.col("ntext"))
-    return normalised(pages).select("path", "page", *[c.alias(n) for n, c in cols.items()])
+    return _staged(pages, ["_m_header"], _header_groups(), _header_values(), ["path", "page"])
 
 
 def extract_site(pages: DataFrame) -> DataFrame:
     """path, page, company, site, layout ('consegna', 'partenza' or NULL)."""
-    cols = site_columns(F.col("ntext"))
-    return normalised(pages).select("path", "page", *[c.alias(n) for n, c in cols.items()])
+    out = _staged(pages, ["_m_site_a", "_m_site_b"], _site_groups(), _site_values(),
+                  ["path", "page"])
+    return out.select("path", "page", "company", "site", "layout")
 
 
 def extract_quantity(pages: DataFrame) -> DataFrame:
     """path, page, quantity, unit ('L' or 'KG')."""
-    cols = quantity_columns(F.col("ntext"))
-    return normalised(pages).select("path", "page", *[c.alias(n) for n, c in cols.items()])
+    out = _staged(pages, ["_m_quantity"], _quantity_groups(), _quantity_values(),
+                  ["path", "page"])
+    return out.select("path", "page", "quantity", "unit")
 
 
 def extract_plate(pages: DataFrame) -> DataFrame:
     """path, page, plate as read (before correction)."""
-    cols = plate_columns(F.col("ntext"))
-    return normalised(pages).select("path", "page", *[c.alias(n) for n, c in cols.items()])
+    return _staged(pages, ["_m_plate"], _plate_groups(), _plate_values(), ["path", "page"])
 
 
 def failure_checks() -> list[tuple[str, Column]]:
@@ -111,10 +147,10 @@ def extract_fields(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     is extracted even after an earlier one fails.  Company and site are both NULL when
     either is longer than 255 characters.
     """
-    n = F.col("ntext")
-    cols = {**header_columns(n), **site_columns(n), **quantity_columns(n), **plate_columns(n)}
-    raw = normalised(pages).select(
-        "path", "source", "page", *keep, *[c.alias(k) for k, c in cols.items()])
+    base = ["path", "source", "page", *keep]
+    groups = {**_header_groups(), **_site_groups(), **_quantity_groups(), **_plate_groups()}
+    values = {**_header_values(), **_site_values(), **_quantity_values(), **_plate_values()}
+    raw = _staged(pages, list(PAGE_PATTERNS), groups, values, base)
     too_long = ((F.length("company") > MAX_NAME_LENGTH)
                 | (F.length("site") > MAX_NAME_LENGTH))
     fields = (raw

@@ -16,6 +16,7 @@ from ddtledger.operators import audits, dedup, extract, plates, repair, reports,
 from ddtledger.operators import issues as ops_issues
 from ddtledger.plans.ingest import RecordingPass, recording_pass
 from ddtledger.sources import inbox as IB
+from ddtledger.session import cut_lineage
 from ddtledger.sources.tables import read_inbox, read_state, read_table
 
 # Start time of the run the jobs below simulate; one value for the whole run.
@@ -27,7 +28,9 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fields(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.extract_fields(_pages(spark, folder), keep=("modification_time",))
+    """Extracted fields of every page, written once to the checkpoint folder: jobs that
+    filter on the failure reason would otherwise re-run every pattern inside the filter."""
+    return cut_lineage(extract.extract_fields(_pages(spark, folder), keep=("modification_time",)))
 
 
 def _run(spark: SparkSession, folder: str, run_start: dt.datetime = RUN_START) -> RecordingPass:
@@ -65,11 +68,11 @@ def extract_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def classify_failure(spark: SparkSession, folder: str) -> DataFrame:
-    return extract.classify_failure(extract.extract_fields(_pages(spark, folder)))
+    return extract.classify_failure(_fields(spark, folder))
 
 
 def stamp_record(spark: SparkSession, folder: str, run_start=RUN_START) -> DataFrame:
-    return extract.stamp_record(extract.extract_fields(_pages(spark, folder)), run_start)
+    return extract.stamp_record(_fields(spark, folder), run_start)
 
 
 def page_name(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,7 +60,14 @@ def ntz(value: dt.datetime) -> Column:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder so later stages and retries
-    after a lost executor restart from it instead of recomputing the whole plan."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it
+    back, so later stages and retries after a lost executor restart from it instead of
+    recomputing the whole plan.
+
+    A written table is computed once (an eager RDD checkpoint computes its input twice
+    unless cached) and carries real size statistics, which lets the planner choose
+    broadcast joins for small intermediates up front."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/ddtledger-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ddtledger.functions import patterns as P
 from ddtledger.functions import text as TX
 
-FORM_FEED = "\\x0C"
+FORM_FEED = "\f"  # a literal form feed: a one-character split needs no regex
 
 
 def read_inbox_dir(spark: SparkSession, inbox_dir: str) -> DataFrame:
