@@ -154,6 +154,20 @@ class LedgerStore:
             [(batch, int(seq), run.run_start)], COMMITS)
         marker.write.mode("append").parquet(self._path("_commits"))
 
+    def record_status(self, table: str, changes: DataFrame, batch: str, seq: int) -> None:
+        """Commit (id, is_open) changes of ``issues`` or ``quarantine`` as one batch: an
+        update by id, visible through :meth:`issues` / :meth:`quarantine` once committed.
+        Used for closing filled gaps (resolve_issues) and copying issue states to
+        quarantine rows (cascade_status)."""
+        if self.committed(batch):
+            return
+        name = {"issues": "issue_status", "quarantine": "quarantine_status"}[table]
+        self._write(changes.select(F.col("id").cast("long"), F.col("is_open").cast("boolean")),
+                    name, batch, [])
+        marker = self.spark.createDataFrame(
+            [(batch, int(seq), dt.datetime(1970, 1, 1))], COMMITS)
+        marker.write.mode("append").parquet(self._path("_commits"))
+
     def refresh_monthly_report(self, run: RecordingPass) -> None:
         """Rewrite only the months the run touched, from the committed ledger."""
         from ddtledger.operators import reports
@@ -201,3 +215,25 @@ def run_batch(store: LedgerStore, inbox: DataFrame, run_start: dt.datetime, batc
     store.commit_run(run, batch, seq)
     store.refresh_monthly_report(run)
     return run
+
+
+def resolve_filled_gaps(store: LedgerStore, batch: str, seq: int) -> DataFrame:
+    """Close every open GAP issue whose number has reached the ledger, as a committed
+    update by id.  Returns the issue log as it reads afterwards."""
+    from ddtledger.operators.issues import resolve_issues
+    before = store.issues()
+    after = resolve_issues(before, store.deliveries())
+    changed = (after.alias("a").join(before.alias("b"), "id")
+               .filter(F.col("a.is_open") != F.col("b.is_open"))
+               .select("id", F.col("a.is_open").alias("is_open")))
+    store.record_status("issues", changed, batch, seq)
+    return store.issues()
+
+
+def cascade_quarantine_status(store: LedgerStore, batch: str, seq: int) -> DataFrame:
+    """Copy each DISCARD issue's state to its quarantine rows, as a committed update by
+    id.  Returns the quarantine table as it reads afterwards."""
+    from ddtledger.operators.issues import cascade_status
+    flags = cascade_status(store.quarantine(), store.issues())
+    store.record_status("quarantine", flags.filter("changed").select("id", "is_open"), batch, seq)
+    return store.quarantine()
