@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,10 +63,6 @@ def ledger_duplicate_audit(deliveries: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.sort_array(F.collect_list("id")).alias("ids")))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
 # Independent DuckDB statements of the same results, one SELECT per rule.
 
 def _rule_sql(table: str, rule: str, condition: str) -> str:

@@ -26,13 +26,16 @@ BUCKET = 1 << 16
 CHUNK = 1 << 14
 
 
-def sequence_keys(deliveries: DataFrame) -> DataFrame:
-    """Distinct (year, doc_number) with the greatest month of doc_date for that number."""
-    return (deliveries
+def sequence_keys(deliveries: DataFrame, with_month: bool = True) -> DataFrame:
+    """Distinct (year, doc_number), with the greatest month of doc_date for that number
+    when ``with_month``.  Copies of a number collapse map-side, before the shuffle."""
+    keys = (deliveries
             .select(F.year("doc_date").alias("year"), "doc_number",
                     F.month("doc_date").alias("month"))
-            .filter(F.col("year").isNotNull() & F.col("doc_number").isNotNull())
-            .groupBy("year", "doc_number").agg(F.max("month").alias("month")))
+            .filter(F.col("year").isNotNull() & F.col("doc_number").isNotNull()))
+    if with_month:
+        return keys.groupBy("year", "doc_number").agg(F.max("month").alias("month"))
+    return keys.select("year", "doc_number").distinct()
 
 
 def sequence_bounds(deliveries: DataFrame) -> DataFrame:
@@ -44,42 +47,46 @@ def sequence_bounds(deliveries: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("rows")))
 
 
-def _successors(keys: DataFrame) -> DataFrame:
+def _successors(keys: DataFrame, with_month: bool = True) -> DataFrame:
     """Each present number with the next present number of its year (NULL for the last)
-    and the greatest month among numbers up to and including it."""
+    and, when ``with_month``, the greatest month among numbers up to and including it."""
     bucketed = keys.withColumn("bucket", F.floor(F.col("doc_number") / BUCKET).cast("int"))
     in_bucket = Window.partitionBy("year", "bucket").orderBy("doc_number")
-    local = (bucketed
-             .withColumn("next_local", F.lead("doc_number").over(in_bucket))
-             .withColumn("month_local", F.max("month").over(
-                 in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    edges = (bucketed.groupBy("year", "bucket")
-             .agg(F.min("doc_number").alias("first_number"), F.max("month").alias("bucket_month")))
+    local = bucketed.withColumn("next_local", F.lead("doc_number").over(in_bucket))
+    edge_aggs = [F.min("doc_number").alias("first_number")]
+    if with_month:
+        local = local.withColumn("month_local", F.max("month").over(
+            in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        edge_aggs.append(F.max("month").alias("bucket_month"))
     across = Window.partitionBy("year").orderBy("bucket")
-    edges = (edges
-             .withColumn("next_bucket_first", F.lead("first_number").over(across))
-             .withColumn("month_before", F.max("bucket_month").over(
-                 across.rowsBetween(Window.unboundedPreceding, -1)))
-             .select("year", "bucket", "next_bucket_first", "month_before"))
+    edges = (bucketed.groupBy("year", "bucket").agg(*edge_aggs)
+             .withColumn("next_bucket_first", F.lead("first_number").over(across)))
+    if with_month:
+        edges = edges.withColumn("month_before", F.max("bucket_month").over(
+            across.rowsBetween(Window.unboundedPreceding, -1)))
+    edges = edges.drop("first_number", "bucket_month")
     joined = local.join(edges, ["year", "bucket"])
-    return joined.select(
-        "year", "doc_number",
-        F.coalesce("next_local", "next_bucket_first").alias("next_number"),
-        F.greatest("month_local", F.coalesce("month_before", F.lit(0))).alias("month_upto"))
+    cols = ["year", "doc_number",
+            F.coalesce("next_local", "next_bucket_first").alias("next_number")]
+    if with_month:
+        cols.append(F.greatest("month_local", F.coalesce("month_before", F.lit(0)))
+                    .alias("month_upto"))
+    return joined.select(*cols)
 
 
-def gap_ranges(deliveries: DataFrame) -> DataFrame:
+def gap_ranges(deliveries: DataFrame, with_month: bool = True) -> DataFrame:
     """Maximal runs of missing numbers inside each year's range:
-    year, first_number, last_number, missing, month (the latest month of the year's
-    lower-numbered documents, shared by the whole run)."""
-    succ = _successors(sequence_keys(deliveries))
+    year, first_number, last_number, missing and, when ``with_month``, month (the latest
+    month of the year's lower-numbered documents, shared by the whole run)."""
+    succ = _successors(sequence_keys(deliveries, with_month), with_month)
     gaps = succ.filter(F.col("next_number") - F.col("doc_number") > 1)
-    return gaps.select(
-        "year",
-        (F.col("doc_number") + 1).cast("int").alias("first_number"),
-        (F.col("next_number") - 1).cast("int").alias("last_number"),
-        (F.col("next_number").cast("long") - F.col("doc_number") - 1).alias("missing"),
-        F.col("month_upto").cast("int").alias("month"))
+    cols = ["year",
+            (F.col("doc_number") + 1).cast("int").alias("first_number"),
+            (F.col("next_number") - 1).cast("int").alias("last_number"),
+            (F.col("next_number").cast("long") - F.col("doc_number") - 1).alias("missing")]
+    if with_month:
+        cols.append(F.col("month_upto").cast("int").alias("month"))
+    return gaps.select(*cols)
 
 
 def expand_ranges(ranges: DataFrame) -> DataFrame:
@@ -110,7 +117,7 @@ def number_series(deliveries: DataFrame) -> DataFrame:
 
 def sequence_gaps(deliveries: DataFrame) -> DataFrame:
     """year, doc_number for every number missing strictly inside its year's range."""
-    return expand_ranges(gap_ranges(deliveries).drop("month")).select("year", "doc_number")
+    return expand_ranges(gap_ranges(deliveries, with_month=False)).select("year", "doc_number")
 
 
 def gap_month(deliveries: DataFrame) -> DataFrame:
@@ -150,9 +157,9 @@ def new_gap_alerts(deliveries: DataFrame, open_discards: DataFrame,
     and not already reported by an open gap issue."""
     reported = (open_gaps.select("year", "doc_number")
                 .filter(F.col("year").isNotNull() & F.col("doc_number").isNotNull()))
-    gaps = (missing_numbers(deliveries, open_discards)
-            .filter(~F.col("discarded"))
-            .join(reported, ["year", "doc_number"], "left_anti"))
+    excluded = discarded_keys(open_discards).unionByName(reported)
+    gaps = (expand_ranges(gap_ranges(deliveries, with_month=False))
+            .join(excluded, ["year", "doc_number"], "left_anti"))
     return gaps.select(F.lit("GAP").alias("kind"), gap_text(F.col("doc_number"), F.col("year"))
                        .alias("text"), "doc_number", "year")
 

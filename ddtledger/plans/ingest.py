@@ -31,7 +31,6 @@ from ddtledger.functions import text as TX
 from ddtledger.operators import dedup, extract, plates, repair, reports, sequences
 from ddtledger.operators import issues as ops_issues
 from ddtledger.operators.ranking import positions
-from ddtledger.schemas import BUSINESS_FIELDS
 from ddtledger.session import cut_lineage, ntz
 from ddtledger.sources import inbox as IB
 
@@ -383,5 +382,3 @@ def recording_pass(state: dict[str, DataFrame], run_start: dt.datetime) -> Recor
     return RecordingPass(state["inbox_files"], state["deliveries"], state["issues"],
                          state["quarantine"], state["fleet"], run_start)
 
-
-__all__ = ["RecordingPass", "recording_pass", "BUSINESS_FIELDS"]

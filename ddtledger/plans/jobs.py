@@ -212,7 +212,7 @@ def sequence_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gap_ranges(spark: SparkSession, folder: str) -> DataFrame:
-    return sequences.gap_ranges(_deliveries(spark, folder)).drop("month")
+    return sequences.gap_ranges(_deliveries(spark, folder), with_month=False)
 
 
 def gap_month(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,36 @@ def page_explode(inbox: DataFrame) -> DataFrame:
     return spread_pages(pages, files.rdd.getNumPartitions())
 
 
+PAGES_SCHEMA = ("path string, source string, page int, text string, "
+                "modification_time timestamp_ntz")
+
+
+def page_explode_with(inbox: DataFrame, decoder) -> DataFrame:
+    """Pages of every valid file through a caller's decoder (for example a PDF text
+    extractor): ``decoder(content: bytes) -> list[str]`` returns the page texts in order.
+
+    The decoder runs in Python workers on Arrow batches of whole files; pages are numbered
+    from 1 and an empty file gives no pages, as in :func:`page_explode`."""
+
+    def explode(batches):
+        import pandas as pd
+        for batch in batches:
+            out = {"path": [], "source": [], "page": [], "text": [], "modification_time": []}
+            for row in batch.itertuples(index=False):
+                for number, text in enumerate(decoder(bytes(row.content)) if row.length else [],
+                                              start=1):
+                    out["path"].append(row.path)
+                    out["source"].append(row.source)
+                    out["page"].append(number)
+                    out["text"].append(text)
+                    out["modification_time"].append(row.modification_time)
+            yield pd.DataFrame(out)
+
+    files = valid_files(inbox)
+    pages = files.mapInPandas(explode, PAGES_SCHEMA)
+    return spread_pages(pages, files.rdd.getNumPartitions())
+
+
 def spread_pages(pages: DataFrame, input_partitions: int) -> DataFrame:
     """Spread pages over the cluster's cores when the inbox was read into fewer
     partitions than that (a few large files, or a listing stored in a few row groups);

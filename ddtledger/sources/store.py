@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ddtledger import schemas
+from ddtledger.operators import reports
+from ddtledger.operators.issues import cascade_status, resolve_issues
 from ddtledger.plans.ingest import RecordingPass
 from ddtledger.sources.tables import read_table
 
@@ -170,7 +172,6 @@ class LedgerStore:
 
     def refresh_monthly_report(self, run: RecordingPass) -> None:
         """Rewrite only the months the run touched, from the committed ledger."""
-        from ddtledger.operators import reports
         touched = run.touched_months
         listing = reports.monthly_listing(self.deliveries()).join(
             touched, ["year", "month"], "left_semi")
@@ -220,7 +221,6 @@ def run_batch(store: LedgerStore, inbox: DataFrame, run_start: dt.datetime, batc
 def resolve_filled_gaps(store: LedgerStore, batch: str, seq: int) -> DataFrame:
     """Close every open GAP issue whose number has reached the ledger, as a committed
     update by id.  Returns the issue log as it reads afterwards."""
-    from ddtledger.operators.issues import resolve_issues
     before = store.issues()
     after = resolve_issues(before, store.deliveries())
     changed = (after.alias("a").join(before.alias("b"), "id")
@@ -233,7 +233,6 @@ def resolve_filled_gaps(store: LedgerStore, batch: str, seq: int) -> DataFrame:
 def cascade_quarantine_status(store: LedgerStore, batch: str, seq: int) -> DataFrame:
     """Copy each DISCARD issue's state to its quarantine rows, as a committed update by
     id.  Returns the quarantine table as it reads afterwards."""
-    from ddtledger.operators.issues import cascade_status
     flags = cascade_status(store.quarantine(), store.issues())
     store.record_status("quarantine", flags.filter("changed").select("id", "is_open"), batch, seq)
     return store.quarantine()

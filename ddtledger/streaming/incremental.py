@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ddtledger import schemas
-from ddtledger.sources import inbox as IB
 from ddtledger.sources.store import LedgerStore, run_batch
 
 
@@ -76,6 +75,3 @@ def final_outcomes(store: LedgerStore) -> DataFrame:
     """path, source, page, outcome, reason of every page recorded so far."""
     return store.outcomes()
 
-
-__all__ = ["incremental_ingest", "final_outcomes", "read_inbox_stream", "record_drops",
-           "IB"]

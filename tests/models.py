@@ -158,9 +158,13 @@ def recording_pass(tables, run_start):
         if q["is_open"]:
             open_q.setdefault(q["source"], q)
     out, ledger, raised, closed_q = [], [], [], set()
+    summary, rejected, refs = {}, [], {}
     for f in inbox:
         source = f["path"].rsplit("/", 1)[-1]
-        if not FILE_NAME.fullmatch(source) or not f["content"]:
+        if not FILE_NAME.fullmatch(source):
+            continue
+        summary[f["path"]] = [source, 0, 0]
+        if not f["content"]:
             continue
         text = bytes(f["content"]).decode("utf-8", errors="replace")
         for page, page_text in enumerate(text.split("\f"), start=1):
@@ -206,6 +210,18 @@ def recording_pass(tables, run_start):
                                                        values["doc_type"], values["doc_date"]),
                                f["path"], page))
             out.append((f["path"], source, page, outcome, reason))
+            summary[f["path"]][1] += 1
+            if outcome in ("quarantined", "duplicate"):
+                summary[f["path"]][2] += 1
+                name = f"{source.split('.')[0]}_P{page:03d}.pdf"
+                rejected.append((f["path"], page, name, page_text, reason))
+            if row["reason"] and open_q.get(lineage) is not None:
+                refs.setdefault(open_q[lineage]["id"], []).append(outcome)
+            elif not row["reason"]:
+                state = "repaired" if outcome == "accepted" else "duplicate"
+                for q2 in quarantine:
+                    if q2["is_open"] and q2["source"] == lineage:
+                        refs.setdefault(q2["id"], []).append(state)
     # State after the run: closures, then the gap audit on the updated tables.
     closed_issues = {q["issue_id"] for q in quarantine if q["id"] in closed_q}
     added_keys = {(r["doc_number"], r["doc_date"].year) for r in ledger}
@@ -225,5 +241,14 @@ def recording_pass(tables, run_start):
         for n in range(min(present), max(present) + 1):
             if n not in present and (n, year) not in explained and (n, year) not in reported:
                 gaps.append(("GAP", f"Found gap for doc number {n} of year {year}", n, year))
+    resolution = []
+    for q in quarantine:
+        if not q["is_open"]:
+            continue
+        seen = refs.get(q["id"], [])
+        state = next((s for s in ("repaired", "duplicate", "pending") if s in seen), "waiting")
+        resolution.append((q["id"], q["source"], state))
     return {"outcomes": out, "ledger": ledger, "raised": raised, "gaps": gaps,
-            "closed_quarantine": closed_q, "closed_issues": closed_issues}
+            "closed_quarantine": closed_q, "closed_issues": closed_issues,
+            "summary": [(p, *v) for p, v in summary.items()], "rejected": rejected,
+            "resolution": resolution}

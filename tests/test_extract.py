@@ -117,3 +117,12 @@ def test_page_explode_counts_form_feeds(spark, data_dir):
     expected = files.select(F.sum(F.size(F.split(F.col("content").cast("string"), "\\x0C", -1)))
                             ).first()[0]
     assert pages.count() == expected
+
+
+def test_page_explode_with_a_decoder_matches_text_split(spark, data_dir):
+    inbox = read_inbox(spark, f"{data_dir}/sf0.001")
+    by_decoder = IB.page_explode_with(
+        inbox, lambda content: content.decode("utf-8", errors="replace").split("\f"))
+    plain = IB.page_explode(inbox)
+    cols = ["path", "source", "page", "text"]
+    assert sorted(by_decoder.select(cols).collect()) == sorted(plain.select(cols).collect())

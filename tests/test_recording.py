@@ -78,3 +78,13 @@ def test_closures_match(run_and_model):
     run, expected = run_and_model
     assert {r.id for r in run.closed_quarantine.collect()} == expected["closed_quarantine"]
     assert {r.id for r in run.closed_issue_ids.collect()} == expected["closed_issues"]
+
+
+def test_review_rows_summary_and_resolution_match(run_and_model):
+    run, expected = run_and_model
+    got = as_rows(run.rejected_page_export().toPandas(), ["path", "page", "name", "text", "reason"])
+    assert got == Counter(expected["rejected"])
+    got = as_rows(run.ingest_summary().toPandas(), ["path", "source", "pages", "discarded"])
+    assert got == Counter(tuple(r) for r in expected["summary"])
+    got = as_rows(run.quarantine_resolution().toPandas(), ["id", "source", "state"])
+    assert got == Counter(expected["resolution"])

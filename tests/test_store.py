@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ddtledger.sources import store as S
 from ddtledger.sources.tables import read_inbox
-from ddtledger.streaming.incremental import drop_of, final_outcomes, incremental_ingest
+from ddtledger.streaming.incremental import drop_of, incremental_ingest
 
 RUN_START = dt.datetime(2026, 2, 1)
 
