@@ -41,10 +41,10 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list,
     ``few_groups`` declares that the groups come from a small fixed set (or there are
     none), so the per-(partition, group) counts are bounded by partitions x groups and
     are broadcast without counting them first."""
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = _cols(order_cols)
-    keyed = cut_lineage(df.repartitionByRange(parts, *group_cols, *order)
+    ranged = (df.repartitionByRange(num_partitions, *group_cols, *order) if num_partitions
+              else df.repartitionByRange(*group_cols, *order))
+    keyed = cut_lineage(ranged
                         .sortWithinPartitions(*group_cols, *order)
                         .withColumn("_pid", F.spark_partition_id())
                         .withColumn("_local", F.monotonically_increasing_id()))

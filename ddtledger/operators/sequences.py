@@ -99,8 +99,7 @@ def expand_ranges(ranges: DataFrame) -> DataFrame:
     chunks = (ranges.withColumn("chunk_start", F.explode(chunk_starts))
               .withColumn("chunk_end", F.least(F.col("chunk_start") + CHUNK - 1,
                                                F.col("last_number").cast("long"))))
-    parts = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = chunks.repartition(parts, "year", "chunk_start")
+    spread = chunks.repartition("year", "chunk_start")
     numbers = (spread.withColumn("_n", F.explode(F.sequence("chunk_start", "chunk_end")))
                .withColumn("doc_number", F.col("_n").cast("int")))
     return numbers.drop("_n", "chunk_start", "chunk_end", "first_number", "last_number",

@@ -126,3 +126,24 @@ def test_page_explode_with_a_decoder_matches_text_split(spark, data_dir):
     plain = IB.page_explode(inbox)
     cols = ["path", "source", "page", "text"]
     assert sorted(by_decoder.select(cols).collect()) == sorted(plain.select(cols).collect())
+
+
+def test_normal_forms_and_line_ends_give_the_same_row(spark, data_dir):
+    pages = IB.page_explode(read_inbox(spark, f"{data_dir}/sf0.001")).select(
+        "path", "source", "page", "text")
+    texts = pages.toPandas()
+    variants = []
+    for r in texts.itertuples():
+        nfd = unicodedata.normalize("NFD", r.text)
+        for label, text in [("same", r.text), ("nfd", nfd), ("lf", r.text.replace("\r\n", "\n")),
+                            ("nfd-lf", nfd.replace("\r\n", "\n"))]:
+            variants.append((label + r.path, r.source, r.page, text))
+    df = spark.createDataFrame(variants, "path string, source string, page int, text string")
+    rows = EX.extract_fields(df).toPandas()
+    rows["form"] = rows.path.str.extract(r"^(same|nfd-lf|nfd|lf)")[0]
+    rows["orig"] = rows.apply(lambda r: r.path[len(r.form):], axis=1)
+    cols = [c for c in rows.columns if c not in ("path", "form")]
+    by_form = {f: rows[rows.form == f][cols].sort_values(["orig", "page"]).reset_index(drop=True)
+               for f in ("same", "nfd", "lf", "nfd-lf")}
+    for form in ("nfd", "lf", "nfd-lf"):
+        pd.testing.assert_frame_equal(by_form["same"], by_form[form])
