@@ -28,6 +28,31 @@ def monthly_listing(deliveries: DataFrame) -> DataFrame:
                              F.month("delivery_date").alias("month"), *OVERVIEW_COLUMNS)
 
 
+# Largest number of months turned into scan predicates; beyond it a join selects them.
+MONTH_PREDICATE_LIMIT = 1_000
+
+
+def in_months(deliveries: DataFrame, months: DataFrame) -> DataFrame:
+    """Ledger rows whose delivery_date falls in one of ``months`` (year, month).
+
+    A run touches few months, so they are read (a bounded list) and turned into
+    delivery_date ranges that reach the Parquet scan: row groups and partitions of other
+    months are skipped.  A very long list falls back to a semi join."""
+    found = months.select("year", "month").distinct().limit(MONTH_PREDICATE_LIMIT + 1).collect()
+    if len(found) > MONTH_PREDICATE_LIMIT:
+        listed = deliveries.withColumn("year", F.year("delivery_date")).withColumn(
+            "month", F.month("delivery_date"))
+        return listed.join(months, ["year", "month"], "left_semi").drop("year", "month")
+    if not found:
+        return deliveries.limit(0)
+    cond = None
+    for r in found:
+        first = F.make_date(F.lit(r.year), F.lit(r.month), F.lit(1))
+        term = (F.col("delivery_date") >= first) & (F.col("delivery_date") < F.add_months(first, 1))
+        cond = term if cond is None else cond | term
+    return deliveries.filter(cond)
+
+
 def monthly_report(deliveries: DataFrame) -> DataFrame:
     """The listing clustered by month and sorted by number inside each task: ready to be
     written with ``partitionBy('year', 'month')``."""

@@ -332,10 +332,8 @@ class RecordingPass:
 
     def monthly_report_refresh(self) -> DataFrame:
         """The refreshed listing of every touched month (old and new ledger rows)."""
-        listing = reports.monthly_listing(self.deliveries_after)
-        return (listing.join(F.broadcast(self.touched_months), ["year", "month"], "left_semi")
-                if self.touched_months.count() <= 100_000 else
-                listing.join(self.touched_months, ["year", "month"], "left_semi"))
+        return reports.monthly_listing(reports.in_months(self.deliveries_after,
+                                                         self.touched_months))
 
     def rejected_page_export(self) -> DataFrame:
         """path, page, name, text, reason of every quarantined or duplicate page."""

@@ -172,9 +172,8 @@ class LedgerStore:
 
     def refresh_monthly_report(self, run: RecordingPass) -> None:
         """Rewrite only the months the run touched, from the committed ledger."""
-        touched = run.touched_months
-        listing = reports.monthly_listing(self.deliveries()).join(
-            touched, ["year", "month"], "left_semi")
+        listing = reports.monthly_listing(reports.in_months(self.deliveries(),
+                                                            run.touched_months))
         write_monthly_report(listing, self._path("reports/monthly"))
 
 

@@ -88,3 +88,16 @@ def test_review_rows_summary_and_resolution_match(run_and_model):
     assert got == Counter(tuple(r) for r in expected["summary"])
     got = as_rows(run.quarantine_resolution().toPandas(), ["id", "source", "state"])
     assert got == Counter(expected["resolution"])
+
+
+def test_monthly_refresh_lists_touched_months(run_and_model):
+    run, expected = run_and_model
+    touched = {(r["delivery_date"].year, r["delivery_date"].month) for r in expected["ledger"]}
+    stored = run.deliveries.select("doc_number", "doc_date", "company", "site", "quantity",
+                                   "delivery_date", "plate").toPandas().to_dict("records")
+    cols = ["doc_number", "doc_date", "company", "site", "quantity", "delivery_date", "plate"]
+    want = Counter((r["delivery_date"].year, r["delivery_date"].month, *[r[c] for c in cols])
+                   for r in stored + expected["ledger"]
+                   if (r["delivery_date"].year, r["delivery_date"].month) in touched)
+    got = as_rows(run.monthly_report_refresh().toPandas(), ["year", "month", *cols])
+    assert got == want
