@@ -123,6 +123,29 @@ def align_trips(deliveries: DataFrame, fleet: DataFrame) -> DataFrame:
             .select("year", "n", "date_1", "site_1", "site_2", "date_2"))
 
 
+def fleet_trips(deliveries: DataFrame, fleet: DataFrame, vehicles: int = 4) -> DataFrame:
+    """The n-th trips of the first ``vehicles`` fleet plates (by priority) side by side:
+    year, n, then date_k and site_k for k = 1..vehicles (NULL where a vehicle has fewer
+    trips).  One pivot on the vehicle's rank replaces a chain of outer joins."""
+    ranked = (fleet.filter(F.col("priority").isNotNull())
+              .select("plate", "priority").orderBy("priority").limit(vehicles).collect())
+    rank_of = {r.plate: k for k, r in enumerate(ranked, start=1)}
+    if not rank_of:
+        return deliveries.sparkSession.createDataFrame(
+            [], "year int, n int" + "".join(f", date_{k} date, site_{k} string"
+                                            for k in range(1, vehicles + 1)))
+    rows = deliveries.filter(F.col("plate").isin(list(rank_of)))
+    numbered = number_trips(rows)
+    rank = F.create_map(*[x for p, k in rank_of.items() for x in (F.lit(p), F.lit(k))])
+    pivoted = (numbered.withColumn("k", rank[F.col("plate")])
+               .groupBy("year", "n").pivot("k", list(range(1, vehicles + 1)))
+               .agg(F.first("delivery_date").alias("date"), F.first("site").alias("site")))
+    cols = []
+    for k in range(1, vehicles + 1):
+        cols += [F.col(f"{k}_date").alias(f"date_{k}"), F.col(f"{k}_site").alias(f"site_{k}")]
+    return pivoted.select("year", "n", *cols)
+
+
 def trips_report(deliveries: DataFrame, fleet: DataFrame) -> DataFrame:
     """The aligned trips with an always-NULL spacer between the sides, sorted by n
     inside each year: ready to be written with ``partitionBy('year')``."""

@@ -313,6 +313,11 @@ def align_trips(spark: SparkSession, folder: str) -> DataFrame:
     return reports.align_trips(_deliveries(spark, folder), read_table(spark, folder, "fleet"))
 
 
+def fleet_trips(spark: SparkSession, folder: str, vehicles: int = 4) -> DataFrame:
+    return reports.fleet_trips(_deliveries(spark, folder), read_table(spark, folder, "fleet"),
+                               vehicles)
+
+
 def trips_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trips_report(_deliveries(spark, folder), read_table(spark, folder, "fleet"))
 

@@ -185,3 +185,17 @@ def test_similarity_examples():
     assert similarity("AB123CD", "AB12XXX") == pytest.approx(4 / 7)
     assert similarity("AB123CD", "XXXAB12") == pytest.approx(4 / 7)
     assert similarity("AB123CD", "ZZ999ZZ") == 0.0
+
+
+def test_fleet_trips_agrees_with_the_two_vehicle_sheet(spark, data_dir):
+    from ddtledger.sources.tables import read_table
+    folder = f"{data_dir}/sf0.001"
+    deliveries = read_table(spark, folder, "deliveries")
+    fleet = read_table(spark, folder, "fleet")
+    wide = reports.fleet_trips(deliveries, fleet, vehicles=3)
+    assert wide.columns == ["year", "n", "date_1", "site_1", "date_2", "site_2", "date_3", "site_3"]
+    two = {(r.year, r.n, r.date_1, r.site_1, r.site_2, r.date_2)
+           for r in reports.align_trips(deliveries, fleet).collect()}
+    from_wide = {(r.year, r.n, r.date_1, r.site_1, r.site_2, r.date_2) for r in wide.collect()
+                 if r.date_1 is not None or r.date_2 is not None}
+    assert from_wide == two
