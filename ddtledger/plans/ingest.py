@@ -258,7 +258,7 @@ class RecordingPass:
         by_name = (self.quarantine.filter("is_open")
                    .join(accepted_keys, "source", "left_semi").select("id"))
         ids = repaired.unionByName(by_name).distinct()
-        return (self.quarantine.join(ids, "id", "left_semi").select("id", "issue_id"))
+        return cut_lineage(self.quarantine.join(ids, "id", "left_semi").select("id", "issue_id"))
 
     @cached_property
     def filled_gaps(self) -> DataFrame:
@@ -270,7 +270,7 @@ class RecordingPass:
     def closed_issue_ids(self) -> DataFrame:
         from_quarantine = (self.closed_quarantine.select(F.col("issue_id").alias("id"))
                            .filter(F.col("id").isNotNull()))
-        return from_quarantine.unionByName(self.filled_gaps.select("id")).distinct()
+        return cut_lineage(from_quarantine.unionByName(self.filled_gaps.select("id")).distinct())
 
     # -- state after the run ------------------------------------------------------------
 

@@ -135,12 +135,14 @@ class LedgerStore:
     def _status(self, ids: DataFrame, is_open: bool) -> DataFrame:
         return ids.select(F.col("id").cast("long"), F.lit(is_open).alias("is_open"))
 
-    def commit_run(self, run: RecordingPass, batch: str, seq: int) -> None:
+    def commit_run(self, run: RecordingPass, batch: str, seq: int,
+                   checked: bool = False) -> None:
         """Write every delta of ``run`` under ``batch``, then publish the commit.
 
         Safe to call again after a failure anywhere: each write replaces the batch's
-        partitions, and the commit row is written last.  A committed batch is skipped."""
-        if self.committed(batch):
+        partitions, and the commit row is written last.  A committed batch is skipped
+        (``checked`` says the caller has just looked)."""
+        if not checked and self.committed(batch):
             return
         ledger = run.ledger_rows.select(*[f.name for f in schemas.DELIVERIES.fields])
         ledger = (ledger.withColumn("year", F.year("delivery_date"))
@@ -212,7 +214,7 @@ def run_batch(store: LedgerStore, inbox: DataFrame, run_start: dt.datetime, batc
     state = store.state()
     run = RecordingPass(inbox, state["deliveries"], state["issues"], state["quarantine"],
                         state["fleet"], run_start)
-    store.commit_run(run, batch, seq)
+    store.commit_run(run, batch, seq, checked=True)
     store.refresh_monthly_report(run)
     return run
 
