@@ -59,7 +59,9 @@ def _successors(keys: DataFrame, with_month: bool = True) -> DataFrame:
             in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
         edge_aggs.append(F.max("month").alias("bucket_month"))
     across = Window.partitionBy("year").orderBy("bucket")
-    edges = (bucketed.groupBy("year", "bucket").agg(*edge_aggs)
+    # Summaries come from the windowed rows, which are already clustered by (year,
+    # bucket): the aggregation reuses that partitioning instead of shuffling the keys.
+    edges = (local.groupBy("year", "bucket").agg(*edge_aggs)
              .withColumn("next_bucket_first", F.lead("first_number").over(across)))
     if with_month:
         edges = edges.withColumn("month_before", F.max("bucket_month").over(
