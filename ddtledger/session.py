@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 import tempfile
 import uuid
 
@@ -59,6 +60,29 @@ def ntz(value: dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+_SCOPES: list[list[str]] = []
+
+
+@contextmanager
+def lineage_scope(spark: SparkSession):
+    """Remove, on exit, the lineage tables that :func:`cut_lineage` wrote inside the scope.
+
+    Only tables made in this scope are removed (their names are fresh uuids), so a
+    long-running job does not leave one set of intermediates behind per batch.  Nothing
+    read inside the scope may be used after it ends."""
+    made: list[str] = []
+    _SCOPES.append(made)
+    try:
+        yield
+    finally:
+        _SCOPES.remove(made)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(conf).delete(target, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it
     back, so later stages and retries after a lost executor restart from it instead of
@@ -70,4 +94,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/ddtledger-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    if _SCOPES:
+        _SCOPES[-1].append(path)
     return spark.read.parquet(path)

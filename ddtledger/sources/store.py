@@ -34,6 +34,7 @@ from ddtledger import schemas
 from ddtledger.operators import reports
 from ddtledger.operators.issues import cascade_status, resolve_issues
 from ddtledger.plans.ingest import RecordingPass
+from ddtledger.session import lineage_scope
 from ddtledger.sources.tables import read_table
 
 COMMITS = T.StructType([
@@ -205,35 +206,17 @@ def write_review(rejected: DataFrame, path: str) -> None:
 
 
 def run_batch(store: LedgerStore, inbox: DataFrame, run_start: dt.datetime, batch: str,
-              seq: int) -> RecordingPass | None:
+              seq: int) -> bool:
     """One committed recording pass of ``inbox`` against the store's committed state,
-    followed by the refresh of the touched monthly report partitions.  Returns None when
-    the batch was already committed."""
+    followed by the refresh of the touched monthly report partitions.  The pass's own
+    intermediate tables are removed once the batch is committed.  Returns False when the
+    batch was already committed."""
     if store.committed(batch):
-        return None
-    state = store.state()
-    run = RecordingPass(inbox, state["deliveries"], state["issues"], state["quarantine"],
-                        state["fleet"], run_start)
-    store.commit_run(run, batch, seq, checked=True)
-    store.refresh_monthly_report(run)
-    return run
-
-
-def resolve_filled_gaps(store: LedgerStore, batch: str, seq: int) -> DataFrame:
-    """Close every open GAP issue whose number has reached the ledger, as a committed
-    update by id.  Returns the issue log as it reads afterwards."""
-    before = store.issues()
-    after = resolve_issues(before, store.deliveries())
-    changed = (after.alias("a").join(before.alias("b"), "id")
-               .filter(F.col("a.is_open") != F.col("b.is_open"))
-               .select("id", F.col("a.is_open").alias("is_open")))
-    store.record_status("issues", changed, batch, seq)
-    return store.issues()
-
-
-def cascade_quarantine_status(store: LedgerStore, batch: str, seq: int) -> DataFrame:
-    """Copy each DISCARD issue's state to its quarantine rows, as a committed update by
-    id.  Returns the quarantine table as it reads afterwards."""
-    flags = cascade_status(store.quarantine(), store.issues())
-    store.record_status("quarantine", flags.filter("changed").select("id", "is_open"), batch, seq)
-    return store.quarantine()
+        return False
+    with lineage_scope(store.spark):
+        state = store.state()
+        run = RecordingPass(inbox, state["deliveries"], state["issues"], state["quarantine"],
+                            state["fleet"], run_start)
+        store.commit_run(run, batch, seq, checked=True)
+        store.refresh_monthly_report(run)
+    return True

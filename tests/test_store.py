@@ -33,8 +33,8 @@ def test_replayed_and_crashed_batches_write_once(spark, data_dir, scratch_dir, m
     folder = f"{data_dir}/sf0.001"
     inbox = read_inbox(spark, folder)
     clean = S.LedgerStore(spark, folder, os.path.join(scratch_dir, "clean"))
-    assert S.run_batch(clean, inbox, RUN_START, "run-1", 1) is not None
-    assert S.run_batch(clean, inbox, RUN_START, "run-1", 1) is None
+    assert S.run_batch(clean, inbox, RUN_START, "run-1", 1)
+    assert not S.run_batch(clean, inbox, RUN_START, "run-1", 1)
     expected = snapshot(clean)
     assert len(expected[0]) > spark.read.parquet(f"{folder}/deliveries.parquet").count()
 
@@ -92,3 +92,15 @@ def test_stream_restarts_equal_one_uninterrupted_run(spark, data_dir, scratch_di
     assert runs["whole"] == runs["stopped"]
     outcomes = runs["whole"][3]
     assert len({(o[0], o[2]) for o in outcomes}) == len(outcomes) > 0
+
+
+def test_committed_run_removes_its_own_lineage_tables(spark, data_dir, scratch_dir):
+    from ddtledger.session import checkpoint_dir
+    folder = f"{data_dir}/sf0.001"
+    local = checkpoint_dir(spark).replace("file:", "")
+    before = set(os.listdir(local)) if os.path.isdir(local) else set()
+    store = S.LedgerStore(spark, folder, os.path.join(scratch_dir, "tidy"))
+    assert S.run_batch(store, read_inbox(spark, folder), RUN_START, "run-1", 1)
+    after = set(os.listdir(local))
+    assert after - before == set()
+    assert store.outcomes().count() > 0
