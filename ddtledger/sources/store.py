@@ -182,22 +182,27 @@ class LedgerStore:
 
 def write_monthly_report(listing: DataFrame, path: str) -> None:
     """Write (year, month, ...) rows, replacing exactly the months present in ``listing``;
-    other months' partitions stay as they are."""
-    (listing.repartition("year", "month").sortWithinPartitions("year", "month", "doc_number")
+    other months' partitions stay as they are.  Range partitioning on (year, month,
+    number) lets a busy month be written by several tasks, each file sorted by number."""
+    (listing.repartitionByRange("year", "month", "doc_number")
+     .sortWithinPartitions("year", "month", "doc_number")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "month").parquet(path))
 
 
 def write_trips_report(trips: DataFrame, path: str) -> None:
-    """Write one partition per year that has trips; a rewritten year replaces its own."""
-    (trips.repartition("year").sortWithinPartitions("year", "n")
+    """Write one partition per year that has trips; a rewritten year replaces its own.
+    A year's rows are range-split over tasks, so few years still use many writers."""
+    (trips.repartitionByRange("year", "n").sortWithinPartitions("year", "n")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year").parquet(path))
 
 
 def write_text_export(formatted: DataFrame, path: str) -> None:
-    """Delimited text files with one header line of column names."""
-    formatted.write.mode("overwrite").option("header", True).csv(path)
+    """Delimited text files with one header line of column names; an empty value is
+    written as nothing between the delimiters."""
+    (formatted.write.mode("overwrite").option("header", True).option("emptyValue", "")
+     .csv(path))
 
 
 def write_review(rejected: DataFrame, path: str) -> None:

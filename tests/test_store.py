@@ -104,3 +104,19 @@ def test_committed_run_removes_its_own_lineage_tables(spark, data_dir, scratch_d
     after = set(os.listdir(local))
     assert after - before == set()
     assert store.outcomes().count() > 0
+
+
+def test_trips_years_are_replaced_one_by_one_and_text_export_has_a_header(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "trips")
+    cols = "year int, n int, site_1 string"
+    S.write_trips_report(spark.createDataFrame([(2023, 1, "A"), (2024, 1, "B"), (2024, 2, "C")],
+                                               cols), path)
+    S.write_trips_report(spark.createDataFrame([(2024, 1, "Z")], cols), path)
+    got = sorted(tuple(r) for r in spark.read.parquet(path).select("year", "n", "site_1").collect())
+    assert got == [(2023, 1, "A"), (2024, 1, "Z")]
+    text = os.path.join(scratch_dir, "export")
+    S.write_text_export(spark.createDataFrame([("1,234", "")], "id string, driver string"), text)
+    files = [open(os.path.join(text, f)).read().splitlines()
+             for f in sorted(os.listdir(text)) if f.endswith(".csv")]
+    assert all(lines[0] == "id,driver" for lines in files if lines)
+    assert [line for lines in files for line in lines[1:]] == ['"1,234",']
