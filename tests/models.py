@@ -138,6 +138,8 @@ def parse_gap(text):
 
 
 def rows_of(df):
+    if isinstance(df, list):
+        return [dict(r) for r in df]
     return [{k: (None if v is None or v != v else v) for k, v in r.items()}
             for r in df.to_dict("records")]
 
@@ -158,7 +160,7 @@ def recording_pass(tables, run_start):
         if q["is_open"]:
             open_q.setdefault(q["source"], q)
     out, ledger, raised, closed_q = [], [], [], set()
-    summary, rejected, refs = {}, [], {}
+    summary, rejected, refs, held = {}, [], {}, []
     for f in inbox:
         source = f["path"].rsplit("/", 1)[-1]
         if not FILE_NAME.fullmatch(source):
@@ -204,6 +206,13 @@ def recording_pass(tables, run_start):
                     else:
                         closed_q.update(q2["id"] for q2 in quarantine
                                         if q2["is_open"] and q2["source"] == lineage)
+            if outcome == "quarantined":
+                held.append(dict(source=f"{source.split('.')[0]}_P{page:03d}.pdf",
+                                 doc_number=row["doc_number"], doc_type=row["doc_type"],
+                                 doc_date=row["doc_date"], company=row["company"],
+                                 site=row["site"], quantity=row["quantity"],
+                                 delivery_date=row["doc_date"], plate=plate, driver=None,
+                                 is_open=True))
             if outcome in ("quarantined", "duplicate"):
                 values = record if outcome == "duplicate" else row
                 raised.append(("DISCARD", discard_text(page, source, reason, values["doc_number"],
@@ -251,4 +260,32 @@ def recording_pass(tables, run_start):
     return {"outcomes": out, "ledger": ledger, "raised": raised, "gaps": gaps,
             "closed_quarantine": closed_q, "closed_issues": closed_issues,
             "summary": [(p, *v) for p, v in summary.items()], "rejected": rejected,
-            "resolution": resolution}
+            "resolution": resolution, "held": held}
+
+
+def recording_drops(tables, drops):
+    """Drop after drop, each a recording pass on the state the earlier drops left:
+    ``drops`` is a list of (inbox rows, run start).  Returns every page's outcome."""
+    deliveries = rows_of(tables["deliveries"])
+    issues = rows_of(tables["issues"])
+    quarantine = rows_of(tables["quarantine"])
+    outcomes = []
+    for inbox_rows, run_start in drops:
+        result = recording_pass({"inbox_files": inbox_rows, "deliveries": deliveries,
+                                 "issues": issues, "quarantine": quarantine,
+                                 "fleet": tables["fleet"]}, run_start)
+        outcomes += result["outcomes"]
+        deliveries = deliveries + result["ledger"]
+        next_issue = max([i["id"] for i in issues] + [0]) + 1
+        closed = result["closed_issues"]
+        issues = [dict(i, is_open=i["is_open"] and i["id"] not in closed) for i in issues]
+        for kind, text, *_ in result["raised"] + result["gaps"]:
+            issues.append(dict(id=next_issue, kind=kind, text=text, is_open=True))
+            next_issue += 1
+        next_row = max([q["id"] for q in quarantine] + [0]) + 1
+        quarantine = [dict(q, is_open=q["is_open"] and q["id"] not in result["closed_quarantine"])
+                      for q in quarantine]
+        for row in result["held"]:
+            quarantine.append(dict(row, id=next_row, issue_id=None))
+            next_row += 1
+    return outcomes

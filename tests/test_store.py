@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ddtledger.sources import store as S
 from ddtledger.sources.tables import read_inbox
 from ddtledger.streaming.incremental import drop_of, incremental_ingest
+from tests import models
 
 RUN_START = dt.datetime(2026, 2, 1)
 
@@ -92,6 +94,16 @@ def test_stream_restarts_equal_one_uninterrupted_run(spark, data_dir, scratch_di
     assert runs["whole"] == runs["stopped"]
     outcomes = runs["whole"][3]
     assert len({(o[0], o[2]) for o in outcomes}) == len(outcomes) > 0
+    tables = {t: pd.read_parquet(f"{folder}/{t}.parquet")
+              for t in ["inbox_files", "deliveries", "issues", "quarantine", "fleet"]}
+    listing = tables["inbox_files"]
+    folders = listing["path"].str.extract(r"([^/]+)/[^/]*$")[0]
+    steps = []
+    for name, _ in drops:
+        rows = models.rows_of(listing[folders == name])
+        steps.append((rows, max(r["modification_time"] for r in rows).to_pydatetime()))
+    expected = models.recording_drops(tables, steps)
+    assert sorted(outcomes, key=str) == sorted(expected, key=str)
 
 
 def test_committed_run_removes_its_own_lineage_tables(spark, data_dir, scratch_dir):
