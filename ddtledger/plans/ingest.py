@@ -39,10 +39,15 @@ RECORD = ["doc_number", "doc_type", "doc_date", "company", "site", "quantity",
           "delivery_date", "plate", "driver"]
 
 
-def _max_id(df: DataFrame) -> int:
-    """The greatest id of a table (0 when empty): one scalar, new ids start above it."""
-    value = df.agg(F.max("id")).first()[0]
-    return int(value or 0)
+def _max_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """The greatest id of each table (0 when empty), read in one job: new ids start above."""
+    ids = None
+    for name, df in tables.items():
+        part = df.select(F.lit(name).alias("table"), F.col("id"))
+        ids = part if ids is None else ids.unionByName(part)
+    found = {r["table"]: r["top"] for r in ids.groupBy("table").agg(F.max("id").alias("top"))
+             .collect()}
+    return {name: int(found.get(name) or 0) for name in tables}
 
 
 @dataclass
@@ -198,9 +203,11 @@ class RecordingPass:
                 .unionByName(gaps, allowMissingColumns=True)
                 .unionByName(held, allowMissingColumns=True))
         numbered = positions(rows, ["table"], order_cols, name="_n", few_groups=True)
-        base = (F.when(F.col("table") == "deliveries", F.lit(_max_id(self.deliveries)))
-                .when(F.col("table") == "issues", F.lit(_max_id(self.issues)))
-                .otherwise(F.lit(_max_id(self.quarantine))))
+        tops = _max_ids({"deliveries": self.deliveries, "issues": self.issues,
+                         "quarantine": self.quarantine})
+        base = (F.when(F.col("table") == "deliveries", F.lit(tops["deliveries"]))
+                .when(F.col("table") == "issues", F.lit(tops["issues"]))
+                .otherwise(F.lit(tops["quarantine"])))
         return numbered.withColumn("id", (base + F.col("_n")).cast("long"))
 
     @cached_property

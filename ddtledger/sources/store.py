@@ -24,6 +24,7 @@ are status rows; the current flag of an id is its latest status.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -142,19 +143,28 @@ class LedgerStore:
 
         Safe to call again after a failure anywhere: each write replaces the batch's
         partitions, and the commit row is written last.  A committed batch is skipped
-        (``checked`` says the caller has just looked)."""
+        (``checked`` says the caller has just looked).  The shared intermediates are
+        materialised first; the independent writes then run as concurrent Spark jobs."""
         if not checked and self.committed(batch):
             return
+        for shared in ("decisions", "new_rows", "closed_quarantine", "closed_issue_ids"):
+            getattr(run, shared)
         ledger = run.ledger_rows.select(*[f.name for f in schemas.DELIVERIES.fields])
         ledger = (ledger.withColumn("year", F.year("delivery_date"))
                   .withColumn("month", F.month("delivery_date")))
-        self._write(ledger, "deliveries", batch, ["year", "month"])
-        self._write(run.issue_append(), "issues", batch, [])
-        self._write(self._status(run.closed_issue_ids, False), "issue_status", batch, [])
-        self._write(run.quarantine_append(), "quarantine", batch, [])
-        self._write(self._status(run.closed_quarantine, False), "quarantine_status", batch, [])
-        self._write(run.rejected_page_export(), "rejected", batch, [])
-        self._write(run.outcome_rows(), "outcomes", batch, [])
+        writes = [
+            (ledger, "deliveries", ["year", "month"]),
+            (run.issue_append(), "issues", []),
+            (self._status(run.closed_issue_ids, False), "issue_status", []),
+            (run.quarantine_append(), "quarantine", []),
+            (self._status(run.closed_quarantine, False), "quarantine_status", []),
+            (run.rejected_page_export(), "rejected", []),
+            (run.outcome_rows(), "outcomes", []),
+        ]
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            done = [pool.submit(self._write, df, name, batch, parts) for df, name, parts in writes]
+            for future in done:
+                future.result()
         marker = self.spark.createDataFrame(
             [(batch, int(seq), run.run_start)], COMMITS)
         marker.write.mode("append").parquet(self._path("_commits"))
