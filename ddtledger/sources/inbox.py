@@ -123,6 +123,18 @@ def stranded_files(inbox: DataFrame, deliveries: DataFrame) -> DataFrame:
             .select("path", "source", F.coalesce("recorded", F.lit(False)).alias("recorded")))
 
 
+
+def reclaim_stranded(inbox: DataFrame) -> DataFrame:
+    """Files left claimed by a stopped run, handed back under their valid names (the
+    '.recording' ending dropped) so the next recording pass reads them.  Pages of theirs
+    that already reached the ledger are then caught by the provenance check and are not
+    recorded twice."""
+    claimed = inbox.withColumn("_name", TX.base_name(F.col("path"))).filter(
+        F.col("_name").rlike(P.CLAIMED_FILE_NAME))
+    return claimed.select(F.regexp_replace("path", r"\.recording$", "").alias("path"),
+                          "modification_time", "length", "content")
+
+
 # Independent DuckDB statements of the same results (RE2 patterns, ASCII digits).
 
 INBOX_SCAN_SQL = r"""

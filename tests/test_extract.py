@@ -147,3 +147,13 @@ def test_normal_forms_and_line_ends_give_the_same_row(spark, data_dir):
                for f in ("same", "nfd", "lf", "nfd-lf")}
     for form in ("nfd", "lf", "nfd-lf"):
         pd.testing.assert_frame_equal(by_form["same"], by_form[form])
+
+
+def test_reclaimed_stranded_files_become_valid_inbox_files(spark, data_dir):
+    inbox = read_inbox(spark, f"{data_dir}/sf0.01")
+    reclaimed = IB.reclaim_stranded(inbox)
+    stranded = IB.stranded_files(inbox, spark.read.parquet(f"{data_dir}/sf0.01/deliveries.parquet"))
+    assert reclaimed.count() == stranded.count() > 0
+    scanned = IB.inbox_scan(reclaimed)
+    assert scanned.count() == reclaimed.count()
+    assert {r.source for r in scanned.collect()} == {r.source for r in stranded.collect()}
