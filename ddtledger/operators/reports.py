@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ddtledger.operators.plates import bounded_fleet
 from ddtledger.operators.ranking import positions
 
 OVERVIEW_COLUMNS = ["doc_number", "doc_date", "company", "site", "quantity",
@@ -146,6 +147,23 @@ def fleet_trips(deliveries: DataFrame, fleet: DataFrame, vehicles: int = 4) -> D
     return pivoted.select("year", "n", *cols)
 
 
+def vehicle_month_summary(deliveries: DataFrame, fleet: DataFrame) -> DataFrame:
+    """plate, year, month (of delivery_date), trips, quantity (sum, litres and kilograms
+    together as the ledger keeps them), in_fleet - one row per vehicle and month, hired
+    vehicles included.  The aggregation combines map-side, so a busy vehicle costs no
+    more than a quiet one; the bounded fleet is broadcast after its size check."""
+    known = bounded_fleet(fleet).select("plate", F.lit(True).alias("_known"))
+    per_month = (deliveries
+                 .select("plate", F.year("delivery_date").alias("year"),
+                         F.month("delivery_date").alias("month"), "quantity")
+                 .groupBy("plate", "year", "month")
+                 .agg(F.count(F.lit(1)).alias("trips"),
+                      F.sum("quantity").alias("quantity")))
+    return (per_month.join(known, "plate", "left")
+            .select("plate", "year", "month", "trips", "quantity",
+                    F.col("_known").isNotNull().alias("in_fleet")))
+
+
 def trips_report(deliveries: DataFrame, fleet: DataFrame) -> DataFrame:
     """The aligned trips with an always-NULL spacer between the sides, sorted by n
     inside each year: ready to be written with ``partitionBy('year')``."""
@@ -210,6 +228,14 @@ ALIGN_TRIPS_SQL = f"{_ALIGN_SQL} SELECT year, n, date_1, site_1, site_2, date_2
 TRIPS_REPORT_SQL = (f"{_ALIGN_SQL} SELECT year, n, date_1, site_1, CAST(NULL AS VARCHAR) AS spacer,"
                     " site_2, date_2 FROM aligned ORDER BY year, n")
 
+VEHICLE_MONTH_SUMMARY_SQL = """
+SELECT d.plate, CAST(year(d.delivery_date) AS INTEGER) AS year,
+       CAST(month(d.delivery_date) AS INTEGER) AS month, count(*) AS trips,
+       sum(d.quantity) AS quantity,
+       EXISTS (SELECT 1 FROM fleet f WHERE f.plate = d.plate) AS in_fleet
+FROM deliveries d
+GROUP BY d.plate, year(d.delivery_date), month(d.delivery_date)"""
+
 DISPLAY_VALUES_SQL = """
 SELECT id, CAST(doc_number AS VARCHAR) AS number_text, strftime(doc_date, '%d/%m') AS doc_date_text,
        company, site, format('{:,}', quantity) AS quantity_text,

@@ -318,6 +318,11 @@ def fleet_trips(spark: SparkSession, folder: str, vehicles: int = 4) -> DataFram
                                vehicles)
 
 
+def vehicle_month_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.vehicle_month_summary(_deliveries(spark, folder),
+                                         read_table(spark, folder, "fleet"))
+
+
 def trips_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.trips_report(_deliveries(spark, folder), read_table(spark, folder, "fleet"))
 

@@ -39,6 +39,7 @@ CASES = {
     "number_trips": (jobs.number_trips, reports.NUMBER_TRIPS_SQL),
     "align_trips": (jobs.align_trips, reports.ALIGN_TRIPS_SQL),
     "trips_report": (jobs.trips_report, reports.TRIPS_REPORT_SQL),
+    "vehicle_month_summary": (jobs.vehicle_month_summary, reports.VEHICLE_MONTH_SUMMARY_SQL),
     "display_values": (jobs.display_values, reports.DISPLAY_VALUES_SQL),
     "formatted_export": (jobs.formatted_export, reports.FORMATTED_EXPORT_SQL),
 }
