@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ddtledger.llm import mixing, secrets, sharding
+from ddtledger.llm import contamination, mixing, passages, secrets, sharding
 from ddtledger.session import cut_lineage
 
 
@@ -43,3 +43,21 @@ def secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts,
                         F.sha2(secrets.written(F.col("base_spans")), 256).alias("base_sha256"),
                         secrets.written(F.col("secret_spans")).alias("spans"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that stand somewhere earlier."""
+    left = passages.remove_repeated_passages(_table(spark, folder, "documents"))
+    gone = F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return left.select("doc_id", "n_words", gone.alias("n_removed"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents' words and the benchmark items whose phrases they hold."""
+    found = contamination.contamination(_table(spark, folder, "documents"),
+                                        _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", F.col("n_hit").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
