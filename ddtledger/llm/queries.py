@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ddtledger.llm import contamination, mixing, passages, secrets, sharding
+from ddtledger.llm import (contamination, embeddings, mixing, near_duplicates, passages, secrets,
+                           sharding)
 from ddtledger.session import cut_lineage
 
 
@@ -61,3 +62,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that share most of their word n-grams: class, number of links and which stay."""
+    found = near_duplicates.join_near_duplicates(_table(spark, folder, "documents"))
+    return found.select("doc_id", "class_id", "n_links",
+                        F.col("doc_id").eqNullSafe(F.col("class_id")).alias("kept"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings linked by cosine similarity, their components and which of each stays."""
+    return embeddings.link_embeddings(_table(spark, folder, "embeddings")).select(
+        "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
