@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ddtledger.llm import (contamination, embeddings, mixing, near_duplicates, passages, secrets,
-                           sharding)
+                           sharding, toxicity)
 from ddtledger.session import cut_lineage
 
 
@@ -75,3 +75,20 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings linked by cosine similarity, their components and which of each stays."""
     return embeddings.link_embeddings(_table(spark, folder, "embeddings")).select(
         "vec_id", "n_links", "component_id", (F.col("vec_id") == F.col("component_id")).alias("kept"))
+
+
+def _hash_class(divisor: int) -> Column:
+    """CRC-32 of the doc_id as text, modulo ``divisor``: a fixed split of the documents."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % divisor
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of three quarters of them."""
+    docs = _table(spark, folder, "documents")
+    learned = toxicity.sample_labels(_table(spark, folder, "labels").select("doc_id", "toxic")
+                                     .where(_hash_class(4) != 2))
+    net = toxicity.fit(docs.select("doc_id", "text", "lang").join(learned, "doc_id"))
+    return toxicity.score(docs, net).select(
+        "doc_id", (_hash_class(4) == 2).alias("held_out"), "score",
+        (F.col("score") >= toxicity.CUT).cast("int").alias("predicted"),
+        toxicity.is_toxic(net, F.col("lang"), F.col("score")).alias("toxic_for_language"))
