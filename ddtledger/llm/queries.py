@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ddtledger.llm import (contamination, embeddings, mixing, near_duplicates, passages, secrets,
-                           sharding, toxicity)
+from ddtledger.llm import (contamination, embeddings, language, mixing, near_duplicates,
+                           passages, secrets, sharding, toxicity)
 from ddtledger.session import cut_lineage
 
 
@@ -92,3 +92,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (_hash_class(4) == 2).alias("held_out"), "score",
         (F.col("score") >= toxicity.CUT).cast("int").alias("predicted"),
         toxicity.is_toxic(net, F.col("lang"), F.col("score")).alias("toxic_for_language"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from the marked ones of two thirds of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    model = language.fit(docs.where(_hash_class(3) != 1))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", (_hash_class(3) == 1).alias("held_out"), "lang_pred", "score")
