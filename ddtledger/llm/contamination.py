@@ -189,3 +189,13 @@ def contamination(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFra
             .join(found, ["part", "doc"], "left")
             .select("of.doc_id", "of.n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> DataFrame:
+    """The rows of ``docs`` without any phrase of the items."""
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    keyed = docs.select(key.alias("doc_id"), "text")
+    hit = contamination(keyed, items, width).where("n_hit > 0").select(F.col("doc_id").alias("hit"))
+    return (docs.withColumn("_key", key).join(cut_lineage(hit.distinct()),
+                                              F.col("_key").eqNullSafe(F.col("hit")), "left_anti")
+            .drop("_key"))

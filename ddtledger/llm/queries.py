@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ddtledger.llm import (contamination, embeddings, language, mixing, near_duplicates,
-                           passages, secrets, sharding, toxicity)
+                           pages, passages, secrets, sharding, toxicity)
 from ddtledger.session import cut_lineage
 
 
@@ -100,3 +100,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.fit(docs.where(_hash_class(3) != 1))
     return language.identify(docs.select("doc_id", "text"), model).select(
         "doc_id", (_hash_class(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page."""
+    return pages.extract_text(_table(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").alias("n_chars"))
