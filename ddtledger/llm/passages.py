@@ -79,42 +79,68 @@ def _scatter(width: int, buckets: int):
     return scatter
 
 
-def _later_windows(table: pa.Table) -> pa.Table:
-    """Of one bucket, the turns of each document's windows that stand somewhere earlier."""
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in table[name]])
-
-    counts = joined("counts", np.int32)
-    ids, rows = joined("ids", np.int64), joined("rows", np.int64)
-    repeats = []
-    for bits, of in zip(table["repeats"], table["counts"], strict=True):
-        n = int(np.frombuffer(of.as_buffer(), dtype=np.int32).sum())
-        repeats.append(np.unpackbits(np.frombuffer(bits.as_buffer(), dtype=np.uint8), count=n))
-    later = np.concatenate(repeats).astype(bool)
-    open_ = np.flatnonzero(~later)
-    hashes = joined("hashes", np.uint64)
-
-    ranked = np.lexsort((rows, ids))
-    new = np.ones(len(ranked), dtype=bool)  # documents given twice share a rank
-    new[1:] = (rows[ranked[1:]] != rows[ranked[:-1]]) | (ids[ranked[1:]] != ids[ranked[:-1]])
-    rank = np.empty(len(ranked), dtype=np.int64)
-    rank[ranked] = np.cumsum(new)
-    doc = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
-    turn = (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
-    spot = (rank[doc[open_]] << 32) | turn[open_]
-    by_hash = np.argsort(hashes, kind="stable")
-    hashes = hashes[by_hash]
-    starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)])
-    if len(starts):
-        first = np.repeat(np.minimum.reduceat(spot[by_hash], starts),
-                          np.diff(np.append(starts, len(hashes))))
-        later[open_[by_hash]] = spot[by_hash] != first
-    found = np.flatnonzero(later)
-    docs, begin = np.unique(doc[found], return_index=True)
-    turns = pa.ListArray.from_arrays(pa.array(np.append(begin, len(found)), pa.int32()),
-                                     pa.array(turn[found], pa.int32()))
-    return pa.table({"cut_row": rows[docs], "bucket": pa.array(
-        np.full(len(docs), table["bucket"][0].as_py()), pa.int32()), "turns": turns})
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    """The arrays that a binary column holds, one after the other."""
+    return np.concatenate([np.frombuffer(x.as_buffer(), dtype=kind) for x in table[name]])
+
+
+def _later_windows(groups: int):
+    """Of one bucket, the turns of each document's windows that stand somewhere earlier: one row
+    for each group of documents."""
+    def later_windows(table: pa.Table) -> pa.Table:
+        counts = _joined(table, "counts", np.int32)
+        ids, rows = _joined(table, "ids", np.int64), _joined(table, "rows", np.int64)
+        repeats = []
+        for bits, of in zip(table["repeats"], table["counts"], strict=True):
+            n = int(np.frombuffer(of.as_buffer(), dtype=np.int32).sum())
+            repeats.append(np.unpackbits(np.frombuffer(bits.as_buffer(), dtype=np.uint8), count=n))
+        later = np.concatenate(repeats).astype(bool)
+        open_ = np.flatnonzero(~later)
+        hashes = _joined(table, "hashes", np.uint64)
+
+        ranked = np.lexsort((rows, ids))
+        new = np.ones(len(ranked), dtype=bool)  # documents given twice share a rank
+        new[1:] = (rows[ranked[1:]] != rows[ranked[:-1]]) | (ids[ranked[1:]] != ids[ranked[:-1]])
+        rank = np.empty(len(ranked), dtype=np.int64)
+        rank[ranked] = np.cumsum(new)
+        doc = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+        turn = (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
+        spot = (rank[doc[open_]] << 32) | turn[open_]
+        by_hash = np.argsort(hashes, kind="stable")
+        hashes = hashes[by_hash]
+        starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]])[:len(hashes)])
+        if len(starts):
+            first = np.repeat(np.minimum.reduceat(spot[by_hash], starts),
+                              np.diff(np.append(starts, len(hashes))))
+            later[open_[by_hash]] = spot[by_hash] != first
+        found = np.flatnonzero(later)
+        group = rows[doc[found]] % groups
+        order = np.argsort(group, kind="stable")
+        group, found = group[order], found[order]
+        out = []
+        for some in np.split(np.arange(len(found)), np.flatnonzero(np.diff(group)) + 1):
+            if len(some):
+                out.append((int(group[some[0]]), table["bucket"][0].as_py(),
+                            rows[doc[found[some]]].tobytes(), turn[found[some]].tobytes()))
+        return pa.Table.from_pylist([dict(zip(schema.names, r, strict=True)) for r in out], schema)
+
+    schema = pa.schema([("docs", pa.int32()), ("bucket", pa.int32()), ("rows", pa.binary()),
+                        ("turns", pa.binary())])
+    return later_windows
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """Gather what all buckets found in one group of documents: bucket and turn by document."""
+    rows, turns = _joined(table, "rows", np.int64), _joined(table, "turns", np.int32)
+    sizes = [len(x.as_buffer()) // 4 for x in table["turns"]]
+    buckets = np.repeat(table["bucket"].to_numpy().astype(np.int32), sizes)
+    order = np.argsort(rows, kind="stable")
+    rows, turns, buckets = rows[order], turns[order], buckets[order]
+    starts = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+    ends = np.append(starts[1:], len(rows))
+    return pa.table({"cut_row": rows[starts], **{name: pa.array(
+        [x[s:e].tobytes() for s, e in zip(starts, ends, strict=True)], pa.binary())
+        for name, x in (("buckets", buckets), ("turns", turns))}})
 
 
 def _cut(width: int, buckets: int):
@@ -123,7 +149,7 @@ def _cut(width: int, buckets: int):
         for batch in batches:
             for part in slices(batch):
                 hashes, bounds = word_hashes(part.column("text"), BLANK_SEPARATED)
-                texts, later = part.column("text"), part.column("later")
+                texts, later = part.column("text"), part.column("turns")
                 n_words, spans, kept = np.diff(bounds), [], []
                 for i in range(part.num_rows):
                     words = (texts[i].as_py() or "").encode().split()
@@ -133,11 +159,11 @@ def _cut(width: int, buckets: int):
                         _, bucket, place = _windows(own, np.array([0, len(own)]), width, buckets)
                         by_bucket = np.argsort(bucket, kind="stable")
                         ends = np.searchsorted(bucket[by_bucket], np.arange(buckets + 1))
-                        for x in later[i].values:
-                            turns = x["turns"].values.to_numpy()
-                            starts = place[by_bucket[ends[x["bucket"].as_py()] + turns]]
-                            gone[starts] += 1
-                            gone[starts + width] -= 1
+                        starts = place[by_bucket[
+                            ends[np.frombuffer(part.column("buckets")[i].as_buffer(), np.int32)]
+                            + np.frombuffer(later[i].as_buffer(), np.int32)]]
+                        gone[starts] += 1
+                        gone[starts + width] -= 1
                     gone = np.cumsum(gone) > 0
                     edges = np.flatnonzero(np.diff(np.concatenate([[False], gone])))
                     spans.append([{"start": s, "end": e} for s, e in edges.reshape(-1, 2).tolist()])
@@ -146,7 +172,7 @@ def _cut(width: int, buckets: int):
                         left += words[at:s]
                         at = e
                     kept.append(b" ".join(left).decode())
-                rest = part.drop_columns(["text", "later"])
+                rest = part.drop_columns(["text", "buckets", "turns"])
                 yield pa.RecordBatch.from_arrays(
                     [*rest.columns, pa.array(n_words, pa.int64()), pa.array(spans, pa.list_(pa.struct(
                         [("start", pa.int32()), ("end", pa.int32())]))), pa.array(kept, pa.string())],
@@ -164,11 +190,12 @@ def remove_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
                                                    F.lit((1 << 63) - 1)).alias("order"))
     later = (hashes.mapInArrow(_scatter(width, buckets), "bucket int, ids binary, rows binary, "
                                "counts binary, repeats binary, hashes binary")
-             .groupBy("bucket").applyInArrow(_later_windows,
-                                             "cut_row long, bucket int, turns array<int>")
-             .groupBy("cut_row").agg(F.collect_list(F.struct("bucket", "turns")).alias("later")))
+             .groupBy("bucket").applyInArrow(_later_windows(buckets),
+                                             "docs int, bucket int, rows binary, turns binary")
+             .groupBy("docs").applyInArrow(_by_document,
+                                           "cut_row long, buckets binary, turns binary"))
     return (docs.join(later, F.col("row") == F.col("cut_row"), "left")
-            .select("doc_id", "text", "later")
+            .select("doc_id", "text", "buckets", "turns")
             .mapInArrow(_cut(width, buckets),
                         f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, "
                         "removed array<struct<start:int,end:int>>, kept string"))
