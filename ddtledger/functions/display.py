@@ -12,6 +12,11 @@ def grouped_int(value: Column) -> Column:
     return F.format_number(value.cast("long"), 0)
 
 
+def grouped_float(value: Column) -> Column:
+    """A number with two decimals and ',' between groups of three digits: '1,234.50'."""
+    return F.format_number(value, 2)
+
+
 def day_month(value: Column) -> Column:
     """A date as 'dd/MM'."""
     return F.date_format(value, "dd/MM")
@@ -34,6 +39,10 @@ def formatted(df: DataFrame) -> DataFrame:
         c = F.col(field.name)
         if isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
             text = grouped_int(c)
+        elif isinstance(field.dataType, (T.FloatType, T.DoubleType, T.DecimalType)):
+            text = grouped_float(c)
+        elif field.dataType.typeName().startswith("time("):  # a time of day: 'H:mm:ss'
+            text = F.regexp_replace(F.substring(c.cast("string"), 1, 8), "^0", "")
         elif isinstance(field.dataType, T.DateType):
             text = full_date(c)
         elif isinstance(field.dataType, (T.TimestampType, T.TimestampNTZType)):

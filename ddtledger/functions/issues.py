@@ -64,12 +64,12 @@ def none_to_null(value: Column) -> Column:
 def parse_discard(text: Column) -> dict[str, Column]:
     """Typed values of a DISCARD text: page, source, reason, doc_number, doc_type,
     doc_date.  'None', a missing marker or an unreadable number or date gives NULL."""
-    raw = {k: none_to_null(between(text, *m)) for k, m in DISCARD_MARKERS.items()}
+    raw = {k: none_to_null(F.trim(between(text, *m))) for k, m in DISCARD_MARKERS.items()}
     return {
         "doc_number": raw["doc_number"].try_cast("int"),
         "doc_type": raw["doc_type"],
         "doc_date": F.try_to_date(raw["doc_date"], "yyyy-MM-dd"),
-        "reason": F.trim(raw["reason"]),
+        "reason": raw["reason"],
         "source": raw["source"],
         "page": raw["page"].try_cast("int"),
     }

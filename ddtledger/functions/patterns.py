@@ -40,10 +40,10 @@ QUANTITY = (r"(?d)(Quantità Prezzo" + EOL + r".+)? (L|KG) ([0-9.]+),000" + S)
 PLATE = r"(?d)Peso soggetto accisa" + EOL + "(" + W + r"{7})" + EOL
 
 # Inbox file names: YYYY_MM_DDT_NNNN_NNNN.pdf, optionally followed by _Pnnn page suffixes.
-FILE_NAME = r"^[0-9]{4}_[0-9]{2}_DDT_[0-9]{4}_[0-9]{4}(_P[0-9]{3})*\.pdf$"
+FILE_NAME = r"^[0-9]{4}_[0-9]{2}_DDT_[0-9]{4}_[0-9]{4}(_P[0-9]{3})*\.pdf\z"
 
 # A file claimed by a run that never finished: a valid name plus '.recording'.
-CLAIMED_FILE_NAME = r"^[0-9]{4}_[0-9]{2}_DDT_[0-9]{4}_[0-9]{4}(_P[0-9]{3})*\.pdf\.recording$"
+CLAIMED_FILE_NAME = r"^[0-9]{4}_[0-9]{2}_DDT_[0-9]{4}_[0-9]{4}(_P[0-9]{3})*\.pdf\.recording\z"
 
 # Two or more consecutive page suffixes of a resubmitted page's file name.
 REPEATED_PAGE_SUFFIX = r"(_P[0-9]{3})(?:_P[0-9]{3})+"
@@ -54,4 +54,3 @@ REASON_SITE = "PATTERN_SEDE"
 REASON_QUANTITY = "PATTERN_QUANTITA"
 REASON_PLATE = "PATTERN_TARGA"
 REASON_DUPLICATE = "QUERY_CHK_DUPLICATE"
-CHECK_ORDER = [REASON_HEADER, REASON_SITE, REASON_QUANTITY, REASON_PLATE]

@@ -27,9 +27,6 @@ from ddtledger.session import cut_lineage
 PROVENANCE = ["source", "page"]
 BUSINESS = ["doc_number", "doc_type", "year"]
 
-# A safety stop: a chain of candidates each blocking the next needs one round per link.
-MAX_ROUNDS = 10_000
-
 
 def order_key() -> Column:
     """Processing order: file arrival time, then path, then page."""
@@ -85,12 +82,10 @@ def reject_duplicates(candidates: DataFrame, deliveries: DataFrame) -> DataFrame
     undecided = (cands.filter(~F.col("ledger_prov") & ~F.col("ledger_biz"))
                  .select("path", "page", "_ord", "source", *BUSINESS))
     accepted_parts = []
-    rounds = 0
-    while True:
-        rounds += 1
+    while True:  # each round decides the earliest undecided candidate at least
         accepted, undecided = _round(undecided)
         accepted_parts.append(accepted)
-        if undecided.isEmpty() or rounds >= MAX_ROUNDS:
+        if undecided.isEmpty():
             break
     winners = accepted_parts[0]
     for part in accepted_parts[1:]:
@@ -100,10 +95,10 @@ def reject_duplicates(candidates: DataFrame, deliveries: DataFrame) -> DataFrame
 
 def _explain(cands: DataFrame, winners: DataFrame) -> DataFrame:
     """Attach duplicate / matched to every candidate, given the accepted ones."""
-    won = winners.select("path", "page", F.lit(True).alias("_won"))
+    won = winners.select("_ord", F.lit(True).alias("_won"))  # a path may arrive twice
     by_prov = winners.select(*PROVENANCE, F.col("_ord").alias("_prov_ord"))
     by_biz = winners.select(*BUSINESS, F.col("_ord").alias("_biz_ord"))
-    out = (cands.join(won, ["path", "page"], "left")
+    out = (cands.join(won, "_ord", "left")
            .join(by_prov, PROVENANCE, "left")
            .join(by_biz, BUSINESS, "left"))
     is_won = F.col("_won").isNotNull()

@@ -1,8 +1,7 @@
 """Plate correction against the fleet with the Ratcliff/Obershelp similarity ratio.
 
 Only distinct plates that are not fleet plates are scored, so the Python scorer runs
-once per (misread plate, fleet plate) pair, not once per page.  The fleet is a short,
-bounded list; it is broadcast after its size has been checked.
+once per (misread plate, fleet plate) pair, not once per page.
 """
 
 from __future__ import annotations
@@ -12,22 +11,10 @@ from pyspark.sql import functions as F
 
 from ddtledger.functions import similarity as SIM
 
-# Largest fleet that is broadcast to every task; the similarity step scores each distinct
-# misread plate against every fleet plate, which is only sensible for a bounded fleet.
-FLEET_BROADCAST_LIMIT = 100_000
-
 # Scores above this are corrected to the fleet plate; exactly one half is not enough.
 THRESHOLD = 0.5
 
 
-def bounded_fleet(fleet: DataFrame) -> DataFrame:
-    """The fleet marked for broadcast, after checking it is within the broadcast limit."""
-    size = fleet.count()
-    if size > FLEET_BROADCAST_LIMIT:
-        raise ValueError(f"fleet has {size} plates; at most {FLEET_BROADCAST_LIMIT} are scored")
-    return F.broadcast(fleet.select("plate", "priority"))
-
-
 def observed_plates(fields: DataFrame, fleet: DataFrame) -> DataFrame:
     """Distinct non-NULL plates read from pages that are not fleet plates."""
     plates = fields.select(F.col("plate").alias("observed")).filter(F.col("observed").isNotNull())
@@ -35,17 +22,17 @@ def observed_plates(fields: DataFrame, fleet: DataFrame) -> DataFrame:
             .join(fleet.select(F.col("plate").alias("observed")), "observed", "left_anti"))
 
 
-def _scored(fields: DataFrame, small: DataFrame) -> DataFrame:
-    pairs = observed_plates(fields, small).crossJoin(
-        small.select(F.col("plate").alias("fleet_plate"), "priority"))
+def _scored(fields: DataFrame, fleet: DataFrame) -> DataFrame:
+    pairs = observed_plates(fields, fleet).crossJoin(
+        fleet.select(F.col("plate").alias("fleet_plate"), "priority"))
     return pairs.select("observed", "fleet_plate", "priority",
                         SIM.similarity_udf("fleet_plate", "observed").alias("score"))
 
 
 def plate_similarity(fields: DataFrame, fleet: DataFrame) -> DataFrame:
     """observed, fleet_plate, score (and the fleet priority) for every misread plate,
-    against every plate of the (size-checked, broadcast) fleet."""
-    return _scored(fields, bounded_fleet(fleet))
+    against every plate of the fleet."""
+    return _scored(fields, fleet)
 
 
 def _best(scored: DataFrame) -> DataFrame:
@@ -55,22 +42,15 @@ def _best(scored: DataFrame) -> DataFrame:
                     F.col("best.score").alias("best_score")))
 
 
-def best_matches(fields: DataFrame, fleet: DataFrame) -> DataFrame:
-    """For each misread plate: the most similar fleet plate (ties to the smallest
-    priority) and its score."""
-    return _best(plate_similarity(fields, fleet))
-
-
 def correct_plates(fields: DataFrame, fleet: DataFrame) -> DataFrame:
     """Pages with a plate: the page's columns plus observed, plate (corrected), score,
     matched.  A fleet plate keeps score 1.0; a misread one takes the best fleet plate when
     its score is above one half; otherwise the plate stays as read and matched is false."""
-    small = bounded_fleet(fleet)
     with_plate = (fields.filter(F.col("plate").isNotNull())
                   .withColumnRenamed("plate", "observed"))
-    known = small.select(F.col("plate").alias("observed"), F.lit(True).alias("in_fleet"))
+    known = fleet.select(F.col("plate").alias("observed"), F.lit(True).alias("in_fleet"))
     joined = (with_plate.join(known, "observed", "left")
-              .join(_best(_scored(fields, small)), "observed", "left"))
+              .join(_best(_scored(fields, fleet)), "observed", "left"))
     in_fleet = F.col("in_fleet").isNotNull()
     close = F.col("best_score") > THRESHOLD
     return (joined

@@ -12,8 +12,8 @@ no group), so positions are computed the way a distributed sort does it instead:
 The partition id and local index depend on the range bounds sampled at run time, so the
 keyed rows are checkpointed once; the counts and the positions then read the same values.
 
-Only the per-(partition, group) counts are aggregated and joined back; they are bounded
-by partitions + groups, and are broadcast when a counted check says they are small.
+Only the per-(partition, group) counts are aggregated and joined back; how is left to the
+planner, which sees their size at run time.
 """
 
 from __future__ import annotations
@@ -23,24 +23,16 @@ from pyspark.sql import functions as F
 
 from ddtledger.session import cut_lineage
 
-# Largest number of (partition, group) count rows broadcast back to the ranked rows.
-COUNTS_BROADCAST_LIMIT = 2_000_000
-
 
 def _cols(names) -> list[Column]:
     return [F.col(n) if isinstance(n, str) else n for n in names]
 
 
 def positions(df: DataFrame, group_cols: list[str], order_cols: list,
-              name: str = "n", num_partitions: int | None = None,
-              few_groups: bool = False) -> DataFrame:
+              name: str = "n", num_partitions: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row within its group in ascending
     ``order_cols``.  ``order_cols`` must make rows unique within a group; the result then
-    equals ``row_number()`` and does not depend on partitioning.
-
-    ``few_groups`` declares that the groups come from a small fixed set (or there are
-    none), so the per-(partition, group) counts are bounded by partitions x groups and
-    are broadcast without counting them first."""
+    equals ``row_number()`` and does not depend on partitioning."""
     order = _cols(order_cols)
     ranged = (df.repartitionByRange(num_partitions, *group_cols, *order) if num_partitions
               else df.repartitionByRange(*group_cols, *order))
@@ -53,20 +45,9 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list,
     carried = Window.partitionBy(*group_cols).orderBy("_pid").rowsBetween(
         Window.unboundedPreceding, -1)
     counts = counts.withColumn("_carried", F.coalesce(F.sum("_rows").over(carried), F.lit(0)))
-    if few_groups or not group_cols or counts.count() <= COUNTS_BROADCAST_LIMIT:
-        counts = F.broadcast(counts)
     keys = ["_pid", *group_cols]
     joined = keyed.join(counts.drop("_rows"), [keyed[k].eqNullSafe(counts[k]) for k in keys])
     for k in keys:
         joined = joined.drop(counts[k])
     pos = (F.col("_local") - F.col("_first") + F.col("_carried") + 1).cast("long")
     return joined.withColumn(name, pos).drop("_pid", "_local", "_first", "_carried")
-
-
-def dense_ids(df: DataFrame, order_cols: list, base: Column | int = 0,
-              name: str = "id") -> DataFrame:
-    """Add ``name`` = base + position in ascending ``order_cols`` over the whole frame:
-    consecutive, deterministic ids that survive retries and repartitioning."""
-    ranked = positions(df, [], order_cols, name="_pos")
-    base_col = base if isinstance(base, Column) else F.lit(base)
-    return ranked.withColumn(name, (base_col + F.col("_pos")).cast("long")).drop("_pos")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ddtledger.operators.plates import bounded_fleet
 from ddtledger.operators.ranking import positions
 
 OVERVIEW_COLUMNS = ["doc_number", "doc_date", "company", "site", "quantity",
@@ -29,29 +28,21 @@ def monthly_listing(deliveries: DataFrame) -> DataFrame:
                              F.month("delivery_date").alias("month"), *OVERVIEW_COLUMNS)
 
 
-# Largest number of months turned into scan predicates; beyond it a join selects them.
-MONTH_PREDICATE_LIMIT = 1_000
-
-
 def in_months(deliveries: DataFrame, months: DataFrame) -> DataFrame:
     """Ledger rows whose delivery_date falls in one of ``months`` (year, month).
 
-    A run touches few months, so they are read (a bounded list) and turned into
-    delivery_date ranges that reach the Parquet scan: row groups and partitions of other
-    months are skipped.  A very long list falls back to a semi join."""
-    found = months.select("year", "month").distinct().limit(MONTH_PREDICATE_LIMIT + 1).collect()
-    if len(found) > MONTH_PREDICATE_LIMIT:
-        listed = deliveries.withColumn("year", F.year("delivery_date")).withColumn(
-            "month", F.month("delivery_date"))
-        return listed.join(months, ["year", "month"], "left_semi").drop("year", "month")
-    if not found:
+    The first and last of the months bound delivery_date, which lets the scan skip files and
+    row groups outside them; a semi join then selects the months themselves."""
+    wanted = months.select("year", "month").distinct()
+    first = F.make_date("year", "month", F.lit(1))
+    span = wanted.agg(F.min(first).alias("first"), F.add_months(F.max(first), 1).alias("end")).first()
+    if span["first"] is None:
         return deliveries.limit(0)
-    cond = None
-    for r in found:
-        first = F.make_date(F.lit(r.year), F.lit(r.month), F.lit(1))
-        term = (F.col("delivery_date") >= first) & (F.col("delivery_date") < F.add_months(first, 1))
-        cond = term if cond is None else cond | term
-    return deliveries.filter(cond)
+    near = deliveries.filter((F.col("delivery_date") >= F.lit(span["first"]))
+                             & (F.col("delivery_date") < F.lit(span["end"])))
+    listed = wanted.select(F.col("year").alias("_year"), F.col("month").alias("_month"))
+    return near.join(listed, (F.year("delivery_date") == F.col("_year"))
+                     & (F.month("delivery_date") == F.col("_month")), "left_semi")
 
 
 def monthly_report(deliveries: DataFrame) -> DataFrame:
@@ -152,7 +143,7 @@ def vehicle_month_summary(deliveries: DataFrame, fleet: DataFrame) -> DataFrame:
     together as the ledger keeps them), in_fleet - one row per vehicle and month, hired
     vehicles included.  The aggregation combines map-side, so a busy vehicle costs no
     more than a quiet one; the bounded fleet is broadcast after its size check."""
-    known = bounded_fleet(fleet).select("plate", F.lit(True).alias("_known"))
+    known = fleet.select("plate", F.lit(True).alias("_known"))
     per_month = (deliveries
                  .select("plate", F.year("delivery_date").alias("year"),
                          F.month("delivery_date").alias("month"), "quantity")

@@ -202,7 +202,7 @@ class RecordingPass:
         rows = (ledger.unionByName(pages, allowMissingColumns=True)
                 .unionByName(gaps, allowMissingColumns=True)
                 .unionByName(held, allowMissingColumns=True))
-        numbered = positions(rows, ["table"], order_cols, name="_n", few_groups=True)
+        numbered = positions(rows, ["table"], order_cols, name="_n")
         tops = _max_ids({"deliveries": self.deliveries, "issues": self.issues,
                          "quarantine": self.quarantine})
         base = (F.when(F.col("table") == "deliveries", F.lit(tops["deliveries"]))
@@ -217,7 +217,7 @@ class RecordingPass:
             "id", "path", "modification_time", *RECORD, "source", "page", "recorded_at")
 
     def ledger_append(self) -> DataFrame:
-        return self.ledger_rows.select(*RECORD, "source", "page", "recorded_at")
+        return self.kept.select(*RECORD, "source", "page", "recorded_at")
 
     @cached_property
     def issue_rows(self) -> DataFrame:
@@ -283,8 +283,8 @@ class RecordingPass:
 
     @cached_property
     def deliveries_after(self) -> DataFrame:
-        added = self.ledger_rows.select("id", *RECORD, "source", "page", "recorded_at")
-        return self.deliveries.unionByName(added)
+        """The ledger with the run's records, without ids."""
+        return self.deliveries.drop("id").unionByName(self.ledger_append())
 
     @cached_property
     def gap_alerts(self) -> DataFrame:
@@ -338,9 +338,10 @@ class RecordingPass:
                                         F.month("delivery_date").alias("month")).distinct())
 
     def monthly_report_refresh(self) -> DataFrame:
-        """The refreshed listing of every touched month (old and new ledger rows)."""
-        return reports.monthly_listing(reports.in_months(self.deliveries_after,
-                                                         self.touched_months))
+        """The refreshed listing of every touched month (old and new ledger rows), ordered by
+        number within a month."""
+        return reports.monthly_report(reports.in_months(self.deliveries_after,
+                                                        self.touched_months))
 
     def rejected_page_export(self) -> DataFrame:
         """path, page, name, text, reason of every quarantined or duplicate page."""

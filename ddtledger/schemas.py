@@ -71,6 +71,3 @@ TABLES = {
 # The eight business fields a quarantine row must hold before it can be promoted.
 BUSINESS_FIELDS = ["doc_number", "doc_type", "doc_date", "company", "site",
                    "quantity", "delivery_date", "plate"]
-
-LEDGER_COLUMNS = ["doc_number", "doc_type", "doc_date", "company", "site", "quantity",
-                  "delivery_date", "plate", "driver", "source", "page", "recorded_at"]

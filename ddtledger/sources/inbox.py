@@ -16,7 +16,7 @@ def read_inbox_dir(spark: SparkSession, inbox_dir: str) -> DataFrame:
     content) with Spark's binary-file source.  Only ``*.pdf*`` names are listed; the
     name rule itself is applied by :func:`inbox_scan`."""
     raw = (spark.read.format("binaryFile")
-           .option("recursiveFileLookup", "true")
+           .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.pdf*")
            .load(inbox_dir))
     return raw.select(
         F.col("path"),

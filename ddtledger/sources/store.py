@@ -12,7 +12,7 @@ Layout under ``root`` (a shared folder):
 * ``outcomes/``          the outcome of every page, partitioned by batch;
 * ``reports/monthly/``   the monthly listing, partitioned by year and month;
 * ``reports/trips/``     the side-by-side trips sheet, partitioned by year;
-* ``_commits/``          one row per committed batch, written last.
+* ``commits/``           one row per committed batch, written last.
 
 A batch writes all its deltas under its own ``batch`` partition with dynamic partition
 overwrite, so a retried batch replaces its earlier partial output instead of adding to it,
@@ -70,9 +70,9 @@ class LedgerStore:
         return path.getFileSystem(conf).exists(path)
 
     def commits(self) -> DataFrame:
-        if not self._exists("_commits"):
+        if not self._exists("commits"):
             return self.spark.createDataFrame([], COMMITS)
-        return self.spark.read.schema(COMMITS).parquet(self._path("_commits"))
+        return self.spark.read.schema(COMMITS).parquet(self._path("commits"))
 
     def committed(self, batch: str) -> bool:
         return not self.commits().filter(F.col("batch") == batch).isEmpty()
@@ -167,7 +167,7 @@ class LedgerStore:
                 future.result()
         marker = self.spark.createDataFrame(
             [(batch, int(seq), run.run_start)], COMMITS)
-        marker.write.mode("append").parquet(self._path("_commits"))
+        marker.write.mode("append").parquet(self._path("commits"))
 
     def record_status(self, table: str, changes: DataFrame, batch: str, seq: int) -> None:
         """Commit (id, is_open) changes of ``issues`` or ``quarantine`` as one batch: an
@@ -181,12 +181,26 @@ class LedgerStore:
                     name, batch, [])
         marker = self.spark.createDataFrame(
             [(batch, int(seq), dt.datetime(1970, 1, 1))], COMMITS)
-        marker.write.mode("append").parquet(self._path("_commits"))
-
-    def refresh_monthly_report(self, run: RecordingPass) -> None:
-        """Rewrite only the months the run touched, from the committed ledger."""
-        listing = reports.monthly_listing(reports.in_months(self.deliveries(),
-                                                            run.touched_months))
+        marker.write.mode("append").parquet(self._path("commits"))
+
+    def resolve_filled_gaps(self, batch: str, seq: int) -> None:
+        """Close the open gap issues whose number has reached the ledger."""
+        was_open = self.issues().filter("is_open").select("id")
+        closed = resolve_issues(self.issues(), self.deliveries()).filter(~F.col("is_open"))
+        self.record_status("issues", closed.join(was_open, "id", "left_semi"), batch, seq)
+
+    def cascade_quarantine_status(self, batch: str, seq: int) -> None:
+        """Give quarantine rows the open flag of the issue they belong to."""
+        changed = cascade_status(self.quarantine(), self.issues()).filter("changed")
+        self.record_status("quarantine", changed, batch, seq)
+
+    def refresh_monthly_report(self, batch: str) -> None:
+        """Rewrite only the months that a committed batch touched, from the committed ledger."""
+        if not self._exists("deliveries"):
+            return
+        months = (self.spark.read.schema("year int, month int, batch string")
+                  .parquet(self._path("deliveries")).filter(F.col("batch") == batch).select("year", "month"))
+        listing = reports.monthly_listing(reports.in_months(self.deliveries(), months))
         write_monthly_report(listing, self._path("reports/monthly"))
 
 
@@ -212,7 +226,8 @@ def write_text_export(formatted: DataFrame, path: str) -> None:
     """Delimited text files with one header line of column names; an empty value is
     written as nothing between the delimiters."""
     (formatted.write.mode("overwrite").option("header", True).option("emptyValue", "")
-     .csv(path))
+     .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def write_review(rejected: DataFrame, path: str) -> None:
@@ -225,13 +240,15 @@ def run_batch(store: LedgerStore, inbox: DataFrame, run_start: dt.datetime, batc
     """One committed recording pass of ``inbox`` against the store's committed state,
     followed by the refresh of the touched monthly report partitions.  The pass's own
     intermediate tables are removed once the batch is committed.  Returns False when the
-    batch was already committed."""
+    batch was already committed; its months are then refreshed all the same, as an earlier
+    run may have stopped in between."""
     if store.committed(batch):
+        store.refresh_monthly_report(batch)
         return False
     with lineage_scope(store.spark):
         state = store.state()
         run = RecordingPass(inbox, state["deliveries"], state["issues"], state["quarantine"],
                             state["fleet"], run_start)
         store.commit_run(run, batch, seq, checked=True)
-        store.refresh_monthly_report(run)
+        store.refresh_monthly_report(batch)
     return True

@@ -9,8 +9,9 @@ Restarts are safe at any point:
 
 * the stream's checkpoint remembers which files were consumed, so a restart resumes with
   the first micro-batch that did not finish;
-* a drop is committed under its folder name; a replayed micro-batch skips committed drops
-  and rewrites (replaces) the partial output of an unfinished one.
+* a drop's files are committed under their folder and micro-batch; a replayed micro-batch
+  skips committed drops and rewrites (replaces) the partial output of an unfinished one.
+  Files that reach a drop in a later micro-batch are recorded then.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from pyspark.sql import functions as F
 from ddtledger import schemas
 from ddtledger.sources.store import LedgerStore, run_batch
 
+BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
+
 
 def drop_of(path) -> F.Column:
-    """The drop folder name: the last folder of the path."""
-    return F.regexp_extract(path, r"([^/]+)/[^/]*$", 1)
+    """The drop folder: the path without the file name."""
+    return F.regexp_extract(path, r"^(.*)/[^/]*\z", 1)
 
 
 def read_inbox_stream(spark: SparkSession, listing_dir: str, files_per_trigger: int = 1,
@@ -33,7 +36,8 @@ def read_inbox_stream(spark: SparkSession, listing_dir: str, files_per_trigger:
     sub-folder per arrival) with the binary-file source; otherwise ``listing_dir`` holds
     Parquet listings with the inbox schema, one file per arrival."""
     if binary:
-        raw = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+        raw = (spark.readStream.format("binaryFile").schema(BINARY_FILES)
+               .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.pdf*")
                .option("maxFilesPerTrigger", files_per_trigger).load(listing_dir))
         return raw.select("path", F.col("modificationTime").cast("timestamp_ntz")
                           .alias("modification_time"), "length", "content")
@@ -49,10 +53,10 @@ def record_drops(store: LedgerStore):
                  .agg(F.min("modification_time").alias("first"),
                       F.max("modification_time").alias("last"))
                  .orderBy("first", "drop").collect())
-        for drop in drops:
+        for place, drop in enumerate(drops):
             files = batch.filter(drop_of(F.col("path")) == drop["drop"])
-            seq = int(drop["first"].timestamp() * 1_000_000)
-            run_batch(store, files, drop["last"], f"drop={drop['drop']}", seq)
+            run_batch(store, files, drop["last"], f"{epoch_id}:{drop['drop']}",
+                      (epoch_id << 32) + place)
 
     return handle
 

@@ -52,7 +52,7 @@ SAMPLE = [
     "Quantità Prezzo",
     "Gasolio L 12.500,000 1,50",
     "Peso soggetto accisa",
-    "ES745WH",
+    "GS745WH",
 ]
 
 
@@ -94,7 +94,7 @@ def test_hand_written_variants(spark):
         "PATTERN_NUMERO_DATA", "PATTERN_NUMERO_DATA", "PATTERN_NUMERO_DATA",
         "PATTERN_QUANTITA", "PATTERN_QUANTITA", "PATTERN_TARGA"]
     assert by_page.loc[10, "reason"] == "PATTERN_SEDE" and by_page.loc[10, "quantity"] == 12500
-    assert by_page.loc[12, "plate"] == "ES745WH"
+    assert by_page.loc[12, "plate"] == "GS745WH"
     assert by_page.loc[13, "reason"] == "PATTERN_SEDE"
 
 

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ddtledger import schemas
+from ddtledger.functions.issues import parse_discard
 from ddtledger.operators import issues as ops_issues
 from ddtledger.sources.tables import read_table
 
@@ -42,3 +43,11 @@ def test_missing_values_and_odd_texts(spark):
     assert gaps == {4: (None, 2024)}
     rendered = {r.id: r for r in ops_issues.render_issue(issues).collect()}
     assert rendered[1].matches and not rendered[2].matches and not rendered[4].matches
+
+
+def test_the_reason_none_is_null(spark):
+    text = ("Page 5 of doc f.pdf discarded for error on None "
+            "[numero: 5, genere: AB, data: None]")
+    row = (spark.createDataFrame([(text,)], "text string")
+           .select(*[c.alias(k) for k, c in parse_discard(F.col("text")).items()]).first())
+    assert (row.reason, row.doc_date, row.doc_number) == (None, None, 5)

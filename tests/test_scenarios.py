@@ -22,7 +22,7 @@ from ddtledger.operators import issues as ops_issues
 D = dt.date
 T0 = dt.datetime(2025, 1, 1)
 
-LEDGER_ROW = dict(driver=None, company="C", site="S", quantity=1, plate="ES745WH",
+LEDGER_ROW = dict(driver=None, company="C", site="S", quantity=1, plate="GS745WH",
                   recorded_at=dt.datetime(2024, 12, 1))
 
 
@@ -137,19 +137,17 @@ def test_positions_equal_row_number_with_a_hot_group(spark):
     got = ranking.positions(df, ["g"], ["v", "id"], name="n", num_partitions=7)
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("g").orderBy("v", "id")))
     assert sorted(got.select("id", "n").collect()) == sorted(want.select("id", "n").collect())
-    ids = ranking.dense_ids(df, ["v", "id"], base=100)
-    assert sorted(r.id for r in ids.collect()) == list(range(101, 3101))
 
 
 def test_trips_pair_nth_trips(spark):
     one = [(D(2024, 1, 2), "COMO"), (D(2024, 1, 2), "ASTI"), (D(2024, 1, 5), "LODI")]
     two = [(D(2024, 1, 3), "PAVIA")]
-    rows = ([dict(doc_number=i, doc_type="AB", doc_date=d, site=s, plate="ES745WH", source="f",
+    rows = ([dict(doc_number=i, doc_type="AB", doc_date=d, site=s, plate="GS745WH", source="f",
                   page=i) for i, (d, s) in enumerate(one, start=1)]
-            + [dict(doc_number=9, doc_type="AB", doc_date=d, site=s, plate="FC065ZW", source="f",
+            + [dict(doc_number=9, doc_type="AB", doc_date=d, site=s, plate="KD065ZW", source="f",
                     page=9) for d, s in two])
     deliveries = ledger(spark, rows)
-    fleet = spark.createDataFrame([("ES745WH", 1), ("FC065ZW", 2)], schemas.FLEET)
+    fleet = spark.createDataFrame([("GS745WH", 1), ("KD065ZW", 2)], schemas.FLEET)
     got = sorted((r.n, r.site_1, r.site_2) for r in reports.align_trips(deliveries, fleet).collect())
     assert got == [(1, "ASTI", "PAVIA"), (2, "COMO", None), (3, "LODI", None)]
 
@@ -161,14 +159,14 @@ def test_month_calendar_counts_leap_days(spark):
     assert counts == {2024: 29, 2023: 28}
 
 
-PLATE_CASES = [("E5745WH", "ES745WH", True), ("FC065ZN", "FC065ZW", True),
-               ("ES74XXX", "ES745WH", True), ("ES7XXXX", "ES7XXXX", False),
-               ("FC745ZH", "ES745WH", True), ("XXXES74", "ES745WH", True),
-               ("AB123CD", "AB123CD", False), ("ES745WH", "ES745WH", True)]
+PLATE_CASES = [("G5745WH", "GS745WH", True), ("KD065ZN", "KD065ZW", True),
+               ("GS74XXX", "GS745WH", True), ("GS7XXXX", "GS7XXXX", False),
+               ("KD745ZH", "GS745WH", True), ("XXXGS74", "GS745WH", True),
+               ("AB123CD", "AB123CD", False), ("GS745WH", "GS745WH", True)]
 
 
 def test_plate_correction_table(spark):
-    fleet = spark.createDataFrame([("ES745WH", 1), ("FC065ZW", 2)], schemas.FLEET)
+    fleet = spark.createDataFrame([("GS745WH", 1), ("KD065ZW", 2)], schemas.FLEET)
     fields = spark.createDataFrame(
         [(f"/in/p{i}", 1, "p.pdf", plate) for i, (plate, _, _) in enumerate(PLATE_CASES)],
         "path string, page int, source string, plate string")
@@ -177,7 +175,7 @@ def test_plate_correction_table(spark):
     warnings = plates.plate_warnings(plates.correct_plates(fields, fleet)).collect()
     assert sorted(w.text for w in warnings) == [
         "Had similarity crash for AB123CD on page 1 of doc p.pdf",
-        "Had similarity crash for ES7XXXX on page 1 of doc p.pdf"]
+        "Had similarity crash for GS7XXXX on page 1 of doc p.pdf"]
 
 
 def test_similarity_examples():

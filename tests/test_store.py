@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from ddtledger.sources import store as S
 from ddtledger.sources.tables import read_inbox
+from ddtledger.operators.issues import cascade_status, resolve_issues
+from ddtledger.sources.inbox import page_explode
 from ddtledger.streaming.incremental import drop_of, incremental_ingest
 from tests import models
 
@@ -71,7 +73,7 @@ def test_monthly_partitions_are_replaced_one_by_one(spark, scratch_dir):
 
 def stage(spark, inbox, drops, listing):
     for i, (name, first) in enumerate(drops):
-        target = os.path.join(listing, f"{i:04d}_{name}")
+        target = os.path.join(listing, f"{i:04d}")
         if os.path.exists(target):
             continue
         inbox.filter(F.col("drop") == name).drop("drop").coalesce(1).write.parquet(target)
@@ -97,7 +99,7 @@ def test_stream_restarts_equal_one_uninterrupted_run(spark, data_dir, scratch_di
     tables = {t: pd.read_parquet(f"{folder}/{t}.parquet")
               for t in ["inbox_files", "deliveries", "issues", "quarantine", "fleet"]}
     listing = tables["inbox_files"]
-    folders = listing["path"].str.extract(r"([^/]+)/[^/]*$")[0]
+    folders = listing["path"].str.extract(r"^(.*)/[^/]*$")[0]
     steps = []
     for name, _ in drops:
         rows = models.rows_of(listing[folders == name])
@@ -127,8 +129,42 @@ def test_trips_years_are_replaced_one_by_one_and_text_export_has_a_header(spark,
     got = sorted(tuple(r) for r in spark.read.parquet(path).select("year", "n", "site_1").collect())
     assert got == [(2023, 1, "A"), (2024, 1, "Z")]
     text = os.path.join(scratch_dir, "export")
-    S.write_text_export(spark.createDataFrame([("1,234", "")], "id string, driver string"), text)
+    S.write_text_export(spark.createDataFrame([("1,234", ""), (' say "so" ', "x")],
+                                               "id string, driver string"), text)
     files = [open(os.path.join(text, f)).read().splitlines()
              for f in sorted(os.listdir(text)) if f.endswith(".csv")]
     assert all(lines[0] == "id,driver" for lines in files if lines)
-    assert [line for lines in files for line in lines[1:]] == ['"1,234",']
+    assert sorted(line for lines in files for line in lines[1:]) == ['" say ""so"" ",x', '"1,234",']
+
+
+def test_status_changes_are_written_back_by_id(spark, data_dir, scratch_dir):
+    folder = f"{data_dir}/sf0.01"
+    store = S.LedgerStore(spark, folder, os.path.join(scratch_dir, "status"))
+    filled = {r.id for r in resolve_issues(store.issues(), store.deliveries())
+              .filter("not is_open").join(store.issues().filter("is_open").select("id"), "id").collect()}
+    changed = {r.id: r.is_open for r in cascade_status(store.quarantine(), store.issues())
+               .filter("changed").collect()}
+    assert True in changed.values()  # rows are reopened, too
+    for _ in range(2):  # a second run changes nothing
+        store.resolve_filled_gaps("gaps", 1)
+        store.cascade_quarantine_status("cascade", 2)
+        still_open = {r.id for r in store.issues().filter("is_open").select("id").collect()}
+        assert not filled & still_open
+        now = {r.id: r.is_open for r in store.quarantine().select("id", "is_open").collect()}
+        assert all(now[i] == flag for i, flag in changed.items())
+
+
+def test_files_that_reach_a_drop_later_are_recorded(spark, data_dir, scratch_dir):
+    """Reads the files themselves; the drop's second file arrives after the first is recorded."""
+    folder = f"{data_dir}/sf0.001"
+    text = {r.source: r.text for r in page_explode(read_inbox(spark, folder)).limit(20).collect()}
+    (one, first), (two, second) = sorted(text.items())[:2]
+    drop = os.path.join(scratch_dir, "inbox", "2026-02-01")
+    os.makedirs(drop)
+    store = S.LedgerStore(spark, folder, os.path.join(scratch_dir, "late"))
+    for name, page in ((one, first), (two, second)):
+        with open(os.path.join(drop, name), "w", encoding="utf-8", newline="") as file:
+            file.write(page)
+        incremental_ingest(spark, os.path.join(scratch_dir, "inbox"), store,
+                           os.path.join(scratch_dir, "late-progress"), binary=True)
+    assert sorted(r.source for r in store.outcomes().collect()) == [one, two]
