@@ -76,7 +76,7 @@ def spans(text: Column, rule: Rule) -> Column:
 
 def labelled_samples(docs: DataFrame, rows: int = 5000, seed: int = 5) -> DataFrame:
     """Samples (value, is_random) for the models, from about ``rows`` documents: what the known
-    forms hold is random, words of letters alone and plain numbers, of eight characters or more, are ordinary."""
+    forms hold is random; plain words and numbers of eight characters or more are ordinary."""
     share = rows / max(1, docs.count())
     few = docs.where(F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id")), F.lit(1 << 30))
                      < F.lit(int(min(1.0, share) * (1 << 30)))).select("text")
