@@ -69,8 +69,8 @@ def variants():
     yield page(*(SAMPLE[:6] + ["Gasolio L 0,000 1,50"] + SAMPLE[7:]))
     yield page(*(SAMPLE[:6] + ["Gasolio L 12.500,500 1,50"] + SAMPLE[7:]))
     yield page(*(SAMPLE[:1] + SAMPLE[5:7]))
-    yield page(*(SAMPLE[:8] + ["ES745W"]))
-    yield page(*(SAMPLE[:8] + ["es745wh"]))
+    yield page(*(SAMPLE[:8] + ["GS745W"]))
+    yield page(*(SAMPLE[:8] + ["gs745wh"]))
     yield page(*(SAMPLE[:2] + ["X" * 300] + SAMPLE[3:]))
     yield page(*(SAMPLE[:6] + ["Gasolio KG 9.999.999.999,000 1,50"] + SAMPLE[7:]))
     yield ""
