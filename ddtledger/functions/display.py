@@ -13,8 +13,11 @@ def grouped_int(value: Column) -> Column:
 
 
 def grouped_float(value: Column) -> Column:
-    """A number with two decimals and ',' between groups of three digits: '1,234.50'."""
-    return F.format_number(value, 2)
+    """A number with two decimals and ',' between groups of three digits: '1,234.50'.
+
+    Halves of its shortest decimal form are rounded away from zero; NULL for NaN and infinity."""
+    finite = F.abs(value) < float("inf")  # NaN is greater than all other values
+    return F.when(finite, F.format_number(F.round(value, 2), 2))
 
 
 def day_month(value: Column) -> Column:
@@ -39,7 +42,9 @@ def formatted(df: DataFrame) -> DataFrame:
         c = F.col(field.name)
         if isinstance(field.dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
             text = grouped_int(c)
-        elif isinstance(field.dataType, (T.FloatType, T.DoubleType, T.DecimalType)):
+        elif isinstance(field.dataType, T.FloatType):  # by way of its shortest decimal form
+            text = grouped_float(c.cast("string").cast("double"))
+        elif isinstance(field.dataType, (T.DoubleType, T.DecimalType)):
             text = grouped_float(c)
         elif field.dataType.typeName().startswith("time("):  # a time of day: 'H:mm:ss'
             text = F.regexp_replace(F.substring(c.cast("string"), 1, 8), "^0", "")

@@ -48,36 +48,29 @@ def gap_text(doc_number, year) -> Column:
     return F.format_string(GAP_TEMPLATE, or_none(doc_number), or_none(year))
 
 
-def between(text: Column, left: str, right: str) -> Column:
-    """Text from the end of the first ``left`` to the next ``right``; NULL when a marker
-    is missing."""
-    start = F.instr(text, left)
-    begin = start + F.lit(len(left))
-    end = F.call_function("locate", F.lit(right), text, begin)
-    return F.when((start > 0) & (end > 0), text.substr(begin, end - begin))
-
-
-def none_to_null(value: Column) -> Column:
-    return F.when(value != F.lit(NONE), value)
+def between(text: Column, left: str, right: str = "") -> Column:
+    """Text from the end of the first ``left`` to the next ``right``, or to the end without
+    one; NULL when a marker is missing.  ``text`` stands in the expression only once, which
+    keeps plans small where filters and joins repeat it."""
+    end = rf"\Q{right}\E" if right else r"\z"
+    return F.get(F.regexp_extract_all(text, F.lit(rf"(?s)\Q{left}\E(.*?){end}"), F.lit(1)), F.lit(0))
 
 
 def parse_discard(text: Column) -> dict[str, Column]:
     """Typed values of a DISCARD text: page, source, reason, doc_number, doc_type,
     doc_date.  'None', a missing marker or an unreadable number or date gives NULL."""
-    raw = {k: none_to_null(F.trim(between(text, *m))) for k, m in DISCARD_MARKERS.items()}
+    raw = {k: F.trim(between(text, *m)) for k, m in DISCARD_MARKERS.items()}
     return {
         "doc_number": raw["doc_number"].try_cast("int"),
-        "doc_type": raw["doc_type"],
+        "doc_type": F.nullif(raw["doc_type"], F.lit(NONE)),
         "doc_date": F.try_to_date(raw["doc_date"], "yyyy-MM-dd"),
-        "reason": raw["reason"],
-        "source": raw["source"],
+        "reason": F.nullif(raw["reason"], F.lit(NONE)),
+        "source": F.nullif(raw["source"], F.lit(NONE)),
         "page": raw["page"].try_cast("int"),
     }
 
 
 def parse_gap(text: Column) -> dict[str, Column]:
     """doc_number and year of a GAP text."""
-    number = none_to_null(between(text, *GAP_MARKERS["doc_number"]))
-    start = F.instr(text, GAP_YEAR_MARKER)
-    year = F.when(start > 0, text.substr(start + F.lit(len(GAP_YEAR_MARKER)), F.lit(1 << 30)))
-    return {"doc_number": number.try_cast("int"), "year": none_to_null(year).try_cast("int")}
+    return {"doc_number": between(text, *GAP_MARKERS["doc_number"]).try_cast("int"),
+            "year": between(text, GAP_YEAR_MARKER).try_cast("int")}

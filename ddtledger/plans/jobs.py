@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ddtledger.functions import display
-from ddtledger.operators import audits, dedup, extract, plates, repair, reports, sequences
+from ddtledger.operators import (audits, dedup, extract, history, plates, repair, reports, sequences,
+                                 totals)
 from ddtledger.operators import issues as ops_issues
 from ddtledger.plans.ingest import RecordingPass, recording_pass
 from ddtledger.sources import inbox as IB
@@ -285,6 +286,15 @@ def ledger_duplicate_audit(spark: SparkSession, folder: str) -> DataFrame:
     return audits.ledger_duplicate_audit(_deliveries(spark, folder))
 
 
+def month_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    return history.month_completeness(_deliveries(spark, folder), _open_discards(spark, folder),
+                                      read_table(spark, folder, "quarantine"))
+
+
+def gap_history(spark: SparkSession, folder: str) -> DataFrame:
+    return history.gap_history(_deliveries(spark, folder))
+
+
 # -- reports -------------------------------------------------------------------------------
 
 def monthly_overview(spark: SparkSession, folder: str, year: int = 2024,
@@ -339,3 +349,18 @@ def display_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def formatted_export(spark: SparkSession, folder: str) -> DataFrame:
     return display.formatted(_deliveries(spark, folder))
+
+
+def table_export(spark: SparkSession, folder: str, table: str = "orders") -> DataFrame:
+    """Any table of the folder as display text, ready for ``sources.store.write_text_export``."""
+    return display.formatted(spark.read.parquet(f"{folder}/{table}.parquet"))
+
+
+def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return totals.daily_totals(_deliveries(spark, folder),
+                               read_table(spark, folder, "delivery_units"))
+
+
+def customer_statement(spark: SparkSession, folder: str) -> DataFrame:
+    return totals.customer_statement(_deliveries(spark, folder),
+                                     read_table(spark, folder, "delivery_units"))

@@ -60,12 +60,18 @@ FLEET = T.StructType([
     T.StructField("priority", T.IntegerType(), False),
 ])
 
+DELIVERY_UNITS = T.StructType([
+    T.StructField("delivery_id", T.LongType(), False),
+    T.StructField("unit", T.StringType(), True),
+])
+
 TABLES = {
     "inbox_files": INBOX,
     "deliveries": DELIVERIES,
     "issues": ISSUES,
     "quarantine": QUARANTINE,
     "fleet": FLEET,
+    "delivery_units": DELIVERY_UNITS,
 }
 
 # The eight business fields a quarantine row must hold before it can be promoted.

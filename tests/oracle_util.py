@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["inbox_files", "deliveries", "issues", "quarantine", "fleet"]
+TABLES = ["inbox_files", "deliveries", "issues", "quarantine", "fleet", "delivery_units"]
 
 
 def duck(folder: str, sql: str) -> pd.DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ddtledger.operators import audits, issues, repair, reports, sequences
+from ddtledger.operators import audits, history, issues, repair, reports, sequences, totals
 from ddtledger.plans import jobs
 from ddtledger.sources import inbox
 from tests.oracle_util import assert_same
@@ -42,6 +42,10 @@ CASES = {
     "vehicle_month_summary": (jobs.vehicle_month_summary, reports.VEHICLE_MONTH_SUMMARY_SQL),
     "display_values": (jobs.display_values, reports.DISPLAY_VALUES_SQL),
     "formatted_export": (jobs.formatted_export, reports.FORMATTED_EXPORT_SQL),
+    "month_completeness": (jobs.month_completeness, history.MONTH_COMPLETENESS_SQL),
+    "gap_history": (jobs.gap_history, history.GAP_HISTORY_SQL),
+    "daily_totals": (jobs.daily_totals, totals.DAILY_TOTALS_SQL),
+    "customer_statement": (jobs.customer_statement, totals.CUSTOMER_STATEMENT_SQL),
 }
 
 ORDERED = {"missing_numbers": ["year", "doc_number"], "monthly_overview": ["doc_number"]}
