@@ -11,14 +11,16 @@ sequential loop; here it is computed in parallel rounds that give the same answe
 
 An accepted candidate is earliest in both of its groups, so everything it rejects comes
 after it, and everything before it in those groups is already decided - which is exactly
-the order the loop would have decided them in.  Most candidates share no key and are
-accepted in the first round; each round is two aggregations (map-side combined, so a hot
+the order the loop would have decided them in.  Most candidates share no key with another and
+need no round: the ledger alone decides them.  For the others, each round is two aggregations (map-side combined, so a hot
 key costs no more than a cold one) and two semi joins.  Rounds are checkpointed to keep
 lineage short and to survive executor loss.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,22 +41,21 @@ def with_keys(candidates: DataFrame) -> DataFrame:
 
 
 def ledger_hits(cands: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Flag candidates whose provenance or business key is already in the ledger.
+    """Flag candidates whose provenance or business key is already in the ledger
+    (``ledger_prov``, ``ledger_biz``) and count the candidates that share each key
+    (``same_prov``, ``same_biz``).
 
-    The ledger's keys are first reduced to those the candidates hold (semi joins, which
-    the runtime can turn into broadcast joins when the candidate keys are small), then
-    de-duplicated and joined back."""
+    Candidates are first counted per key; a semi join then reduces the ledger to these keys
+    before its own are made distinct, so neither side's repeated rows meet in a join."""
     ledger = deliveries.select("source", "page", "doc_number", "doc_type",
                                F.year("doc_date").alias("year"))
-    prov_keys = cands.select(*PROVENANCE).filter(F.col("source").isNotNull()).distinct()
-    biz_keys = cands.select(*BUSINESS).distinct()
-    prov_hit = (ledger.select(*PROVENANCE).join(prov_keys, PROVENANCE, "left_semi")
-                .distinct().withColumn("ledger_prov", F.lit(True)))
-    biz_hit = (ledger.select(*BUSINESS).join(biz_keys, BUSINESS, "left_semi")
-               .distinct().withColumn("ledger_biz", F.lit(True)))
-    return (cands.join(prov_hit, PROVENANCE, "left").join(biz_hit, BUSINESS, "left")
-            .withColumn("ledger_prov", F.coalesce("ledger_prov", F.lit(False)))
-            .withColumn("ledger_biz", F.coalesce("ledger_biz", F.lit(False))))
+    for keys, name in ((PROVENANCE, "prov"), (BUSINESS, "biz")):
+        counts = cands.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"same_{name}"))
+        known = (ledger.select(*keys).join(counts, keys, "left_semi").distinct()
+                 .withColumn(f"ledger_{name}", F.lit(True)))
+        cands = (cands.join(counts.join(known, keys, "left"), keys, "left")
+                 .withColumn(f"ledger_{name}", F.coalesce(f"ledger_{name}", F.lit(False))))
+    return cands
 
 
 def _round(undecided: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,40 +80,37 @@ def reject_duplicates(candidates: DataFrame, deliveries: DataFrame) -> DataFrame
     Output: the candidate columns plus year, duplicate, matched ('provenance', 'business',
     'both' - which keys found a blocking row - or NULL when accepted)."""
     cands = cut_lineage(ledger_hits(with_keys(candidates), deliveries))
-    undecided = (cands.filter(~F.col("ledger_prov") & ~F.col("ledger_biz"))
+    alone = (F.col("same_prov") == 1) & (F.col("same_biz") == 1)
+    contended = cands.filter(~alone)
+    undecided = (contended.filter(~F.col("ledger_prov") & ~F.col("ledger_biz"))
                  .select("path", "page", "_ord", "source", *BUSINESS))
     accepted_parts = []
-    while True:  # each round decides the earliest undecided candidate at least
+    while not undecided.isEmpty():  # each round decides the earliest undecided candidate at least
         accepted, undecided = _round(undecided)
         accepted_parts.append(accepted)
-        if undecided.isEmpty():
-            break
-    winners = accepted_parts[0]
-    for part in accepted_parts[1:]:
-        winners = winners.unionByName(part)
-    return _explain(cands, winners)
-
-
-def _explain(cands: DataFrame, winners: DataFrame) -> DataFrame:
-    """Attach duplicate / matched to every candidate, given the accepted ones."""
-    won = winners.select("_ord", F.lit(True).alias("_won"))  # a path may arrive twice
-    by_prov = winners.select(*PROVENANCE, F.col("_ord").alias("_prov_ord"))
-    by_biz = winners.select(*BUSINESS, F.col("_ord").alias("_biz_ord"))
-    out = (cands.join(won, "_ord", "left")
-           .join(by_prov, PROVENANCE, "left")
-           .join(by_biz, BUSINESS, "left"))
-    is_won = F.col("_won").isNotNull()
-    prov = F.col("ledger_prov") | (F.col("_prov_ord") < F.col("_ord"))
-    biz = F.col("ledger_biz") | (F.col("_biz_ord") < F.col("_ord"))
-    prov = F.coalesce(prov, F.col("ledger_prov"))
-    biz = F.coalesce(biz, F.col("ledger_biz"))
-    matched = (F.when(is_won, F.lit(None).cast("string"))
-               .when(prov & biz, F.lit("both"))
-               .when(prov, F.lit("provenance"))
-               .when(biz, F.lit("business")))
-    return (out.withColumn("duplicate", ~is_won)
-            .withColumn("matched", matched)
-            .drop("_won", "_prov_ord", "_biz_ord", "_ord", "ledger_prov", "ledger_biz"))
+    if not accepted_parts:
+        return _labelled(cands)
+    winners = reduce(DataFrame.unionByName, accepted_parts)
+    return _labelled(cands.filter(alone)).unionByName(_labelled(_blocked(contended, winners)))
+
+
+def _blocked(cands: DataFrame, winners: DataFrame) -> DataFrame:
+    """Flag the keys of candidates that an earlier accepted one holds, like those in the ledger."""
+    for keys, name in ((PROVENANCE, "prov"), (BUSINESS, "biz")):
+        first = winners.groupBy(*keys).agg(F.min("_ord").alias("_first"))
+        cands = (cands.join(first, keys, "left")
+                 .withColumn(f"ledger_{name}", F.col(f"ledger_{name}") | F.coalesce(
+                     F.col("_first") < F.col("_ord"), F.lit(False))).drop("_first"))
+    return cands
+
+
+def _labelled(cands: DataFrame) -> DataFrame:
+    """Turn the flags of blocked keys into duplicate and matched."""
+    prov, biz = F.col("ledger_prov"), F.col("ledger_biz")
+    return (cands.withColumn("duplicate", prov | biz)
+            .withColumn("matched", F.when(prov & biz, "both").when(prov, "provenance")
+                        .when(biz, "business"))
+            .drop("_ord", "ledger_prov", "ledger_biz", "same_prov", "same_biz"))
 
 
 def first_wins(candidates: DataFrame, deliveries: DataFrame) -> DataFrame:

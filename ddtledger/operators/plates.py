@@ -42,23 +42,31 @@ def _best(scored: DataFrame) -> DataFrame:
                     F.col("best.score").alias("best_score")))
 
 
-def correct_plates(fields: DataFrame, fleet: DataFrame) -> DataFrame:
-    """Pages with a plate: the page's columns plus observed, plate (corrected), score,
-    matched.  A fleet plate keeps score 1.0; a misread one takes the best fleet plate when
-    its score is above one half; otherwise the plate stays as read and matched is false."""
-    with_plate = (fields.filter(F.col("plate").isNotNull())
-                  .withColumnRenamed("plate", "observed"))
-    known = fleet.select(F.col("plate").alias("observed"), F.lit(True).alias("in_fleet"))
-    joined = (with_plate.join(known, "observed", "left")
-              .join(_best(_scored(fields, fleet)), "observed", "left"))
-    in_fleet = F.col("in_fleet").isNotNull()
+def plate_lookup(fields: DataFrame, fleet: DataFrame) -> DataFrame:
+    """What each plate read from the pages stands for: observed, corrected, score, matched.
+    A fleet plate stands for itself with score 1.0; a misread one for the best fleet plate when
+    its score is above one half; any other for itself, unmatched."""
     close = F.col("best_score") > THRESHOLD
-    return (joined
-            .withColumn("plate", F.when(in_fleet, F.col("observed"))
-                        .when(close, F.col("best_plate")).otherwise(F.col("observed")))
-            .withColumn("score", F.when(in_fleet, F.lit(1.0)).otherwise(F.col("best_score")))
-            .withColumn("matched", in_fleet | F.coalesce(close, F.lit(False)))
-            .drop("in_fleet", "best_plate", "best_score"))
+    misread = (observed_plates(fields, fleet).join(_best(_scored(fields, fleet)), "observed", "left")
+               .select("observed", F.when(close, F.col("best_plate")).otherwise(F.col("observed"))
+                       .alias("corrected"), F.col("best_score").alias("score"),
+                       F.coalesce(close, F.lit(False)).alias("matched")))
+    own = fleet.select(F.col("plate").alias("observed"), F.col("plate").alias("corrected"),
+                       F.lit(1.0).alias("score"), F.lit(True).alias("matched"))
+    return misread.unionByName(own)
+
+
+def with_corrected_plates(fields: DataFrame, fleet: DataFrame) -> DataFrame:
+    """All pages, with observed (the plate as read), plate (corrected), score and matched; all
+    four are NULL on pages without a plate.  ``fields`` is read twice and best stored."""
+    return (fields.withColumnRenamed("plate", "observed")
+            .join(plate_lookup(fields, fleet), "observed", "left")
+            .withColumnRenamed("corrected", "plate"))
+
+
+def correct_plates(fields: DataFrame, fleet: DataFrame) -> DataFrame:
+    """The pages with a plate, see :func:`with_corrected_plates`."""
+    return with_corrected_plates(fields.filter(F.col("plate").isNotNull()), fleet)
 
 
 def warning_text(plate, page, source):

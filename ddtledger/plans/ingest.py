@@ -50,6 +50,11 @@ def _max_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
     return {name: int(found.get(name) or 0) for name in tables}
 
 
+def extracted_fields(pages: DataFrame) -> DataFrame:
+    """The fields of ``pages`` as read, stored: all patterns run here and nowhere else."""
+    return cut_lineage(extract.extract_fields(pages, keep=("modification_time",)))
+
+
 @dataclass
 class RecordingPass:
     """One run of the recording pass.  Attributes are lazy DataFrames; the heavy
@@ -61,6 +66,8 @@ class RecordingPass:
     quarantine: DataFrame
     fleet: DataFrame
     run_start: dt.datetime
+    #: What :func:`extracted_fields` returns for the inbox, if the caller has it already.
+    extracted: DataFrame | None = None
 
     # -- pages and fields ---------------------------------------------------------------
 
@@ -75,16 +82,11 @@ class RecordingPass:
     @cached_property
     def fields(self) -> DataFrame:
         """Extracted fields of every page, with the corrected plate (``plate``), the plate
-        as read (``observed``), ``matched`` and the lineage key.  Checkpointed: the regex
-        work runs once per run."""
-        raw = extract.extract_fields(self.pages, keep=("modification_time",))
-        with_plate = plates.correct_plates(raw, self.fleet)
-        without_plate = (raw.filter(F.col("plate").isNull())
-                         .withColumn("observed", F.lit(None).cast("string"))
-                         .withColumn("score", F.lit(None).cast("double"))
-                         .withColumn("matched", F.lit(None).cast("boolean")))
-        merged = with_plate.unionByName(without_plate)
-        return cut_lineage(merged.withColumn("lineage_key", TX.lineage_key(F.col("source"))))
+        as read (``observed``), ``matched`` and the lineage key.  The fields are stored before
+        plates are corrected: the patterns run once per run."""
+        raw = self.extracted if self.extracted is not None else extracted_fields(self.pages)
+        return cut_lineage(plates.with_corrected_plates(raw, self.fleet)
+                           .withColumn("lineage_key", TX.lineage_key(F.col("source"))))
 
     @property
     def plate_warnings(self) -> DataFrame:
@@ -347,7 +349,8 @@ class RecordingPass:
         """path, page, name, text, reason of every quarantined or duplicate page."""
         rejected = (self.outcomes.filter(F.col("outcome").isin("quarantined", "duplicate"))
                     .select("path", "page", "reason"))
-        return (self.pages.join(rejected, ["path", "page"])
+        files = self.inbox.join(rejected.select("path"), "path", "left_semi")
+        return (IB.page_explode(files).join(rejected, ["path", "page"])
                 .select("path", "page", TX.page_name(F.col("source"), F.col("page")).alias("name"),
                         "text", "reason"))
 

@@ -236,7 +236,7 @@ def write_review(rejected: DataFrame, path: str) -> None:
 
 
 def run_batch(store: LedgerStore, inbox: DataFrame, run_start: dt.datetime, batch: str,
-              seq: int) -> bool:
+              seq: int, extracted: DataFrame | None = None) -> bool:
     """One committed recording pass of ``inbox`` against the store's committed state,
     followed by the refresh of the touched monthly report partitions.  The pass's own
     intermediate tables are removed once the batch is committed.  Returns False when the
@@ -248,7 +248,7 @@ def run_batch(store: LedgerStore, inbox: DataFrame, run_start: dt.datetime, batc
     with lineage_scope(store.spark):
         state = store.state()
         run = RecordingPass(inbox, state["deliveries"], state["issues"], state["quarantine"],
-                            state["fleet"], run_start)
+                            state["fleet"], run_start, extracted)
         store.commit_run(run, batch, seq, checked=True)
         store.refresh_monthly_report(batch)
     return True

@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ddtledger import schemas
+from ddtledger.plans.ingest import extracted_fields
+from ddtledger.session import lineage_scope
+from ddtledger.sources.inbox import page_explode
 from ddtledger.sources.store import LedgerStore, run_batch
 
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
@@ -53,10 +56,12 @@ def record_drops(store: LedgerStore):
                  .agg(F.min("modification_time").alias("first"),
                       F.max("modification_time").alias("last"))
                  .orderBy("first", "drop").collect())
-        for place, drop in enumerate(drops):
-            files = batch.filter(drop_of(F.col("path")) == drop["drop"])
-            run_batch(store, files, drop["last"], f"{epoch_id}:{drop['drop']}",
-                      (epoch_id << 32) + place)
+        with lineage_scope(store.spark):
+            fields = extracted_fields(page_explode(batch))  # once for all drops
+            for place, drop in enumerate(drops):
+                here = drop_of(F.col("path")) == drop["drop"]
+                run_batch(store, batch.filter(here), drop["last"], f"{epoch_id}:{drop['drop']}",
+                          (epoch_id << 32) + place, fields.filter(here))
 
     return handle
 
