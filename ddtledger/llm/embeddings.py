@@ -2,8 +2,10 @@
 
 Each level of a tree projects the vectors on a random direction and splits every node at its
 median.  Vectors close to the split go to both sides, so near neighbours rarely part.  Vectors
-are compared within leaves, exactly and in double precision.  The number of trees follows from
-the depth and the target recall.
+are compared within leaves, exactly and in double precision.  Depth, overlap and number of
+trees follow from how often pairs at the threshold, built from a sample, are parted.  The less
+such pairs stand out from the rest, as where all vectors share a common direction, the more
+trees it takes; where that costs more than comparing all vectors, all are compared.
 
 The medians are fitted on a sample of up to ``SAMPLE`` vectors; every vector is indexed.
 Leaves of any size are compared in blocks of bounded size, equal vectors only once, and a pair
@@ -31,66 +33,129 @@ from ddtledger.session import cut_lineage
 SAMPLE = 20_000
 LEAF = 512
 BLOCK = 1024
-#: Half the width of the overlap, in standard deviations of the projections.
-OVERLAP = 0.2
-#: Fewest sample vectors that fit a median; smaller nodes take that of the node above.
+#: Half the width of the overlap, in standard deviations of the projections: widths to try.
+OVERLAPS = (0.0, 0.1, 0.2, 0.4)
+#: Trees grown to try a width.
+TRIED = 4
+#: Pairs at the threshold on which recall is measured.
+PROBES = 4000
+#: Fewest sample vectors that fit a median; smaller nodes take that of the sample.
 FEWEST = 16
 
 
 @dataclass
-class Forest:
-    """directions: trees x levels x dimensions; per tree and level, the medians of all nodes."""
+class Tree:
+    """directions: levels x dimensions; per level, the medians of all nodes and half the
+    overlap."""
 
     directions: np.ndarray
-    medians: list[list[np.ndarray]]
+    medians: list[np.ndarray]
     margins: np.ndarray
 
 
-def parting_rate(threshold: float) -> float:
-    """About how often a level separates two vectors at the threshold: their projections differ
-    by a normal deviate, of which what exceeds the overlap counts at the median's density."""
-    spread = math.sqrt(2 - 2 * threshold)
-    z = 2 * OVERLAP / max(spread, 1e-9)
-    density = math.exp(-z * z / 2) / math.sqrt(2 * math.pi)
-    return min(0.9, 2 * (spread * density - 2 * OVERLAP * 0.5 * math.erfc(z / math.sqrt(2)))
-               / math.sqrt(2 * math.pi) + 1e-3)
+def threshold_pairs(sample: np.ndarray, threshold: float,
+                    rng: np.random.Generator) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors in pairs whose cosine is ``threshold``, spread like the sample: from a
+    vector towards the one whose cosine with it comes nearest the threshold."""
+    first = sample[rng.permutation(len(sample))[:PROBES]]
+    other = np.empty_like(first)
+    for at in range(0, len(first), 256):
+        cosines = first[at:at + 256] @ sample.T
+        cosines[cosines > 1 - 1e-9] = -np.inf  # the vector itself
+        other[at:at + 256] = sample[np.abs(cosines - threshold).argmin(axis=1)]
+    across = other - (other * first).sum(axis=1, keepdims=True) * first
+    length = np.linalg.norm(across, axis=1)
+    first, across = first[length > 1e-6], across[length > 1e-6] / length[length > 1e-6, None]
+    return first, threshold * first + math.sqrt(max(0.0, 1 - threshold ** 2)) * across
+
+
+def grow_tree(sample: np.ndarray, levels: int, overlap: float, rng: np.random.Generator) -> Tree:
+    """A tree of random directions, split at the medians of the sample."""
+    directions = rng.normal(size=(levels, sample.shape[1]))
+    directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+    medians, margins = [], np.zeros(levels)
+    node = np.zeros(len(sample), dtype=np.int64)
+    for level, at in enumerate(directions @ sample.T):
+        margins[level] = overlap * at.std()
+        ordered = at[np.lexsort((at, node))]
+        sizes = np.bincount(node, minlength=2 ** level)
+        starts = np.minimum(np.cumsum(sizes) - sizes, len(at) - 1)
+        middle = (ordered[starts + np.maximum(sizes - 1, 0) // 2]
+                  + ordered[np.minimum(starts + sizes // 2, len(at) - 1)]) / 2
+        medians.append(np.where(sizes >= FEWEST, middle, np.median(at)))
+        node = node * 2 + (at > medians[-1][node])
+    return Tree(directions, medians, margins)
+
+
+def shared_nodes(tree: Tree, a: np.ndarray,
+                 b: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Level by level from the root, (row, node) of all nodes that hold both vectors of a row of
+    ``a`` and ``b``."""
+    row, node = np.arange(len(a)), np.zeros(len(a), dtype=np.int64)
+    yield row, node
+    for direction, medians, margin in zip(tree.directions, tree.medians, tree.margins, strict=True):
+        one = a @ direction
+        two = one if b is a else b @ direction
+        low = np.maximum(one, two)[row] - medians[node] <= margin
+        high = np.minimum(one, two)[row] - medians[node] > -margin
+        row, node = (np.concatenate([row[low], row[high]]),
+                     np.concatenate([node[low] * 2, node[high] * 2 + 1]))
+        yield row, node
+
+
+def cost(rows: int, size: int, levels: int, trees: float, copies: float) -> float:
+    """About what a vector costs: numbers sent and compared in all blocks that it goes to, with
+    ``copies`` leaves in each tree."""
+    leaf = rows * copies / 2 ** levels
+    blocks = trees * copies * max(1.0, 2 * leaf / BLOCK - 1)
+    return blocks * (size + trees * copies + min(leaf, BLOCK))
 
 
 def fit_forest(sample: np.ndarray, rows: int, threshold: float, recall: float,
-               seed: int = 11) -> Forest:
-    """Directions and medians for an index of ``rows`` unit vectors."""
-    levels = max(0, math.ceil(math.log2(max(rows, 1) / LEAF)))
-    together = (1 - parting_rate(threshold)) ** levels
-    trees = 1 if levels == 0 else max(2, math.ceil(math.log(1 - recall) / math.log(1 - together)))
+               seed: int = 11) -> list[Tree]:
+    """Trees for an index of ``rows`` unit vectors.
+
+    Depth and overlap are those that cost least by a few trees grown for trial.  Trees are
+    added until of the pairs at the threshold at most half as many as allowed share no leaf.
+    A single tree without levels compares all vectors; it is taken where trees cost more."""
     rng = np.random.default_rng(seed)
-    directions = rng.normal(size=(trees, levels, sample.shape[1]))
-    directions /= np.linalg.norm(directions, axis=2, keepdims=True)
-    medians, margins = [], np.zeros((trees, levels))
-    for t in range(trees):
-        node, own = np.zeros(len(sample), dtype=np.int64), []
-        for level in range(levels):
-            at = sample @ directions[t, level]
-            margins[t, level] = OVERLAP * at.std()
-            above = np.repeat(own[-1], 2) if own else np.array([np.median(at)])
-            order = np.argsort(node, kind="stable")
-            ends = np.searchsorted(node[order], np.arange(2 ** level + 1))
-            own.append(np.array([np.median(at[order[a:b]]) if b - a >= FEWEST else m
-                                 for a, b, m in zip(ends[:-1], ends[1:], above, strict=True)]))
-            node = node * 2 + (at > own[-1][node])
-        medians.append(own)
-    return Forest(directions, medians, margins)
-
-
-def leaves(forest: Forest, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    size = sample.shape[1]
+    whole, exact = [grow_tree(sample, 0, 0.0, rng)], cost(rows, size, 0, 1, 1)
+    deepest = max(0, math.ceil(math.log2(max(rows, 1) / LEAF)))
+    first, second = threshold_pairs(sample, threshold, rng)
+    if not deepest or not len(first):
+        return whole
+    allowed = (1 - recall) / 2
+    plans = [(exact, 0, 0.0, 1.0)]
+    for overlap in OVERLAPS:
+        together, copies = np.zeros(deepest + 1), np.zeros(deepest + 1)
+        for _ in range(TRIED):
+            tree = grow_tree(sample, deepest, overlap, rng)
+            together += [len(np.unique(row)) for row, _ in shared_nodes(tree, first, second)]
+            copies += [len(row) for row, _ in shared_nodes(tree, first, first)]
+        together, copies = together / len(first) / TRIED, copies / len(first) / TRIED
+        for level in range(1, deepest + 1):
+            apart = min(max(1 - together[level], 1e-9), 1 - 1e-9)
+            trees = max(1, math.ceil(math.log(max(allowed, 1e-9)) / math.log(apart)))
+            plans.append((cost(rows, size, level, trees, copies[level]), level, overlap,
+                          copies[level]))
+    _, levels, overlap, copies = min(plans)
+    forest, parted = [], np.ones(len(first), dtype=bool)
+    while levels and parted.mean() > allowed:
+        forest.append(grow_tree(sample, levels, overlap, rng))
+        left = np.flatnonzero(parted)
+        *_, (row, _) = shared_nodes(forest[-1], first[left], second[left])
+        parted[left[row]] = False
+        if cost(rows, size, levels, len(forest), copies) > exact:
+            return whole
+    return forest or whole
+
+
+def leaves(forest: list[Tree], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, leaf) pairs in the order of rows and leaves; the trees' leaves differ."""
     rows, found = [], []
-    for t, own in enumerate(forest.medians):
-        row, node = np.arange(len(vectors)), np.zeros(len(vectors), dtype=np.int64)
-        for level, medians in enumerate(own):
-            off = (vectors @ forest.directions[t, level])[row] - medians[node]
-            low, high = off <= forest.margins[t, level], off > -forest.margins[t, level]
-            row, node = (np.concatenate([row[low], row[high]]),
-                         np.concatenate([node[low] * 2, node[high] * 2 + 1]))
+    for t, tree in enumerate(forest):
+        *_, (row, node) = shared_nodes(tree, vectors, vectors)
         rows.append(row)
         found.append(node + (t << 40))
     row, leaf = np.concatenate(rows), np.concatenate(found)
@@ -118,13 +183,15 @@ def _compare(size: int, threshold: float):
                                               for c in ("part", "own_pairs")))
         in_leaf = column["leaves"].flatten().to_numpy()
         owner = np.repeat(np.arange(len(x)), column["leaves"].value_lengths().to_numpy())
-        owner, in_leaf = owner[in_leaf < here], in_leaf[in_leaf < here]
+        keep = linked.any(axis=1)
+        earlier = (in_leaf < here) & keep[owner]
+        owner, in_leaf = owner[earlier], in_leaf[earlier]
         order = np.argsort(in_leaf, kind="stable")
         owner, in_leaf = owner[order], in_leaf[order]
-        for members in np.split(owner, np.flatnonzero(np.diff(in_leaf)) + 1):
-            if len(members) > 1:  # these have met in an earlier leaf
-                counted[np.ix_(members, members)] = False
-        keep = linked.any(axis=1)
+        ends = np.concatenate([[0], np.flatnonzero(np.diff(in_leaf)) + 1, [len(owner)]])
+        for i in np.flatnonzero(np.diff(ends) > 1):  # these have met in an earlier leaf
+            members = owner[ends[i]:ends[i + 1]]
+            counted[np.ix_(members, members)] = False
         member, root = column["member"].to_numpy(), roots(linked)
         return pa.table({"class": member[keep], "links": (counted @ column["copies"].to_numpy())[keep],
                          "root": member[root][keep]})
