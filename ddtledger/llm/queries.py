@@ -26,12 +26,11 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, folder: str, shards: int = 40) -> DataFrame:
     """The shard and slot of every document; row counts of shards differ by one at most."""
-    docs = _table(spark, folder, "documents")
-    rows = cut_lineage(docs.select(
-        "doc_id", sharding.document_bytes(F.col("text")).alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")))
-    return (sharding.shuffle_into_shards(rows, shards, F.col("size"), F.col("text_crc32"))
-            .select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+    size = sharding.document_bytes(F.col("text"))
+    checksum = F.crc32(F.coalesce("text", F.lit("")))
+    return (sharding.shuffle_into_shards(_table(spark, folder, "documents"), shards, size, checksum)
+            .select("doc_id", size.alias("size"), checksum.alias("text_crc32"),
+                    F.lit("rows").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
 
 
