@@ -16,11 +16,12 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all documents takes from each, its source's size and target."""
-    docs = _table(spark, folder, "documents")
-    sizes = cut_lineage(docs.select("doc_id", "source",
-                                    mixing.word_count(F.col("text")).alias("size")))
-    return mixing.mix_sources(sizes, F.col("size")).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"),
+    words = mixing.word_count(F.col("text"))
+    mixed = cut_lineage(mixing.mix_sources(_table(spark, folder, "documents"), words)
+                        .withColumn("row", F.monotonically_increasing_id()))
+    taken = mixing.repeat_documents(mixed).groupBy("row").agg(F.sum(words).alias("taken"))
+    return mixed.join(taken, "row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
         "source", "copies")
 
 
