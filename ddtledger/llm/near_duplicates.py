@@ -1,10 +1,9 @@
-"""Join documents whose sets of word n-grams are similar (Jaccard), with a MinHash LSH forest.
+"""Join documents whose sets of word n-grams are similar (Jaccard), with MinHash bands.
 
-Each document's MinHash signature is cut into trees, sorted tries of its hashes.  Documents
-are compared where they share a prefix in some tree.  The prefix is as long as the target
-recall allows: starting from the longest, it is shortened until a pair just at the threshold
-shares one in some tree with that probability.  Every pair compared is then verified on its
-whole sets of n-grams.
+Each document's MinHash signature is cut into bands, here called trees, of which one hash each
+is kept, the prefix.  Documents are compared where they share a prefix in some tree.  All
+prefixes have one length, the longest at which a pair just at the threshold shares one in some
+tree with the target recall.  Every pair compared is then verified on its whole sets of n-grams.
 
 Documents with the same words in the same order are one class and are compared once.  Groups
 under one prefix are compared in blocks of bounded size, and a pair counts in the first tree
