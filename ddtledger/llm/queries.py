@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ddtledger.llm import (contamination, embeddings, language, mixing, near_duplicates,
-                           pages, passages, secrets, sharding, toxicity)
+from ddtledger.llm import (contamination, context_trees, embeddings, fill_middle, language,
+                           mixing, near_duplicates, pages, passages, secrets, sharding, toxicity,
+                           whitening)
 from ddtledger.session import cut_lineage
 
 
@@ -106,3 +107,27 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The visible text of every web page."""
     return pages.extract_text(_table(spark, folder, "pages")).select(
         "page_id", "url", "text", F.length("text").alias("n_chars"))
+
+
+def moved_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is rearranged for filling in its middle, with checksums of the result
+    and of the text restored from it."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return fill_middle.move_middles(docs).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings on their four leading components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from four fifths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _hash_class(5) == 1
+    return context_trees.score_texts(docs.withColumn("learns", ~held_out), "learns").select(
+        "doc_id", (~F.col("learns")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        "base_score", "score")

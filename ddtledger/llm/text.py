@@ -42,6 +42,8 @@ def _rule(separators: bytes, fold_case: bool) -> bytes:
 
 #: Runs of anything but blanks, tabs and line breaks, unchanged.
 BLANK_SEPARATED = _rule(b" \t\n\v\f\r", fold_case=False)
+#: The same with letters A-Z as a-z.
+BLANKS_LOWER = _rule(b" \t\n\v\f\r", fold_case=True)
 #: Runs of ASCII letters, digits and all characters beyond ASCII; letters A-Z as a-z.
 ALPHANUMERIC = _rule(bytes(b for b in range(128) if not chr(b).isalnum()), fold_case=True)
 
