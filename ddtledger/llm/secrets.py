@@ -10,10 +10,11 @@ A null or empty text has no spans.  Positions count code points; the end is excl
 
 from __future__ import annotations
 
-import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +44,18 @@ MODELLED = "random"
 MARGIN = 0.5
 #: Characters of the models, by code.
 CODES = 128
+#: Matches located together.
+BLOCK = 256
 
 
-def spans(text: Column, rule: Rule) -> Column:
-    """Non-overlapping matches from the left, as array<struct<start, end, kind>>."""
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def spans(text: Column, rule: Rule, counts: Callable[[Column], Column] | None = None) -> Column:
+    """Non-overlapping matches from the left, as array<struct<start, end, kind>>; ``counts`` tells
+    which of the long enough ones are kept."""
     span = "array<struct<start:int,end:int,kind:string>>"
     between = F.split(text, rule.pattern)  # matches lie between the pieces
 
@@ -55,23 +64,32 @@ def spans(text: Column, rule: Rule) -> Column:
         end = start + F.length(x["match"])
         found = F.array(F.struct(start.alias("start"), end.alias("end"),
                                  F.lit(rule.kind).alias("kind")))
+        kept = F.length(x["value"]) >= rule.least
         return F.struct(end.alias("at"), F.when(
-            F.length(x["value"]) >= rule.least, F.concat(state["found"], found))
-            .otherwise(state["found"]).alias("found"))
+            kept if counts is None else F.when(kept, counts(x["value"])),
+            F.concat(state["found"], found)).otherwise(state["found"]).alias("found"))
+
+    def from_place(at: Column) -> Column:
+        return F.struct(at.alias("at"), F.array().cast(span).alias("found"))
+
+    def in_blocks(matches: Column) -> Column:
+        # each match copies the finds before it, so these are kept in short lists
+        blocks = F.aggregate(
+            F.sequence(F.lit(1), F.size(matches), F.lit(BLOCK)), F.array(from_place(F.lit(0))),
+            lambda done, first: F.concat(done, F.array(F.aggregate(
+                F.slice(matches, first, BLOCK), from_place(F.element_at(done, -1)["at"]), add))))
+        return F.flatten(F.transform(blocks, lambda b: b["found"]))
 
     def located(pieces: Column) -> Column:
         matches = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
         values = matches if rule.group == 0 else F.regexp_extract_all(
             text, F.lit(rule.pattern), F.lit(rule.group))
         lengths = F.transform(F.slice(pieces, 1, F.size(pieces) - 1), F.length)
-        return F.aggregate(F.arrays_zip(lengths.alias("between"), matches.alias("match"),
-                                        values.alias("value")),
-                           F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("found")),
-                           add, lambda state: state["found"])
+        return _with(F.arrays_zip(lengths.alias("between"), matches.alias("match"),
+                                  values.alias("value")), in_blocks)
 
-    # a one-element array binds the pieces, so that texts without a match are scanned once
-    return F.element_at(F.transform(F.array(between), lambda pieces: F.when(
-        F.size(pieces) > 1, located(pieces)).otherwise(F.array().cast(span))), 1)
+    return _with(between, lambda pieces: F.when(F.size(pieces) > 1, located(pieces))
+                 .otherwise(F.array().cast(span)))
 
 
 def labelled_samples(docs: DataFrame, rows: int = 5000, seed: int = 5) -> DataFrame:
@@ -88,9 +106,11 @@ def labelled_samples(docs: DataFrame, rows: int = 5000, seed: int = 5) -> DataFr
                                                                 F.lit(0))), F.lit(False))))
 
 
-def _code(value: Column, at: Column) -> Column:
-    """The character's code; characters beyond ASCII share one."""
-    return F.least(F.ascii(F.substring(value, at, F.lit(1))), F.lit(CODES - 1))
+def _pairs(value: Column) -> Column:
+    """Each character and the next, by code, as one number; characters beyond ASCII share a code."""
+    codes = F.transform(F.split(value, ""), lambda c: F.least(F.ascii(c), F.lit(CODES - 1)))
+    return _with(codes, lambda c: F.zip_with(F.slice(c, 1, F.size(c) - 1), F.slice(c, 2, F.size(c) - 1),
+                                             lambda one, two: one * CODES + two))
 
 
 def fit_ratio(samples: DataFrame, prior: float = 64.0) -> list[float]:
@@ -99,9 +119,7 @@ def fit_ratio(samples: DataFrame, prior: float = 64.0) -> list[float]:
     Pairs are counted in Spark.  ``prior`` observations spread evenly over letters, digits
     and the signs of Base64 stand beside those of the random samples after each character,
     half an observation in all beside the ordinary ones."""
-    pairs = samples.select("is_random", F.explode(F.transform(
-        F.sequence(F.lit(1), F.length("value") - 1),
-        lambda i: _code(F.col("value"), i) * CODES + _code(F.col("value"), i + 1))).alias("pair"))
+    pairs = samples.select("is_random", F.explode(_pairs(F.col("value"))).alias("pair"))
     counts = {True: [0] * CODES ** 2, False: [0] * CODES ** 2}
     for row in pairs.groupBy("is_random", "pair").count().collect():  # 2 * CODES**2 at most
         counts[row["is_random"]][row["pair"]] = row["count"]
@@ -117,16 +135,13 @@ def fit_ratio(samples: DataFrame, prior: float = 64.0) -> list[float]:
 
 def random_tokens(text: Column, ratio: list[float]) -> Column:
     """Spans of the long tokens that look random."""
-    table = F.from_json(F.lit(json.dumps([round(x, 3) for x in ratio])), "array<double>")
+    table = F.lit(np.array(ratio).round(3))  # one constant, not an expression of each row
 
-    def looks_random(span: Column) -> Column:
-        value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        steps = F.length(value) - 1
-        total = F.aggregate(F.sequence(F.lit(1), steps), F.lit(0.0), lambda s, i: s + F.element_at(
-            table, _code(value, i) * CODES + _code(value, i + 1) + 1))
-        return total > steps * MARGIN
+    def looks_random(value: Column) -> Column:
+        total = F.aggregate(_pairs(value), F.lit(0.0), lambda s, p: s + F.element_at(table, p + 1))
+        return total > (F.length(value) - 1) * MARGIN
 
-    return F.filter(spans(text, Rule(MODELLED, TOKEN, 0, 16)), looks_random)
+    return spans(text, Rule(MODELLED, TOKEN, 0, 16), looks_random)
 
 
 def find_secrets(docs: DataFrame, ratio: list[float]) -> DataFrame:
