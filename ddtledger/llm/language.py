@@ -9,6 +9,7 @@ Words are runs of letters in lower case.  A text without letters, and null, is `
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,13 +29,28 @@ LONGEST_GRAM = 4
 #: Words after which the evidence of a text is averaged rather than summed up.
 ENOUGH_WORDS = 20
 SLICE_BYTES = 1 << 18
+NO_LETTER = re.compile(r"\W")
 
 _BASE = np.uint64(0xE7037ED1A0B428DB)
 _BASE_INVERSE = np.uint64(pow(0xE7037ED1A0B428DB, -1, 1 << 64))
-#: Characters in lower case by code; 0 for all but letters.  Letters beyond the basic plane count
-#: as they are.
-_LETTERS = np.array([ord(chr(c).lower()[0]) if chr(c).isalpha() else 0 for c in range(1 << 16)],
-                    dtype=np.uint64)
+
+
+def _letter(code: int) -> int:
+    """The character in lower case; 0 for all but letters."""
+    return ord(chr(code).lower()[0]) if chr(code).isalpha() else 0
+
+
+#: Those of the basic plane, by code.
+_LETTERS = np.array([_letter(c) for c in range(1 << 16)], dtype=np.uint64)
+
+
+def _letters(codes: np.ndarray) -> np.ndarray:
+    letters = _LETTERS[np.minimum(codes, (1 << 16) - 1)]
+    rare = np.flatnonzero(codes >= 1 << 16)
+    if len(rare):
+        found, place = np.unique(codes[rare], return_inverse=True)
+        letters[rare] = np.array([_letter(int(c)) for c in found], dtype=np.uint64)[place]
+    return letters
 
 
 @dataclass
@@ -48,12 +64,31 @@ class Words:
     letters: np.ndarray
 
 
-def read_words(column: pa.Array) -> Words:
-    """All words of a text column."""
-    texts = [t or "" for t in column.to_pylist()]
+def pieces(column: pa.Array) -> Iterator[tuple[np.ndarray, list[str]]]:
+    """Texts of bounded size and the row of each; longer ones are cut between words."""
+    rows: list[int] = []
+    texts: list[str] = []
+    size = 0
+    for row, text in enumerate(column.to_pylist()):
+        start, text = 0, text or ""
+        while start < len(text):
+            cut = NO_LETTER.search(text, start + SLICE_BYTES)
+            rows.append(row)
+            texts.append(text[start:cut.end() if cut else len(text)])
+            start += len(texts[-1])
+            size += len(texts[-1])
+            if size >= SLICE_BYTES:
+                yield np.array(rows), texts
+                rows, texts, size = [], [], 0
+    if rows:
+        yield np.array(rows), texts
+
+
+def read_words(texts: list[str]) -> Words:
+    """All words of some texts."""
     # a blank after each text keeps its last word apart from the next
     codes = np.frombuffer("".join(t + " " for t in texts).encode("utf-32-le", "replace"), np.uint32)
-    letters = np.where(codes < 1 << 16, _LETTERS[np.minimum(codes, (1 << 16) - 1)], codes)
+    letters = _letters(codes)
     edges = np.flatnonzero(np.diff(np.concatenate([[False], letters != 0, [False]])))
     begin, end = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, np.uint64),
@@ -115,13 +150,15 @@ class Model:
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """Language and its probability for each text."""
-        words = read_words(column)
         evidence = np.zeros((len(column), len(self.languages)))
-        _, first, same = np.unique(words.hashes, return_index=True, return_inverse=True)
-        scores = self.score_words(words, first)[same]
-        for lang in range(len(self.languages)):
-            evidence[:, lang] = np.bincount(words.text, scores[:, lang], minlength=len(column))
-        n = np.bincount(words.text, minlength=len(column))
+        n = np.zeros(len(column), dtype=np.int64)
+        for rows, texts in pieces(column):
+            words = read_words(texts)
+            _, first, same = np.unique(words.hashes, return_index=True, return_inverse=True)
+            scores = self.score_words(words, first)[same]
+            for lang in range(len(self.languages)):
+                evidence[:, lang] += np.bincount(rows[words.text], scores[:, lang], len(column))
+            n += np.bincount(rows[words.text], minlength=len(column))
         if not self.languages:
             return [UNKNOWN] * len(column), np.zeros(len(column))
         evidence *= np.minimum(1, ENOUGH_WORDS / np.maximum(n, 1))[:, None]
@@ -140,24 +177,27 @@ def fit(docs: DataFrame, sample: int = SAMPLE, seed: int = 7) -> Model:
     few = (known.select("doc_id", "text", "lang").join(cut_lineage(rows), "lang")
            .where(draw * F.col("rows") < sample))
 
+    def grams(words: Words, code: np.ndarray, languages: pa.Array) -> Iterator[pa.RecordBatch]:
+        place, word = _places(words.begin, words.end)
+        for n in range(LONGEST_GRAM + 1):
+            long = place - words.begin[word] >= n - 1
+            hashes = _grams(words.letters, place[long], n) if n else words.hashes
+            of = code[word[long]] if n else code
+            for c in range(len(languages)):
+                found, times = np.unique(hashes[of == c], return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(found), n), pa.int32()),
+                     pa.array(found.view(np.int64)), pa.array(times, pa.int64()),
+                     pa.array([languages[c].as_py()] * len(found), pa.string())],
+                    ["n", "hash", "times", "lang"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, most=SLICE_BYTES):
-                words = read_words(part.column("text"))
-                place, word = _places(words.begin, words.end)
                 lang = part.column("lang").dictionary_encode()
-                code = lang.indices.to_numpy()[words.text]
-                for n in range(LONGEST_GRAM + 1):
-                    long = place - words.begin[word] >= n - 1
-                    hashes = _grams(words.letters, place[long], n) if n else words.hashes
-                    of = code[word[long]] if n else code
-                    for c in range(len(lang.dictionary)):
-                        found, times = np.unique(hashes[of == c], return_counts=True)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(found), n), pa.int32()),
-                             pa.array(found.view(np.int64)), pa.array(times, pa.int64()),
-                             pa.array([lang.dictionary[c].as_py()] * len(found), pa.string())],
-                            ["n", "hash", "times", "lang"])
+                for rows, texts in pieces(part.column("text")):
+                    words = read_words(texts)
+                    yield from grams(words, lang.indices.to_numpy()[rows][words.text], lang.dictionary)
 
     counts = (few.select("text", "lang").mapInArrow(count, "n int, hash long, times long, lang string")
               .groupBy("n", "hash", "lang").agg(F.sum("times").alias("times")))
