@@ -23,6 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,7 +31,7 @@ from pyspark.sql.types import StructType
 from ddtledger.llm.text import BLANKS_LOWER, column_bytes, slices, word_hashes
 from ddtledger.session import cut_lineage
 
-#: Bytes of context; at most 7, as context and next byte share 64 bits.
+#: Bytes of context; at most 6, as context and next byte share 63 bits with the keys of words.
 DEPTH = 5
 #: Contexts of this length and their longer ones are weighed together in one task.
 ROOT = 2
@@ -60,8 +61,8 @@ def strings(column: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
     codes = codes[~blank | after_word]  # one blank after each word, none elsewhere
     keys = codes[depth:].astype(np.uint64)
     for back in range(1, depth + 1):
-        keys |= codes[depth - back:len(codes) - back].astype(np.uint64) << np.uint64(
-            8 * (depth + 1 - back))
+        before = codes[depth - back:len(codes) - back].astype(np.uint64)
+        keys |= np.left_shift(before, np.uint64(8 * (depth + 1 - back)), out=before)
     inside = codes[depth:] != _BEFORE
     keys = keys[inside]
     ends = np.flatnonzero((keys & np.uint64(255)) == _END) + 1
@@ -178,7 +179,17 @@ class Top:
 
 
 # -- distributed part ------------------------------------------------------------------------
-# Words and strings travel in one table: key is a word's hash or a string, is_word tells which.
+# Words and strings travel in one table.  The key of a word is its hash with the top bit set.
+
+_WORD = np.uint64(1 << 63)
+_END_MARK = _WORD
+
+
+def _word_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of all words and end marks of some texts, and each text's bounds."""
+    words, bounds = word_hashes(column, BLANKS_LOWER)
+    return np.insert(words | _WORD, bounds[1:], _END_MARK), bounds + np.arange(len(bounds))
+
 
 def _in_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with the chunk each row belongs to."""
@@ -195,61 +206,53 @@ def _in_chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(number, StructType(list(docs.schema.fields)).add("_chunk", "long"))
 
 
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys of some tables and their summed counts."""
+    keys, row = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+    return keys, np.bincount(row, np.concatenate([t for _, t in parts]), len(keys)).astype(np.int64)
+
+
 def _wanted(chunked: DataFrame, depth: int) -> DataFrame:
-    """Every word and string of each chunk once, and how often it stands in training texts."""
+    """The keys of each chunk, and how often they stand in training texts."""
+    def counted(part: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for learns in (True, False):
+            texts = part.filter(pc.equal(part.column("_learns"), learns)).column("text")
+            for keys, _ in (_word_keys(texts), strings(texts, depth)):
+                keys, times = np.unique(keys, return_counts=True)
+                yield keys, times * learns
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[bool, list] = {True: [], False: []}
-        now, size = None, 0
-
-        def done() -> Iterator[pa.RecordBatch]:
-            for is_word, parts in held.items():
-                keys, times = _summed(parts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), now)), pa.array(np.full(len(keys), is_word)),
-                     pa.array(keys.view(np.int64)), pa.array(times)],
-                    ["_chunk", "is_word", "key", "times"])
-                parts.clear()
+        found, now = [], None
+
+        def done() -> pa.RecordBatch:
+            keys, times = _summed(found)
+            found.clear()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(keys), now)), pa.array(keys.view(np.int64)), pa.array(times)],
+                ["_chunk", "key", "times"])
 
         for batch in batches:
-            for part in slices(batch, most=1 << 22):
+            for part in slices(batch):
                 chunks = part.column("_chunk").to_numpy()
                 for chunk in np.unique(chunks):
-                    if now is not None and chunk != now:
-                        yield from done()
+                    if found and chunk != now:
+                        yield done()
                     now = chunk
-                    of = part.filter(pa.array(chunks == chunk))
-                    for learns in (True, False):
-                        texts = of.column("text").filter(
-                            pa.array(of.column("_learns").to_numpy(zero_copy_only=False) == learns))
-                        words, _ = word_hashes(texts, BLANKS_LOWER)
-                        ends = np.zeros(len(texts), np.uint64)  # the end mark is word 0
-                        for is_word, keys in ((True, np.concatenate([words, ends])),
-                                              (False, strings(texts, depth)[0])):
-                            keys, times = np.unique(keys, return_counts=True)
-                            held[is_word].append((keys, times * learns))
-                    size += 1
-                    if size % 16 == 0:
-                        for parts in held.values():
-                            parts[:] = [_summed(parts)]
-        if now is not None:
-            yield from done()
+                    found += counted(part.filter(pa.array(chunks == chunk)))
+                    if len(found) > 64:
+                        found[:] = [_summed(found)]
+        if found:
+            yield done()
 
     return chunked.select("text", "_chunk", "_learns").mapInArrow(
-        count, "_chunk long, is_word boolean, key long, times long")
-
-
-def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys of some tables and their summed counts."""
-    keys, row = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(row, np.concatenate([t for _, t in parts]), len(keys)).astype(np.int64)
+        count, "_chunk long, key long, times long")
 
 
 def _weighed(counts: DataFrame, depth: int) -> DataFrame:
     """key and value (log-probability of its last byte) of each string."""
-    below = F.lit(8 * (depth + 1 - ROOT))
+    root = F.shiftright("key", 8 * (depth + 1 - ROOT))
     tasks = max(1, math.ceil(counts.count() / TASK_STRINGS))
-    counts = counts.select("key", "times").repartition(
-        tasks, F.call_function("shiftrightunsigned", F.col("key"), below.cast("int")))
+    counts = counts.repartition(tasks, root)
 
     def trees(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, tuple]:
         found = [(b.column("key").to_numpy().view(np.uint64), b.column("times").to_numpy())
@@ -287,40 +290,30 @@ def score_texts(docs: DataFrame, learns: str, depth: int = DEPTH) -> DataFrame:
     docs = docs.drop(*names).withColumn("_learns", F.coalesce(F.col(learns), F.lit(False)))
     chunked = cut_lineage(_in_chunks(docs))
     wanted = cut_lineage(_wanted(chunked, depth))
-    counts = cut_lineage(wanted.groupBy("is_word", "key").agg(F.sum("times").alias("times")))
-    words = counts.where("is_word").select("key", F.col("times").cast("double").alias("value"))
+    counts = cut_lineage(wanted.groupBy("key").agg(F.sum("times").alias("times")))
+    words = counts.where("key < 0").select("key", F.col("times").cast("double").alias("value"))
     seen = words.agg(F.sum("value"), F.count_if(F.col("value") > 0)).first()
     total, distinct = int(seen[0] or 0), seen[1]
-    found = (words.withColumn("is_word", F.lit(True)).unionByName(
-        _weighed(counts.where("not is_word"), depth).withColumn("is_word", F.lit(False))))
-    answers = (wanted.select("_chunk", "is_word", "key").join(found, ["is_word", "key"])
-               .select("_chunk", "is_word", "key", "value"))
+    found = words.unionByName(_weighed(counts.where("key >= 0"), depth))
+    answers = wanted.select("_chunk", "key").join(found, "key").select("_chunk", "key", "value")
     kept = [c for c in docs.columns if c not in ("text", "_learns")]
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
-        is_word = known.column("is_word").to_numpy()
-        tables = {}
-        for kind in (True, False):  # a chunk read by two tasks has asked twice
-            keys, first = np.unique(known.column("key").to_numpy()[is_word == kind], return_index=True)
-            tables[kind] = pd.Index(keys), known.column("value").to_numpy()[is_word == kind][first]
-        out = []
-        for batch in texts.combine_chunks().to_batches():
-            for part in slices(batch, most=1 << 22):
-                column = part.column("text")
-                keys, bounds = strings(column, depth)
-                index, value = tables[False]
-                bits = _row_sums(value[index.get_indexer(keys.view(np.int64))], bounds)
-                keys, bounds = word_hashes(column, BLANKS_LOWER)
-                keys = np.insert(keys, bounds[1:], np.uint64(0))
-                bounds = bounds + np.arange(len(bounds))
-                index, value = tables[True]
+        # a chunk read by two tasks has asked twice
+        keys, first = np.unique(known.column("key").to_numpy(), return_index=True)
+        index, value, out = pd.Index(keys), known.column("value").to_numpy()[first], []
+        for batch in texts.to_batches():
+            for part in slices(batch):
+                keys, bounds = strings(part.column("text"), depth)
+                trees = _row_sums(value[index.get_indexer(keys.view(np.int64))], bounds)
+                keys, bounds = _word_keys(part.column("text"))
                 times = value[index.get_indexer(keys.view(np.int64))]
                 base = np.log10((times + 0.5) / (total + 0.5 * (distinct + 1)))
                 out.append(pa.Table.from_arrays(
                     [*[part.column(c) for c in kept], pa.array(np.diff(bounds), pa.int64()),
                      pa.array(_row_sums(times > 0, bounds).astype(np.int64)),
-                     pa.array(np.full(len(column), total, np.int64)),
-                     pa.array(_row_sums(base, bounds)), pa.array(bits)], [*kept, *names]))
+                     pa.array(np.full(len(part), total, np.int64)),
+                     pa.array(_row_sums(base, bounds)), pa.array(trees)], [*kept, *names]))
         return pa.concat_tables(out)
 
     schema = StructType([docs.schema[c] for c in kept])
