@@ -19,6 +19,7 @@ lineage short and to survive executor loss.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -30,14 +31,17 @@ PROVENANCE = ["source", "page"]
 BUSINESS = ["doc_number", "doc_type", "year"]
 
 
-def order_key() -> Column:
-    """Processing order: file arrival time, then path, then page."""
-    return F.struct("modification_time", "path", "page")
+ARRIVAL = ("modification_time",)
 
 
-def with_keys(candidates: DataFrame) -> DataFrame:
+def order_key(order: Sequence[str] = ARRIVAL) -> Column:
+    """Processing order: by ``order`` (file arrival time), then path, then page."""
+    return F.struct(*order, "path", "page")
+
+
+def with_keys(candidates: DataFrame, order: Sequence[str] = ARRIVAL) -> DataFrame:
     return (candidates.withColumn("year", F.year("doc_date"))
-            .withColumn("_ord", order_key()))
+            .withColumn("_ord", order_key(order)))
 
 
 def ledger_hits(cands: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -73,13 +77,14 @@ def _round(undecided: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rest
 
 
-def reject_duplicates(candidates: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Decide every candidate.  ``candidates`` needs path, page, modification_time, source,
+def reject_duplicates(candidates: DataFrame, deliveries: DataFrame,
+                      order: Sequence[str] = ARRIVAL) -> DataFrame:
+    """Decide every candidate.  ``candidates`` needs path, page, the ``order`` columns, source,
     doc_number, doc_type, doc_date (keys must be non-NULL except source).
 
     Output: the candidate columns plus year, duplicate, matched ('provenance', 'business',
     'both' - which keys found a blocking row - or NULL when accepted)."""
-    cands = cut_lineage(ledger_hits(with_keys(candidates), deliveries))
+    cands = cut_lineage(ledger_hits(with_keys(candidates, order), deliveries))
     alone = (F.col("same_prov") == 1) & (F.col("same_biz") == 1)
     contended = cands.filter(~alone)
     undecided = (contended.filter(~F.col("ledger_prov") & ~F.col("ledger_biz"))

@@ -165,6 +165,52 @@ def new_gap_alerts(deliveries: DataFrame, open_discards: DataFrame,
                        .alias("text"), "doc_number", "year")
 
 
+def gap_alerts_by_drop(deliveries: DataFrame, added: DataFrame, discards: DataFrame,
+                       open_gaps: DataFrame, drops: int) -> DataFrame:
+    """What :func:`new_gap_alerts` finds after each of several drops, computed together.
+
+    ``added`` holds the records of all drops (doc_number, doc_date, drop from 1 to ``drops``).
+    ``discards`` holds the times at which a number is explained: year, doc_number, opened (the drop
+    that raised the issue, 0 if it was there before) and closed (NULL: never).
+
+    A number is missing from the drop that extends its year's range beyond it until the drop
+    that records it.  It is reported by the first drop in between at which no discard explains
+    it, and only once.  Output: kind, text, doc_number, year, drop and filled (a later drop
+    records the number)."""
+    year, never = F.year("doc_date").alias("year"), F.lit(drops + 1)
+    new = added.select(year, "doc_number", "drop")
+    known = deliveries.select(year, "doc_number")
+    bounds = (known.withColumn("drop", F.lit(0)).unionByName(new).groupBy("year", "drop")
+              .agg(F.min("doc_number").alias("least"), F.max("doc_number").alias("greatest")))
+    upto = Window.partitionBy("year").orderBy("drop")  # a row for each drop at most
+    ranges = (bounds.select("year", F.struct("drop", F.min("least").over(upto).alias("least"),
+                                             F.max("greatest").over(upto).alias("greatest")).alias("r"))
+              .groupBy("year").agg(F.array_sort(F.collect_list("r")).alias("ranges")))
+    columns = ["doc_number", "doc_date"]
+    never_came = (expand_ranges(gap_ranges(deliveries.select(columns).unionByName(
+        added.select(columns)), with_month=False)).withColumn("recorded", F.lit(None).cast("int")))
+    came = (new.groupBy("year", "doc_number").agg(F.min("drop").alias("recorded"))
+            .join(known, ["year", "doc_number"], "left_anti"))
+    around = F.filter("ranges", lambda r: (r["least"] < F.col("doc_number"))
+                      & (r["greatest"] > F.col("doc_number")))
+    missing = (never_came.unionByName(came).join(ranges, "year")
+               .withColumn("since", F.greatest(F.get(around, F.lit(0))["drop"], F.lit(1)))
+               .where(F.size(around) > 0)
+               .select("year", "doc_number", F.coalesce("recorded", never).alias("until"), "since")
+               .where("since < until").join(open_gaps, ["year", "doc_number"], "left_anti"))
+    explained = (discards.groupBy("year", "doc_number", "opened")
+                 .agg(F.max(F.coalesce("closed", never)).alias("closed"))
+                 .groupBy("year", "doc_number")
+                 .agg(F.array_sort(F.collect_list(F.struct("opened", "closed"))).alias("times")))
+    first = F.aggregate("times", F.col("since"), lambda at, t: F.when(
+        (t["opened"] <= at) & (at < t["closed"]), t["closed"]).otherwise(at))
+    return (missing.join(explained, ["year", "doc_number"], "left")
+            .withColumn("drop", F.coalesce(first, "since")).where("drop < until")
+            .select(F.lit("GAP").alias("kind"), gap_text(F.col("doc_number"), F.col("year"))
+                    .alias("text"), "doc_number", "year", "drop",
+                    (F.col("until") <= drops).alias("filled")))
+
+
 # Independent DuckDB statements of the same results, over tables registered under their
 # names.  Gaps are stated as "series minus present numbers" and months as a correlated
 # maximum, unlike the bucketed successor form above.

@@ -21,8 +21,9 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 from functools import cached_property
+from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ddtledger.functions import issues as IS
@@ -34,7 +35,6 @@ from ddtledger.operators.ranking import positions
 from ddtledger.session import cut_lineage, ntz
 from ddtledger.sources import inbox as IB
 
-ORDER = ["modification_time", "path", "page"]
 RECORD = ["doc_number", "doc_type", "doc_date", "company", "site", "quantity",
           "delivery_date", "plate", "driver"]
 
@@ -69,6 +69,14 @@ class RecordingPass:
     #: What :func:`extracted_fields` returns for the inbox, if the caller has it already.
     extracted: DataFrame | None = None
 
+    #: Columns that order pages, before path and page.
+    order: ClassVar[tuple[str, ...]] = ("modification_time",)
+
+    @property
+    def started(self) -> Column:
+        """Start time of the run that a page belongs to."""
+        return ntz(self.run_start)
+
     # -- pages and fields ---------------------------------------------------------------
 
     @cached_property
@@ -99,19 +107,22 @@ class RecordingPass:
         failing = self.fields.filter(F.col("reason").isNotNull())
         return repair.lookup_predecessors(failing.drop("lineage_key"), self.quarantine)
 
-    @cached_property
+    @property
     def candidates(self) -> DataFrame:
+        return self.candidates_of(self.predecessors)
+
+    def candidates_of(self, predecessors: DataFrame) -> DataFrame:
         """Records that may enter the ledger: clean pages (origin 'page') and completed
         predecessors of failing pages (origin 'quarantine')."""
         clean = (self.fields.filter(F.col("reason").isNull())
-                 .select("path", "source", "page", "modification_time",
+                 .select("path", "source", "page", *self.order,
                          F.lit("page").alias("origin"),
                          "doc_number", "doc_type", "doc_date", "company", "site", "quantity",
                          F.col("doc_date").alias("delivery_date"), "plate",
                          F.lit(None).cast("string").alias("driver"),
                          F.lit(None).cast("long").alias("quarantine_id")))
-        repaired = (self.predecessors.filter("q_complete")
-                    .select("path", "source", "page", "modification_time",
+        repaired = (predecessors.filter("q_complete")
+                    .select("path", "source", "page", *self.order,
                             F.lit("quarantine").alias("origin"),
                             *[F.col(f"q_{c}").alias(c) for c in RECORD],
                             F.col("q_id").alias("quarantine_id")))
@@ -119,20 +130,20 @@ class RecordingPass:
 
     @cached_property
     def decisions(self) -> DataFrame:
-        return cut_lineage(dedup.reject_duplicates(self.candidates, self.deliveries))
+        return cut_lineage(dedup.reject_duplicates(self.candidates, self.deliveries, self.order))
 
     @cached_property
     def outcomes(self) -> DataFrame:
         """path, source, page, outcome, reason, plus the values used by the issue texts."""
         decided = self.decisions.select(
-            "path", "source", "page", "modification_time",
+            "path", "source", "page", *self.order,
             F.when(F.col("duplicate"), F.lit("duplicate"))
             .when(F.col("origin") == "page", F.lit("accepted"))
             .otherwise(F.lit("repaired")).alias("outcome"),
             F.when(F.col("duplicate"), F.lit(P.REASON_DUPLICATE)).alias("reason"),
             "doc_number", "doc_type", "doc_date")
         waiting = (self.predecessors.filter(~F.col("q_complete"))
-                   .select("path", "source", "page", "modification_time",
+                   .select("path", "source", "page", *self.order,
                            F.when(F.col("q_id").isNull(), F.lit("quarantined"))
                            .otherwise(F.lit("pending")).alias("outcome"),
                            "reason", "doc_number", "doc_type", "doc_date"))
@@ -147,8 +158,7 @@ class RecordingPass:
     def kept(self) -> DataFrame:
         """Records this run appends to the ledger (accepted and repaired), without ids."""
         return self.decisions.filter(~F.col("duplicate")).select(
-            "path", "modification_time", *RECORD, "source", "page",
-            ntz(self.run_start).alias("recorded_at"))
+            "path", *self.order, *RECORD, "source", "page", self.started.alias("recorded_at"))
 
     @cached_property
     def raised_issues(self) -> DataFrame:
@@ -156,12 +166,12 @@ class RecordingPass:
         the page they come from; ids are assigned in :attr:`new_rows`."""
         rejected = self.outcomes.filter(F.col("outcome").isin("quarantined", "duplicate"))
         discards = rejected.select(
-            "path", "page", "modification_time", F.lit(1).alias("_kind_order"),
+            "path", "page", *self.order, F.lit(1).alias("_kind_order"),
             F.lit(IS.KIND_DISCARD).alias("kind"),
             IS.discard_text(F.col("page"), F.col("source"), F.col("reason"), F.col("doc_number"),
                             F.col("doc_type"), F.col("doc_date")).alias("text"))
         warned = (self.fields.filter(F.col("observed").isNotNull() & ~F.col("matched"))
-                  .select("path", "page", "modification_time", F.lit(0).alias("_kind_order"),
+                  .select("path", "page", *self.order, F.lit(0).alias("_kind_order"),
                           F.lit(IS.KIND_WARNING).alias("kind"),
                           plates.warning_text(F.col("observed"), F.col("page"), F.col("source"))
                           .alias("text")))
@@ -172,7 +182,7 @@ class RecordingPass:
         """Parsed fields of each quarantined page under its one-page name."""
         quarantined = self.outcomes.filter(F.col("outcome") == "quarantined").select("path", "page")
         return self.fields.join(quarantined, ["path", "page"], "left_semi").select(
-            "path", "page", "modification_time",
+            "path", "page", *self.order,
             "doc_number", "doc_type", "doc_date", "company", "site", "quantity",
             F.col("doc_date").alias("delivery_date"), "plate",
             F.lit(None).cast("string").alias("driver"),
@@ -185,18 +195,18 @@ class RecordingPass:
         its new id: one past the table's greatest id, counting in processing order (gap
         issues last, by year and number).  One distributed numbering serves all three
         tables, and the result is checkpointed: a retry assigns the same ids."""
-        order_cols = ["_rank", "modification_time", "path", "page", "_kind_order", "year",
-                      "doc_number"]
+        *runs, arrival = self.order
+        order_cols = [*runs, "_rank", arrival, "path", "page", "_kind_order", "year", "doc_number"]
         ledger = self.kept.select(F.lit("deliveries").alias("table"), F.lit(0).alias("_rank"),
                                   *self.kept.columns, F.lit(0).alias("_kind_order"),
                                   F.lit(None).cast("int").alias("year"))
         pages = self.raised_issues.select(
             F.lit("issues").alias("table"), F.lit(0).alias("_rank"), "path", "page",
-            "modification_time", "_kind_order", "kind", "text",
+            *self.order, "_kind_order", "kind", "text",
             F.lit(None).cast("int").alias("year"))
         gaps = self.gap_alerts.select(
-            F.lit("issues").alias("table"), F.lit(1).alias("_rank"), "kind", "text", "year",
-            "doc_number", F.lit(0).alias("_kind_order"))
+            F.lit("issues").alias("table"), F.lit(1).alias("_rank"), *runs, "kind", "text",
+            "year", "doc_number", F.lit(0).alias("_kind_order"))
         held = self.quarantined_fields.select(
             F.lit("quarantine").alias("table"), F.lit(0).alias("_rank"),
             *self.quarantined_fields.columns, F.lit(0).alias("_kind_order"),
@@ -216,7 +226,7 @@ class RecordingPass:
     def ledger_rows(self) -> DataFrame:
         """Ledger rows appended by the run, with their new ids."""
         return self.new_rows.filter(F.col("table") == "deliveries").select(
-            "id", "path", "modification_time", *RECORD, "source", "page", "recorded_at")
+            "id", "path", *self.order, *RECORD, "source", "page", "recorded_at")
 
     def ledger_append(self) -> DataFrame:
         return self.kept.select(*RECORD, "source", "page", "recorded_at")
@@ -225,8 +235,8 @@ class RecordingPass:
     def issue_rows(self) -> DataFrame:
         """All issues the run appends (page issues, then gaps), open, created at run start."""
         return self.new_rows.filter(F.col("table") == "issues").select(
-            "id", "kind", "text", ntz(self.run_start).alias("created_at"),
-            F.lit(True).alias("is_open"), "path", "page", "_rank")
+            "id", "kind", "text", self.started.alias("created_at"),
+            F.lit(True).alias("is_open"), "path", "page", "_rank", "year", "doc_number")
 
     @property
     def page_issue_rows(self) -> DataFrame:
@@ -244,7 +254,7 @@ class RecordingPass:
                        .select("path", "page", F.col("id").alias("issue_id")))
         held = self.new_rows.filter(F.col("table") == "quarantine").select(
             "id", "path", "page", *[c for c in self.quarantined_fields.columns
-                                    if c not in ("path", "page", "modification_time")])
+                                    if c not in ("path", "page", *self.order)])
         return held.join(discard_ids, ["path", "page"])
 
     def quarantine_append(self) -> DataFrame:

@@ -24,10 +24,11 @@ are status rows; the current flag of an id is its latest status.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,6 +71,8 @@ class LedgerStore:
         return path.getFileSystem(conf).exists(path)
 
     def commits(self) -> DataFrame:
+        """One small row for each run.  Joins broadcast it, so that scans skip the partitions of
+        other batches: a retry replaces their files while it runs."""
         if not self._exists("commits"):
             return self.spark.createDataFrame([], COMMITS)
         return self.spark.read.schema(COMMITS).parquet(self._path("commits"))
@@ -77,9 +80,10 @@ class LedgerStore:
     def committed(self, batch: str) -> bool:
         return not self.commits().filter(F.col("batch") == batch).isEmpty()
 
-    def _delta(self, name: str, schema: T.StructType,
-               partitions: tuple[str, ...] = ()) -> DataFrame:
-        """Committed rows of a delta folder (partition columns dropped)."""
+    def _delta(self, name: str, schema: T.StructType, partitions: tuple[str, ...] = (),
+               where: Column | None = None) -> DataFrame:
+        """Committed rows of a delta folder (partition columns dropped); ``where`` may name the
+        partition columns, so that other partitions are not read."""
         if not self._exists(name):
             return self.spark.createDataFrame([], schema)
         stored = T.StructType(
@@ -87,6 +91,7 @@ class LedgerStore:
             + [T.StructField(p, T.IntegerType()) for p in partitions]
             + [T.StructField("batch", T.StringType())])
         rows = self.spark.read.schema(stored).parquet(self._path(name))
+        rows = rows if where is None else rows.where(where)
         rows = rows.join(F.broadcast(self.commits().select("batch")), "batch", "left_semi")
         return rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
 
@@ -104,6 +109,16 @@ class LedgerStore:
         base = read_table(self.spark, self.base, "deliveries")
         return base.unionByName(self._delta("deliveries", schemas.DELIVERIES, ("year", "month")))
 
+    def deliveries_in(self, months: DataFrame) -> DataFrame:
+        """Ledger rows delivered in ``months`` (year, month); only partitions between the first and
+        the last of them are read."""
+        number = F.col("year") * 12 + F.col("month")
+        span = months.agg(F.min(number).alias("first"), F.max(number).alias("last")).first()
+        near = (number >= F.lit(span["first"])) & (number <= F.lit(span["last"]))
+        base = read_table(self.spark, self.base, "deliveries")
+        return reports.in_months(base.unionByName(
+            self._delta("deliveries", schemas.DELIVERIES, ("year", "month"), near)), months)
+
     def issues(self) -> DataFrame:
         base = read_table(self.spark, self.base, "issues")
         rows = base.unionByName(self._delta("issues", schemas.ISSUES))
@@ -137,8 +152,13 @@ class LedgerStore:
     def _status(self, ids: DataFrame, is_open: bool) -> DataFrame:
         return ids.select(F.col("id").cast("long"), F.lit(is_open).alias("is_open"))
 
-    def commit_run(self, run: RecordingPass, batch: str, seq: int,
-                   checked: bool = False) -> None:
+    def _publish(self, batch: str, run_start: dt.datetime) -> None:
+        """Record the commit of a batch under the next number: later batches win."""
+        last = self.commits().agg(F.max("seq")).first()[0] or 0
+        marker = self.spark.createDataFrame([(batch, last + 1, run_start)], COMMITS)
+        marker.coalesce(1).write.mode("append").parquet(self._path("commits"))
+
+    def commit_run(self, run: RecordingPass, batch: str, checked: bool = False) -> None:
         """Write every delta of ``run`` under ``batch``, then publish the commit.
 
         Safe to call again after a failure anywhere: each write replaces the batch's
@@ -165,11 +185,9 @@ class LedgerStore:
             done = [pool.submit(self._write, df, name, batch, parts) for df, name, parts in writes]
             for future in done:
                 future.result()
-        marker = self.spark.createDataFrame(
-            [(batch, int(seq), run.run_start)], COMMITS)
-        marker.write.mode("append").parquet(self._path("commits"))
+        self._publish(batch, run.run_start)
 
-    def record_status(self, table: str, changes: DataFrame, batch: str, seq: int) -> None:
+    def record_status(self, table: str, changes: DataFrame, batch: str) -> None:
         """Commit (id, is_open) changes of ``issues`` or ``quarantine`` as one batch: an
         update by id, visible through :meth:`issues` / :meth:`quarantine` once committed.
         Used for closing filled gaps (resolve_issues) and copying issue states to
@@ -179,29 +197,29 @@ class LedgerStore:
         name = {"issues": "issue_status", "quarantine": "quarantine_status"}[table]
         self._write(changes.select(F.col("id").cast("long"), F.col("is_open").cast("boolean")),
                     name, batch, [])
-        marker = self.spark.createDataFrame(
-            [(batch, int(seq), dt.datetime(1970, 1, 1))], COMMITS)
-        marker.write.mode("append").parquet(self._path("commits"))
+        self._publish(batch, dt.datetime(1970, 1, 1))
 
-    def resolve_filled_gaps(self, batch: str, seq: int) -> None:
+    def resolve_filled_gaps(self, batch: str) -> None:
         """Close the open gap issues whose number has reached the ledger."""
         was_open = self.issues().filter("is_open").select("id")
         closed = resolve_issues(self.issues(), self.deliveries()).filter(~F.col("is_open"))
-        self.record_status("issues", closed.join(was_open, "id", "left_semi"), batch, seq)
+        self.record_status("issues", closed.join(was_open, "id", "left_semi"), batch)
 
-    def cascade_quarantine_status(self, batch: str, seq: int) -> None:
+    def cascade_quarantine_status(self, batch: str) -> None:
         """Give quarantine rows the open flag of the issue they belong to."""
         changed = cascade_status(self.quarantine(), self.issues()).filter("changed")
-        self.record_status("quarantine", changed, batch, seq)
+        self.record_status("quarantine", changed, batch)
 
     def refresh_monthly_report(self, batch: str) -> None:
         """Rewrite only the months that a committed batch touched, from the committed ledger."""
         if not self._exists("deliveries"):
             return
         months = (self.spark.read.schema("year int, month int, batch string")
-                  .parquet(self._path("deliveries")).filter(F.col("batch") == batch).select("year", "month"))
-        listing = reports.monthly_listing(reports.in_months(self.deliveries(), months))
-        write_monthly_report(listing, self._path("reports/monthly"))
+                  .parquet(self._path("deliveries")).filter(F.col("batch") == batch)
+                  .select("year", "month").distinct())
+        if not months.isEmpty():
+            write_monthly_report(reports.monthly_listing(self.deliveries_in(months)),
+                                 self._path("reports/monthly"))
 
 
 def write_monthly_report(listing: DataFrame, path: str) -> None:
@@ -235,20 +253,23 @@ def write_review(rejected: DataFrame, path: str) -> None:
     rejected.write.mode("overwrite").parquet(path)
 
 
-def run_batch(store: LedgerStore, inbox: DataFrame, run_start: dt.datetime, batch: str,
-              seq: int, extracted: DataFrame | None = None) -> bool:
-    """One committed recording pass of ``inbox`` against the store's committed state,
-    followed by the refresh of the touched monthly report partitions.  The pass's own
-    intermediate tables are removed once the batch is committed.  Returns False when the
-    batch was already committed; its months are then refreshed all the same, as an earlier
-    run may have stopped in between."""
-    if store.committed(batch):
-        store.refresh_monthly_report(batch)
-        return False
+def run_batch(store: LedgerStore, inbox: DataFrame, run_start: dt.datetime, batch: str) -> bool:
+    """One committed recording pass of ``inbox``, see :func:`commit_pass`."""
+    def record(state: dict[str, DataFrame]) -> RecordingPass:
+        return RecordingPass(inbox, run_start=run_start, **state)
+
+    return commit_pass(store, record, batch)
+
+
+def commit_pass(store: LedgerStore, record: Callable[[dict[str, DataFrame]], RecordingPass],
+                batch: str) -> bool:
+    """Commit what ``record`` makes of the store's state (deliveries, issues, quarantine, fleet),
+    then refresh the touched monthly report partitions.  The pass's own intermediate tables are
+    removed once the batch is committed.  Returns False when the batch was already committed;
+    its months are then refreshed all the same, as an earlier run may have stopped in between."""
+    fresh = not store.committed(batch)
     with lineage_scope(store.spark):
-        state = store.state()
-        run = RecordingPass(inbox, state["deliveries"], state["issues"], state["quarantine"],
-                            state["fleet"], run_start, extracted)
-        store.commit_run(run, batch, seq, checked=True)
+        if fresh:
+            store.commit_run(record(store.state()), batch, checked=True)
         store.refresh_monthly_report(batch)
-    return True
+    return fresh

@@ -1,17 +1,18 @@
-"""Incremental recording: the inbox as a file stream, one drop folder at a time.
+"""Incremental recording: the inbox as a file stream.
 
-Each micro-batch holds newly arrived inbox files.  Its files are grouped by drop folder
-(the parent folder of the path); drops are recorded one after another, in order of their
-earliest arrival, each as one committed recording pass whose run start is the drop's
-latest arrival time and whose state includes everything earlier drops committed.
+Each micro-batch holds newly arrived inbox files.  They are grouped by drop folder (the parent
+folder of the path) and recorded in one pass that equals recording the drops one after another, in
+order of their earliest arrival, each with the drop's latest arrival time as its start.
 
 Restarts are safe at any point:
 
 * the stream's checkpoint remembers which files were consumed, so a restart resumes with
   the first micro-batch that did not finish;
-* a drop's files are committed under their folder and micro-batch; a replayed micro-batch
-  skips committed drops and rewrites (replaces) the partial output of an unfinished one.
-  Files that reach a drop in a later micro-batch are recorded then.
+* a micro-batch is committed as a whole; a replay skips a committed one and rewrites (replaces)
+  the partial output of an unfinished one.
+
+By default a micro-batch takes all files that have arrived, so that no drop is split.  Files that
+reach a drop later are recorded in a later micro-batch, as a drop of their own.
 """
 
 from __future__ import annotations
@@ -20,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ddtledger import schemas
+from ddtledger.plans.drops import DropsPass
 from ddtledger.plans.ingest import extracted_fields
-from ddtledger.session import lineage_scope
 from ddtledger.sources.inbox import page_explode
-from ddtledger.sources.store import LedgerStore, run_batch
+from ddtledger.sources.store import LedgerStore, commit_pass
 
 BINARY_FILES = "path string, modificationTime timestamp, length long, content binary"
 
@@ -33,41 +34,46 @@ def drop_of(path) -> F.Column:
     return F.regexp_extract(path, r"^(.*)/[^/]*\z", 1)
 
 
-def read_inbox_stream(spark: SparkSession, listing_dir: str, files_per_trigger: int = 1,
+def read_inbox_stream(spark: SparkSession, listing_dir: str, files_per_trigger: int | None = None,
                       binary: bool = False) -> DataFrame:
     """Inbox files as a stream.  ``binary=True`` reads the files themselves (one drop
     sub-folder per arrival) with the binary-file source; otherwise ``listing_dir`` holds
     Parquet listings with the inbox schema, one file per arrival."""
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
     if binary:
         raw = (spark.readStream.format("binaryFile").schema(BINARY_FILES)
                .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.pdf*")
-               .option("maxFilesPerTrigger", files_per_trigger).load(listing_dir))
+               .options(**limit).load(listing_dir))
         return raw.select("path", F.col("modificationTime").cast("timestamp_ntz")
                           .alias("modification_time"), "length", "content")
-    return (spark.readStream.schema(schemas.INBOX)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(listing_dir))
+    return spark.readStream.schema(schemas.INBOX).options(**limit).parquet(listing_dir)
 
 
 def record_drops(store: LedgerStore):
-    """A ``foreachBatch`` function recording each drop of a micro-batch in order."""
+    """A ``foreachBatch`` function recording all drops of a micro-batch in one pass."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        drops = (batch.groupBy(drop_of(F.col("path")).alias("drop"))
+        drops = (batch.groupBy(drop_of(F.col("path")).alias("folder"))
                  .agg(F.min("modification_time").alias("first"),
                       F.max("modification_time").alias("last"))
-                 .orderBy("first", "drop").collect())
-        with lineage_scope(store.spark):
-            fields = extracted_fields(page_explode(batch))  # once for all drops
-            for place, drop in enumerate(drops):
-                here = drop_of(F.col("path")) == drop["drop"]
-                run_batch(store, batch.filter(here), drop["last"], f"{epoch_id}:{drop['drop']}",
-                          (epoch_id << 32) + place, fields.filter(here))
+                 .orderBy("first", "folder").collect())  # one row per folder
+        numbers = store.spark.createDataFrame(
+            [(d["folder"], i) for i, d in enumerate(drops, start=1)], "folder string, drop int")
+
+        def record(state: dict[str, DataFrame]) -> DropsPass:
+            fields = extracted_fields(page_explode(batch)).withColumn("folder", drop_of(F.col("path")))
+            return DropsPass(batch, run_start=drops[-1]["last"], starts=[d["last"] for d in drops],
+                             extracted=fields.join(numbers, "folder").drop("folder"), **state)
+
+        if drops:
+            commit_pass(store, record, str(epoch_id))
 
     return handle
 
 
 def incremental_ingest(spark: SparkSession, listing_dir: str, store: LedgerStore,
-                       checkpoint: str, binary: bool = False, files_per_trigger: int = 1):
+                       checkpoint: str, binary: bool = False,
+                       files_per_trigger: int | None = None):
     """Record every inbox file not yet consumed, then stop (``availableNow``).
 
     ``checkpoint`` is the stream's own progress folder (on shared storage).  Returns the

@@ -13,7 +13,7 @@ from ddtledger.sources import store as S
 from ddtledger.sources.tables import read_inbox
 from ddtledger.operators.issues import cascade_status, resolve_issues
 from ddtledger.sources.inbox import page_explode
-from ddtledger.streaming.incremental import drop_of, incremental_ingest
+from ddtledger.streaming.incremental import drop_of, incremental_ingest, record_drops
 from tests import models
 
 RUN_START = dt.datetime(2026, 2, 1)
@@ -37,8 +37,8 @@ def test_replayed_and_crashed_batches_write_once(spark, data_dir, scratch_dir, m
     folder = f"{data_dir}/sf0.001"
     inbox = read_inbox(spark, folder)
     clean = S.LedgerStore(spark, folder, os.path.join(scratch_dir, "clean"))
-    assert S.run_batch(clean, inbox, RUN_START, "run-1", 1)
-    assert not S.run_batch(clean, inbox, RUN_START, "run-1", 1)
+    assert S.run_batch(clean, inbox, RUN_START, "run-1")
+    assert not S.run_batch(clean, inbox, RUN_START, "run-1")
     expected = snapshot(clean)
     assert len(expected[0]) > spark.read.parquet(f"{folder}/deliveries.parquet").count()
 
@@ -52,11 +52,11 @@ def test_replayed_and_crashed_batches_write_once(spark, data_dir, scratch_dir, m
 
     monkeypatch.setattr(S.LedgerStore, "_write", failing_write)
     with pytest.raises(RuntimeError):
-        S.run_batch(crashed, inbox, RUN_START, "run-1", 1)
+        S.run_batch(crashed, inbox, RUN_START, "run-1")
     assert not crashed.committed("run-1")
     assert crashed.deliveries().count() == spark.read.parquet(f"{folder}/deliveries.parquet").count()
     monkeypatch.setattr(S.LedgerStore, "_write", real_write)
-    S.run_batch(crashed, inbox, RUN_START, "run-1", 1)
+    S.run_batch(crashed, inbox, RUN_START, "run-1")
     assert snapshot(crashed) == expected
 
 
@@ -81,6 +81,26 @@ def stage(spark, inbox, drops, listing):
             os.utime(os.path.join(target, f), (first.timestamp(), first.timestamp()))
 
 
+def model_steps(listing):
+    """(rows, run start) of each drop, in order of arrival."""
+    drops = listing.groupby(listing["path"].str.extract(r"^(.*)/[^/]*$")[0])
+    order = sorted(drops, key=lambda d: (d[1]["modification_time"].min(), d[0]))
+    return [(models.rows_of(rows), rows["modification_time"].max().to_pydatetime())
+            for _, rows in order]
+
+
+def test_drops_recorded_together_equal_drops_one_after_another(spark, data_dir, scratch_dir):
+    folder = f"{data_dir}/sf0.001"
+    store = S.LedgerStore(spark, folder, os.path.join(scratch_dir, "together"))
+    record_drops(store)(read_inbox(spark, folder), 0)
+    tables = {t: pd.read_parquet(f"{folder}/{t}.parquet")
+              for t in ["inbox_files", "deliveries", "issues", "quarantine", "fleet"]}
+    steps = model_steps(tables["inbox_files"])
+    expected = models.recording_drops(tables, steps)
+    assert len(steps) > 9 and len({row[3] for row in expected}) > 3
+    assert sorted(map(tuple, store.outcomes().collect()), key=str) == sorted(expected, key=str)
+
+
 def test_stream_restarts_equal_one_uninterrupted_run(spark, data_dir, scratch_dir):
     folder = f"{data_dir}/sf0.001"
     inbox, drops = first_drops(spark, folder, 3)
@@ -100,10 +120,7 @@ def test_stream_restarts_equal_one_uninterrupted_run(spark, data_dir, scratch_di
               for t in ["inbox_files", "deliveries", "issues", "quarantine", "fleet"]}
     listing = tables["inbox_files"]
     folders = listing["path"].str.extract(r"^(.*)/[^/]*$")[0]
-    steps = []
-    for name, _ in drops:
-        rows = models.rows_of(listing[folders == name])
-        steps.append((rows, max(r["modification_time"] for r in rows).to_pydatetime()))
+    steps = model_steps(listing[folders.isin([name for name, _ in drops])])
     expected = models.recording_drops(tables, steps)
     assert sorted(outcomes, key=str) == sorted(expected, key=str)
 
@@ -114,7 +131,7 @@ def test_committed_run_removes_its_own_lineage_tables(spark, data_dir, scratch_d
     local = checkpoint_dir(spark).replace("file:", "")
     before = set(os.listdir(local)) if os.path.isdir(local) else set()
     store = S.LedgerStore(spark, folder, os.path.join(scratch_dir, "tidy"))
-    assert S.run_batch(store, read_inbox(spark, folder), RUN_START, "run-1", 1)
+    assert S.run_batch(store, read_inbox(spark, folder), RUN_START, "run-1")
     after = set(os.listdir(local))
     assert after - before == set()
     assert store.outcomes().count() > 0
@@ -146,8 +163,8 @@ def test_status_changes_are_written_back_by_id(spark, data_dir, scratch_dir):
                .filter("changed").collect()}
     assert True in changed.values()  # rows are reopened, too
     for _ in range(2):  # a second run changes nothing
-        store.resolve_filled_gaps("gaps", 1)
-        store.cascade_quarantine_status("cascade", 2)
+        store.resolve_filled_gaps("gaps")
+        store.cascade_quarantine_status("cascade")
         still_open = {r.id for r in store.issues().filter("is_open").select("id").collect()}
         assert not filled & still_open
         now = {r.id: r.is_open for r in store.quarantine().select("id", "is_open").collect()}
