@@ -195,7 +195,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, width: int = 10) -> Dat
     """The rows of ``docs`` without any phrase of the items."""
     key = F.struct("doc_id", F.xxhash64("text").alias("text"))
     keyed = docs.select(key.alias("doc_id"), "text")
-    hit = contamination(keyed, items, width).where("n_hit > 0").select(F.col("doc_id").alias("hit"))
+    hit = contamination(keyed, items, width).where("n_hit > 0").select(F.col("doc_id").alias("_hit"))
     return (docs.withColumn("_key", key).join(cut_lineage(hit.distinct()),
-                                              F.col("_key").eqNullSafe(F.col("hit")), "left_anti")
+                                              F.col("_key").eqNullSafe(F.col("_hit")), "left_anti")
             .drop("_key"))
