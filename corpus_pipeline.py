@@ -42,8 +42,9 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that the sources reach their target weights."""
-    taken = mixing.mix_sources(docs, mixing.word_count(F.col("text")))
-    return mixing.repeat_documents(taken).select(docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("of"), "doc_id", "source")
+    taken = mixing.mix_sources(rows, mixing.word_count(F.col("of.text")))
+    return mixing.repeat_documents(taken).select("of.*")
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
