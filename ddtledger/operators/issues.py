@@ -17,6 +17,13 @@ def open_discards(issues: DataFrame) -> DataFrame:
                                ("doc_number", "doc_type", "doc_date", "reason", "source", "page")])
 
 
+def discarded_pages(issues: DataFrame) -> DataFrame:
+    """source, page of every page that a DISCARD issue names, open or closed."""
+    parsed = IS.parse_discard(F.col("text"))
+    return (issues.filter(F.col("kind") == IS.KIND_DISCARD)
+            .select(parsed["source"].alias("source"), parsed["page"].alias("page")))
+
+
 def open_gaps(issues: DataFrame) -> DataFrame:
     """id, doc_number, year of open GAP issues."""
     rows = issues.filter((F.col("kind") == IS.KIND_GAP) & F.col("is_open"))

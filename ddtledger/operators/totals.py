@@ -15,33 +15,39 @@ from ddtledger.operators.reports import month_calendar
 SUMS = ["litres", "kilograms", "unassigned"]
 
 
+def by_unit(rows: DataFrame) -> DataFrame:
+    """``rows`` with their quantity under the name of their unit, and 0 under the others."""
+    name = F.when(F.col("unit") == "L", "litres").when(F.col("unit") == "KG", "kilograms")
+    return rows.select("*", *[
+        F.when(F.coalesce(name, F.lit("unassigned")) == s, F.col("quantity").cast("long"))
+        .otherwise(0).alias(s) for s in SUMS])
+
+
 def with_quantities(deliveries: DataFrame, units: DataFrame) -> DataFrame:
-    """Ledger rows with their quantity under the name of its unit, and 0 under the others."""
-    unit = units.groupBy(F.col("delivery_id").alias("id")).agg(
-        F.bool_or(F.col("unit") == "L").alias("_l"), F.bool_or(F.col("unit") == "KG").alias("_kg"))
-    name = F.when(F.col("_l"), "litres").when(F.col("_kg"), "kilograms").otherwise("unassigned")
-    rows = deliveries.join(unit, "id", "left").withColumn("_unit", name)
-    return rows.select(*deliveries.columns, *[
-        F.when(F.col("_unit") == s, F.col("quantity").cast("long")).otherwise(0).alias(s)
-        for s in SUMS])
+    """Ledger rows with their quantities by unit."""
+    unit = units.groupBy(F.col("delivery_id").alias("id")).agg(F.max("unit").alias("unit"))
+    return by_unit(deliveries.join(unit, "id", "left"))
 
 
 def _sums() -> list[Column]:
     return [F.sum(s).alias(s) for s in SUMS]
 
 
-def daily_totals(deliveries: DataFrame, units: DataFrame) -> DataFrame:
-    """year, month, day, litres, kilograms, unassigned for every calendar day of each month
-    with a delivery; days without deliveries have zeros."""
-    dated = deliveries.filter(F.col("delivery_date").isNotNull())
-    sums = (with_quantities(dated, units).groupBy(F.col("delivery_date").alias("day"))
-            .agg(*_sums()))
-    months = dated.select(F.year("delivery_date").alias("year"),
-                          F.month("delivery_date").alias("month"))
+def daily_sums(rows: DataFrame) -> DataFrame:
+    """year, month, day, litres, kilograms, unassigned for every calendar day of each month with a
+    delivery; ``rows`` has delivery_date and the quantities by unit."""
+    dated = rows.filter(F.col("delivery_date").isNotNull())
+    sums = dated.groupBy(F.col("delivery_date").alias("day")).agg(*_sums())
+    months = sums.select(F.year("day").alias("year"), F.month("day").alias("month"))
     return (month_calendar(months).join(sums, "day", "left")
             .select("year", "month", "day", *[F.coalesce(s, F.lit(0)).alias(s) for s in SUMS]))
 
 
+def daily_totals(deliveries: DataFrame, units: DataFrame) -> DataFrame:
+    """The sums of each day over the whole ledger; days without deliveries have zeros."""
+    return daily_sums(with_quantities(deliveries, units))
+
+
 def customer_statement(deliveries: DataFrame, units: DataFrame) -> DataFrame:
     """company, year, month (of delivery_date), site, deliveries, litres, kilograms, unassigned:
     one row per site and one for all sites of a company's month, with site NULL.

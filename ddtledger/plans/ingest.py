@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 from ddtledger.functions import issues as IS
 from ddtledger.functions import patterns as P
 from ddtledger.functions import text as TX
-from ddtledger.operators import dedup, extract, plates, repair, reports, sequences
+from ddtledger.operators import (conflicts, dedup, extract, plates, repair, reports, sequences,
+                                 totals)
 from ddtledger.operators import issues as ops_issues
 from ddtledger.operators.ranking import positions
 from ddtledger.session import cut_lineage, ntz
@@ -355,6 +356,25 @@ class RecordingPass:
         return reports.monthly_report(reports.in_months(self.deliveries_after,
                                                         self.touched_months))
 
+    @property
+    def new_units(self) -> DataFrame:
+        """delivery_id, unit of the records added to the ledger, as read on their own pages."""
+        return (self.ledger_rows.select("path", "page", F.col("id").alias("delivery_id"))
+                .join(self.fields.select("path", "page", "unit"), ["path", "page"])
+                .select("delivery_id", "unit"))
+
+    def daily_totals_refresh(self, units: DataFrame) -> DataFrame:
+        """The daily totals of every touched month, old and new ledger rows together."""
+        columns = ["delivery_date", *totals.SUMS]
+        old = totals.with_quantities(reports.in_months(self.deliveries, self.touched_months), units)
+        new = totals.by_unit(self.kept.join(self.fields.select("path", "page", "unit"),
+                                            ["path", "page"]))
+        return totals.daily_sums(old.select(columns).unionByName(new.select(columns)))
+
+    def duplicate_conflicts(self) -> DataFrame:
+        """How each page rejected as a duplicate differs from the rows that block it."""
+        return conflicts.duplicate_conflicts(self.decisions, self.deliveries, self.order)
+
     def rejected_page_export(self) -> DataFrame:
         """path, page, name, text, reason of every quarantined or duplicate page."""
         rejected = (self.outcomes.filter(F.col("outcome").isin("quarantined", "duplicate"))
@@ -395,6 +415,33 @@ class RecordingPass:
         return open_rows.join(best, "id", "left").select("id", "source", state.alias("state"))
 
 
+@dataclass
+class ResumedPass(RecordingPass):
+    """The recording pass after a stopped run.  Pages that it had ``finished`` change nothing."""
+
+    finished: DataFrame | None = None
+
+    def outcome_rows(self) -> DataFrame:
+        return super().outcome_rows().unionByName(self.finished.select(
+            "path", "source", "page", F.lit("finished").alias("outcome"),
+            F.lit(None).cast("string").alias("reason")))
+
+
+def resumed_pass(inbox: DataFrame, deliveries: DataFrame, issues: DataFrame, quarantine: DataFrame,
+                 fleet: DataFrame, run_start: dt.datetime) -> ResumedPass:
+    """Record the inbox and the files that a stopped run left claimed.
+
+    A page of such a file is finished if the ledger holds it or a DISCARD issue names it."""
+    inbox = IB.with_stranded(inbox)
+    fields = extracted_fields(IB.page_explode(inbox))
+    claimed = fields.join(inbox.where("stranded").select("path"), "path", "left_semi")
+    known = deliveries.select("source", "page").unionByName(ops_issues.discarded_pages(issues))
+    finished = cut_lineage(claimed.select("path", "source", "page")
+                           .join(known, ["source", "page"], "left_semi"))
+    left = fields.join(finished.select("path", "page"), ["path", "page"], "left_anti")
+    return ResumedPass(inbox, deliveries, issues, quarantine, fleet, run_start, left, finished)
+
+
 def recording_pass(state: dict[str, DataFrame], run_start: dt.datetime) -> RecordingPass:
     """Build the recording pass over ``state`` (inbox_files, deliveries, issues,
     quarantine, fleet)."""

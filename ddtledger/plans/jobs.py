@@ -15,10 +15,10 @@ from ddtledger.functions import display
 from ddtledger.operators import (audits, dedup, extract, history, plates, repair, reports, sequences,
                                  totals)
 from ddtledger.operators import issues as ops_issues
-from ddtledger.plans.ingest import RecordingPass, recording_pass
+from ddtledger.plans.ingest import RecordingPass, recording_pass, resumed_pass
 from ddtledger.sources import inbox as IB
 from ddtledger.session import cut_lineage
-from ddtledger.sources.tables import read_inbox, read_state, read_table
+from ddtledger.sources.tables import read_inbox, read_state, read_table, search
 
 # Start time of the run the jobs below simulate; one value for the whole run.
 RUN_START = dt.datetime(2026, 2, 1, 0, 0, 0)
@@ -194,6 +194,20 @@ def quarantine_resolution(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).quarantine_resolution()
 
 
+def resume_run(spark: SparkSession, folder: str, run_start=RUN_START) -> DataFrame:
+    """Outcome of every page when the run also takes the files that a stopped run left claimed."""
+    state = read_state(spark, folder)
+    return resumed_pass(state.pop("inbox_files"), run_start=run_start, **state).outcome_rows()
+
+
+def duplicate_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder).duplicate_conflicts()
+
+
+def daily_totals_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    return _run(spark, folder).daily_totals_refresh(read_table(spark, folder, "delivery_units"))
+
+
 # -- sequences and gaps -----------------------------------------------------------------
 
 def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -364,3 +378,20 @@ def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
 def customer_statement(spark: SparkSession, folder: str) -> DataFrame:
     return totals.customer_statement(_deliveries(spark, folder),
                                      read_table(spark, folder, "delivery_units"))
+
+
+SITE_SEARCH = """
+SELECT d.id, d.doc_number, d.doc_date, d.company, d.site, d.quantity, u.unit, d.delivery_date, d.plate
+FROM {deliveries} d LEFT JOIN {delivery_units} u ON u.delivery_id = d.id
+WHERE d.site = :site AND d.delivery_date BETWEEN :first AND :last"""
+
+
+def ledger_search(spark: SparkSession, folder: str, site: str | None = None,
+                  first=dt.date(2024, 1, 1), last=dt.date(2024, 12, 31)) -> DataFrame:
+    """The deliveries to a site in a period; by default to the busiest site whose name has an
+    apostrophe."""
+    if site is None:
+        busiest = (_deliveries(spark, folder).where(F.col("site").contains("'")).groupBy("site")
+                   .count().orderBy(F.desc("count"), "site").first())
+        site = busiest and busiest["site"]
+    return search(spark, folder, SITE_SEARCH, {"site": site, "first": first, "last": last})

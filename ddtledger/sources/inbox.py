@@ -25,21 +25,34 @@ def read_inbox_dir(spark: SparkSession, inbox_dir: str) -> DataFrame:
         F.col("content"))
 
 
+def _named(inbox: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the files with their source: a column of that name, else the base name."""
+    source = F.col("source") if "source" in inbox.columns else TX.base_name(F.col("path"))
+    return inbox.select("path", source.alias("source"), *columns)
+
+
+def with_stranded(inbox: DataFrame) -> DataFrame:
+    """The inbox with files left claimed by a stopped run under their valid source name, so that a
+    recording pass takes them along; ``stranded`` marks them and ``path`` stays as stored."""
+    name = TX.base_name(F.col("path"))
+    stranded = name.rlike(P.CLAIMED_FILE_NAME)
+    return inbox.withColumn("stranded", stranded).withColumn("source", F.when(
+        stranded, F.regexp_replace(name, r"\.recording$", "")).otherwise(name))
+
+
 def inbox_scan(inbox: DataFrame) -> DataFrame:
     """Files whose base name follows the delivery-note naming rule (case-sensitive).
 
     Output: path, source (base name), modification_time, length.  The same name arriving
     in two drop folders gives two rows.
     """
-    named = inbox.select("path", TX.base_name(F.col("path")).alias("source"),
-                         "modification_time", "length")
+    named = _named(inbox, "modification_time", "length")
     return named.filter(TX.is_valid_file_name(F.col("source")))
 
 
 def valid_files(inbox: DataFrame) -> DataFrame:
     """Like :func:`inbox_scan` but keeps the content for page splitting."""
-    named = inbox.select("path", TX.base_name(F.col("path")).alias("source"),
-                         "modification_time", "length", "content")
+    named = _named(inbox, "modification_time", "length", "content")
     return named.filter(TX.is_valid_file_name(F.col("source")))
 
 
@@ -124,17 +137,6 @@ def stranded_files(inbox: DataFrame, deliveries: DataFrame) -> DataFrame:
 
 
 
-def reclaim_stranded(inbox: DataFrame) -> DataFrame:
-    """Files left claimed by a stopped run, handed back under their valid names (the
-    '.recording' ending dropped) so the next recording pass reads them.  Pages of theirs
-    that already reached the ledger are then caught by the provenance check and are not
-    recorded twice."""
-    claimed = inbox.withColumn("_name", TX.base_name(F.col("path"))).filter(
-        F.col("_name").rlike(P.CLAIMED_FILE_NAME))
-    return claimed.select(F.regexp_replace("path", r"\.recording$", "").alias("path"),
-                          "modification_time", "length", "content")
-
-
 # Independent DuckDB statements of the same results (RE2 patterns, ASCII digits).
 
 INBOX_SCAN_SQL = r"""

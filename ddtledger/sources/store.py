@@ -10,6 +10,8 @@ Layout under ``root`` (a shared folder):
 * ``quarantine_status/`` (id, is_open) changes of quarantine rows, partitioned by batch;
 * ``rejected/``          rejected pages for review, partitioned by batch;
 * ``outcomes/``          the outcome of every page, partitioned by batch;
+* ``delivery_units/``    the unit of each appended ledger row, partitioned by batch;
+* ``reports/daily/``     the totals of each day, partitioned by year and month;
 * ``reports/monthly/``   the monthly listing, partitioned by year and month;
 * ``reports/trips/``     the side-by-side trips sheet, partitioned by year;
 * ``commits/``           one row per committed batch, written last.
@@ -33,9 +35,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ddtledger import schemas
-from ddtledger.operators import reports
+from ddtledger.operators import reports, totals
 from ddtledger.operators.issues import cascade_status, resolve_issues
-from ddtledger.plans.ingest import RecordingPass
+from ddtledger.plans.ingest import RecordingPass, resumed_pass
 from ddtledger.session import lineage_scope
 from ddtledger.sources.tables import read_table
 
@@ -129,6 +131,10 @@ class LedgerStore:
         rows = base.unionByName(self._delta("quarantine", schemas.QUARANTINE))
         return self._with_status(rows, "quarantine_status")
 
+    def units(self) -> DataFrame:
+        base = read_table(self.spark, self.base, "delivery_units")
+        return base.unionByName(self._delta("delivery_units", schemas.DELIVERY_UNITS))
+
     def fleet(self) -> DataFrame:
         return read_table(self.spark, self.base, "fleet")
 
@@ -174,6 +180,7 @@ class LedgerStore:
                   .withColumn("month", F.month("delivery_date")))
         writes = [
             (ledger, "deliveries", ["year", "month"]),
+            (run.new_units, "delivery_units", []),
             (run.issue_append(), "issues", []),
             (self._status(run.closed_issue_ids, False), "issue_status", []),
             (run.quarantine_append(), "quarantine", []),
@@ -210,16 +217,18 @@ class LedgerStore:
         changed = cascade_status(self.quarantine(), self.issues()).filter("changed")
         self.record_status("quarantine", changed, batch)
 
-    def refresh_monthly_report(self, batch: str) -> None:
-        """Rewrite only the months that a committed batch touched, from the committed ledger."""
+    def refresh_reports(self, batch: str) -> None:
+        """Rewrite the listing and the daily totals of the months that a committed batch touched,
+        from the committed ledger."""
         if not self._exists("deliveries"):
             return
         months = (self.spark.read.schema("year int, month int, batch string")
                   .parquet(self._path("deliveries")).filter(F.col("batch") == batch)
                   .select("year", "month").distinct())
         if not months.isEmpty():
-            write_monthly_report(reports.monthly_listing(self.deliveries_in(months)),
-                                 self._path("reports/monthly"))
+            rows = self.deliveries_in(months)
+            write_monthly_report(reports.monthly_listing(rows), self._path("reports/monthly"))
+            write_daily_totals(totals.daily_totals(rows, self.units()), self._path("reports/daily"))
 
 
 def write_monthly_report(listing: DataFrame, path: str) -> None:
@@ -232,6 +241,13 @@ def write_monthly_report(listing: DataFrame, path: str) -> None:
      .partitionBy("year", "month").parquet(path))
 
 
+def write_daily_totals(days: DataFrame, path: str) -> None:
+    """Write (year, month, day, ...) rows, replacing exactly the months present in ``days``."""
+    (days.repartition("year", "month").sortWithinPartitions("year", "month", "day")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("year", "month").parquet(path))
+
+
 def write_trips_report(trips: DataFrame, path: str) -> None:
     """Write one partition per year that has trips; a rewritten year replaces its own.
     A year's rows are range-split over tasks, so few years still use many writers."""
@@ -248,11 +264,6 @@ def write_text_export(formatted: DataFrame, path: str) -> None:
      .option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
-def write_review(rejected: DataFrame, path: str) -> None:
-    """The rejected pages of a run as a review dataset, one entry per page."""
-    rejected.write.mode("overwrite").parquet(path)
-
-
 def run_batch(store: LedgerStore, inbox: DataFrame, run_start: dt.datetime, batch: str) -> bool:
     """One committed recording pass of ``inbox``, see :func:`commit_pass`."""
     def record(state: dict[str, DataFrame]) -> RecordingPass:
@@ -261,6 +272,16 @@ def run_batch(store: LedgerStore, inbox: DataFrame, run_start: dt.datetime, batc
     return commit_pass(store, record, batch)
 
 
+def resume_batch(store: LedgerStore, inbox: DataFrame, run_start: dt.datetime, batch: str) -> bool:
+    """Like :func:`run_batch`, taking along the files that a stopped run left claimed.  Once
+    committed, these files have outcomes, and no later run takes them again."""
+    def record(state: dict[str, DataFrame]) -> RecordingPass:
+        done = store.outcomes().select("path").where(F.col("path").endswith(".recording")).distinct()
+        return resumed_pass(inbox.join(done, "path", "left_anti"), run_start=run_start, **state)
+
+    return commit_pass(store, record, batch)
+
+
 def commit_pass(store: LedgerStore, record: Callable[[dict[str, DataFrame]], RecordingPass],
                 batch: str) -> bool:
     """Commit what ``record`` makes of the store's state (deliveries, issues, quarantine, fleet),
@@ -271,5 +292,5 @@ def commit_pass(store: LedgerStore, record: Callable[[dict[str, DataFrame]], Rec
     with lineage_scope(store.spark):
         if fresh:
             store.commit_run(record(store.state()), batch, checked=True)
-        store.refresh_monthly_report(batch)
+        store.refresh_reports(batch)
     return fresh

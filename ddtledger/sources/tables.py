@@ -31,3 +31,14 @@ def read_state(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
              ("deliveries", "issues", "quarantine", "fleet")}
     state["inbox_files"] = read_inbox(spark, folder)
     return state
+
+
+def search(spark: SparkSession, folder: str, query: str, values: dict[str, object]) -> DataFrame:
+    """Answer a caller's query over the stored tables.
+
+    The query names tables in braces and values with a colon, for example
+    ``SELECT * FROM {deliveries} WHERE site = :site``.  A value is bound as a literal and never
+    becomes part of the query's text."""
+    tables = {name: read_table(spark, folder, name) for name in schemas.TABLES
+              if f"{{{name}}}" in query}
+    return spark.sql(query, args=values, **tables)

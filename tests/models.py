@@ -144,6 +144,15 @@ def rows_of(df):
             for r in df.to_dict("records")]
 
 
+def conflict(record, source, page, key, stored):
+    """blockers, identical, differing of a rejected record."""
+    fields = ["doc_number", "doc_type", "doc_date", "company", "site", "quantity", "plate"]
+    rows = [r for r in stored if (r["source"], r["page"]) == (source, page)
+            or (r["doc_number"], r["doc_type"], r["doc_date"].year) == key]
+    return (len(rows), any(all(r[f] == record[f] for f in fields) for r in rows),
+            tuple(f for f in fields if all(r[f] != record[f] for r in rows)))
+
+
 def recording_pass(tables, run_start):
     """Process the inbox page by page, in arrival order, against the stored state."""
     inbox = sorted(rows_of(tables["inbox_files"]), key=lambda r: (r["modification_time"], r["path"]))
@@ -160,7 +169,7 @@ def recording_pass(tables, run_start):
         if q["is_open"]:
             open_q.setdefault(q["source"], q)
     out, ledger, raised, closed_q = [], [], [], set()
-    summary, rejected, refs, held = {}, [], {}, []
+    summary, rejected, refs, held, conflicts = {}, [], {}, [], []
     for f in inbox:
         source = f["path"].rsplit("/", 1)[-1]
         if not FILE_NAME.fullmatch(source):
@@ -194,6 +203,8 @@ def recording_pass(tables, run_start):
                 key = (record["doc_number"], record["doc_type"], record["doc_date"].year)
                 if (source, page) in prov or key in biz:
                     outcome, reason = "duplicate", "QUERY_CHK_DUPLICATE"
+                    conflicts.append((f["path"], page, *conflict(record, source, page, key,
+                                                                 deliveries + ledger)))
                 else:
                     outcome = "accepted" if origin is None else "repaired"
                     reason = None
@@ -260,7 +271,7 @@ def recording_pass(tables, run_start):
     return {"outcomes": out, "ledger": ledger, "raised": raised, "gaps": gaps,
             "closed_quarantine": closed_q, "closed_issues": closed_issues,
             "summary": [(p, *v) for p, v in summary.items()], "rejected": rejected,
-            "resolution": resolution, "held": held}
+            "resolution": resolution, "held": held, "conflicts": conflicts}
 
 
 def recording_drops(tables, drops):
