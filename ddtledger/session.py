@@ -83,17 +83,18 @@ def lineage_scope(spark: SparkSession):
             target.getFileSystem(conf).delete(target, True)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it
     back, so later stages and retries after a lost executor restart from it instead of
     recomputing the whole plan.
 
     A written table is computed once (an eager RDD checkpoint computes its input twice
     unless cached) and carries real size statistics, which lets the planner choose
-    broadcast joins for small intermediates up front."""
+    broadcast joins for small intermediates up front.  ``compression`` names a Parquet codec
+    other than the session's, for large tables that are worth the effort."""
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/ddtledger-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     if _SCOPES:
         _SCOPES[-1].append(path)
     return spark.read.parquet(path)
