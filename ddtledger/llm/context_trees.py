@@ -288,26 +288,29 @@ def score_texts(docs: DataFrame, learns: str, depth: int = DEPTH) -> DataFrame:
     The boolean column ``learns`` marks the training texts; null means no."""
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     docs = docs.drop(*names).withColumn("_learns", F.coalesce(F.col(learns), F.lit(False)))
-    chunked = cut_lineage(_in_chunks(docs))
-    wanted = cut_lineage(_wanted(chunked, depth))
-    counts = cut_lineage(wanted.groupBy("key").agg(F.sum("times").alias("times")))
-    words = counts.where("key < 0").select("key", F.col("times").cast("double").alias("value"))
-    seen = words.agg(F.sum("value"), F.count_if(F.col("value") > 0)).first()
-    total, distinct = int(seen[0] or 0), seen[1]
-    found = words.unionByName(_weighed(counts.where("key >= 0"), depth))
-    answers = wanted.select("_chunk", "key").join(found, "key").select("_chunk", "key", "value")
+    chunked = cut_lineage(_in_chunks(docs), "zstd")
+    wanted = cut_lineage(_wanted(chunked, depth), "zstd")
+    counts = cut_lineage(wanted.groupBy("key").agg(F.sum("times").alias("times")), "zstd")
+    words = counts.where("key < 0")
+    seen = words.agg(F.sum("times"), F.count_if(F.col("times") > 0)).first()
+    total, distinct = seen[0] or 0, seen[1]
+    found = words.unionByName(_weighed(counts.where("key >= 0"), depth), allowMissingColumns=True)
+    answers = (wanted.select("_chunk", "key").join(found, "key")
+               .select("_chunk", "key", "times", F.col("value").cast("float").alias("value")))
     kept = [c for c in docs.columns if c not in ("text", "_learns")]
 
     def score(texts: pa.Table, known: pa.Table) -> pa.Table:
         # a chunk read by two tasks has asked twice
         keys, first = np.unique(known.column("key").to_numpy(), return_index=True)
-        index, value, out = pd.Index(keys), known.column("value").to_numpy()[first], []
+        index, out = pd.Index(keys), []
+        counts = known.column("times").fill_null(0).to_numpy()[first]
+        values = known.column("value").fill_null(0).to_numpy()[first]
         for batch in texts.to_batches():
             for part in slices(batch):
                 keys, bounds = strings(part.column("text"), depth)
-                trees = _row_sums(value[index.get_indexer(keys.view(np.int64))], bounds)
+                trees = _row_sums(values[index.get_indexer(keys.view(np.int64))], bounds)
                 keys, bounds = _word_keys(part.column("text"))
-                times = value[index.get_indexer(keys.view(np.int64))]
+                times = counts[index.get_indexer(keys.view(np.int64))]
                 base = np.log10((times + 0.5) / (total + 0.5 * (distinct + 1)))
                 out.append(pa.Table.from_arrays(
                     [*[part.column(c) for c in kept], pa.array(np.diff(bounds), pa.int64()),
