@@ -156,11 +156,15 @@ def new_gap_alerts(deliveries: DataFrame, open_discards: DataFrame,
                    open_gaps: DataFrame) -> DataFrame:
     """kind 'GAP', text, doc_number, year for each gap not explained by an open discard
     and not already reported by an open gap issue."""
+    return alerts_in(gap_ranges(deliveries, with_month=False), open_discards, open_gaps)
+
+
+def alerts_in(ranges: DataFrame, open_discards: DataFrame, open_gaps: DataFrame) -> DataFrame:
+    """Like :func:`new_gap_alerts`, for ranges of missing numbers that are known already."""
     reported = (open_gaps.select("year", "doc_number")
                 .filter(F.col("year").isNotNull() & F.col("doc_number").isNotNull()))
     excluded = discarded_keys(open_discards).unionByName(reported)
-    gaps = (expand_ranges(gap_ranges(deliveries, with_month=False))
-            .join(excluded, ["year", "doc_number"], "left_anti"))
+    gaps = expand_ranges(ranges).join(excluded, ["year", "doc_number"], "left_anti")
     return gaps.select(F.lit("GAP").alias("kind"), gap_text(F.col("doc_number"), F.col("year"))
                        .alias("text"), "doc_number", "year")
 

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from ddtledger.functions import issues as IS
 from ddtledger.functions import patterns as P
 from ddtledger.functions import text as TX
-from ddtledger.operators import (conflicts, dedup, extract, plates, repair, reports, sequences,
-                                 totals)
+from ddtledger.operators import (conflicts, dedup, extract, numbering, plates, repair, reports,
+                                 sequences, totals)
 from ddtledger.operators import issues as ops_issues
 from ddtledger.operators.ranking import positions
 from ddtledger.session import cut_lineage, ntz
@@ -69,6 +69,8 @@ class RecordingPass:
     run_start: dt.datetime
     #: What :func:`extracted_fields` returns for the inbox, if the caller has it already.
     extracted: DataFrame | None = None
+    #: The stored marks of all recorded numbers (``operators.numbering``), if there are any.
+    marks: DataFrame | None = None
 
     #: Columns that order pages, before path and page.
     order: ClassVar[tuple[str, ...]] = ("modification_time",)
@@ -312,10 +314,26 @@ class RecordingPass:
         new = self.raised_issues.select(F.lit(None).cast("long").alias("id"), "kind", "text",
                                         F.lit(True).alias("is_open"))
         state = old.select("id", "kind", "text", "is_open").unionByName(new)
+        return cut_lineage(sequences.alerts_in(
+            self._missing_ranges(), ops_issues.open_discards(state), ops_issues.open_gaps(state)))
+
+    def _missing_ranges(self) -> DataFrame:
+        """Missing numbers after the run; the ledger is read only if no marks are stored."""
+        if self.marks is not None:
+            return numbering.missing_ranges(self.marks_after)
         ledger = self.deliveries.select("doc_number", "doc_date").unionByName(
             self.kept.select("doc_number", "doc_date"))
-        return cut_lineage(sequences.new_gap_alerts(
-            ledger, ops_issues.open_discards(state), ops_issues.open_gaps(state)))
+        return sequences.gap_ranges(ledger, with_month=False)
+
+    @property
+    def marks_after(self) -> DataFrame:
+        """The marks of all numbers recorded before and by this run."""
+        before = self.marks if self.marks is not None else numbering.number_marks(self.deliveries)
+        return numbering.merged(before.unionByName(numbering.number_marks(self.kept)))
+
+    def numbering_summary(self) -> DataFrame:
+        """The summary of the recorded numbers after the run."""
+        return numbering.numbering_summary(self.marks_after)
 
     def issue_log(self) -> DataFrame:
         """kind, text, path, page of every issue the run raises (gaps without a page)."""
@@ -428,7 +446,8 @@ class ResumedPass(RecordingPass):
 
 
 def resumed_pass(inbox: DataFrame, deliveries: DataFrame, issues: DataFrame, quarantine: DataFrame,
-                 fleet: DataFrame, run_start: dt.datetime) -> ResumedPass:
+                 fleet: DataFrame, run_start: dt.datetime,
+                 marks: DataFrame | None = None) -> ResumedPass:
     """Record the inbox and the files that a stopped run left claimed.
 
     A page of such a file is finished if the ledger holds it or a DISCARD issue names it."""
@@ -439,7 +458,8 @@ def resumed_pass(inbox: DataFrame, deliveries: DataFrame, issues: DataFrame, qua
     finished = cut_lineage(claimed.select("path", "source", "page")
                            .join(known, ["source", "page"], "left_semi"))
     left = fields.join(finished.select("path", "page"), ["path", "page"], "left_anti")
-    return ResumedPass(inbox, deliveries, issues, quarantine, fleet, run_start, left, finished)
+    return ResumedPass(inbox, deliveries, issues, quarantine, fleet, run_start, left, marks,
+                       finished)
 
 
 def recording_pass(state: dict[str, DataFrame], run_start: dt.datetime) -> RecordingPass:

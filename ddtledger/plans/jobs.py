@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ddtledger.functions import display
-from ddtledger.operators import (audits, dedup, extract, history, plates, repair, reports, sequences,
-                                 totals)
+from ddtledger.operators import (audits, dedup, extract, history, plates, proposals, repair, reports,
+                                 rollback, sequences, totals)
 from ddtledger.operators import issues as ops_issues
 from ddtledger.plans.ingest import RecordingPass, recording_pass, resumed_pass
 from ddtledger.sources import inbox as IB
@@ -208,6 +208,11 @@ def daily_totals_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _run(spark, folder).daily_totals_refresh(read_table(spark, folder, "delivery_units"))
 
 
+def numbering_summary_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year and block of 1,000 numbers, what is recorded and missing once the run is over."""
+    return _run(spark, folder).numbering_summary()
+
+
 # -- sequences and gaps -----------------------------------------------------------------
 
 def _deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,6 +296,19 @@ def quarantine_backlog(spark: SparkSession, folder: str) -> DataFrame:
                                          read_table(spark, folder, "issues"))
 
 
+def quarantine_proposals(spark: SparkSession, folder: str) -> DataFrame:
+    return proposals.quarantine_proposals(read_table(spark, folder, "quarantine"),
+                                          _deliveries(spark, folder))
+
+
+def roll_back_runs(spark: SparkSession, folder: str,
+                   since: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """The records to change to take back all runs since a moment; ``LedgerStore.roll_back``
+    applies them."""
+    return rollback.roll_back_runs(_deliveries(spark, folder), read_table(spark, folder, "issues"),
+                                   read_table(spark, folder, "quarantine"), since)
+
+
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return audits.check_constraints(_deliveries(spark, folder),
                                     read_table(spark, folder, "quarantine"))

@@ -4,12 +4,29 @@ from __future__ import annotations
 
 import pytest
 
-from ddtledger.operators import audits, history, issues, repair, reports, sequences, totals
+from ddtledger.operators import (audits, history, issues, numbering, proposals, repair, reports,
+                                 rollback, sequences, totals)
 from ddtledger.plans import jobs
 from ddtledger.sources import inbox
+from ddtledger.sources.tables import read_table
 from tests.oracle_util import assert_same
 
+
+def stored_numbering(spark, folder):
+    """The summary of the ledger as it is, without a run."""
+    return numbering.numbering_summary(numbering.number_marks(read_table(spark, folder, "deliveries")))
+
+
+def gaps_by_marks(spark, folder):
+    marks = numbering.number_marks(read_table(spark, folder, "deliveries"))
+    return sequences.expand_ranges(numbering.missing_ranges(marks)).select("year", "doc_number")
+
+
 CASES = {
+    "numbering_summary": (stored_numbering, numbering.NUMBERING_SUMMARY_SQL),
+    "gaps_by_marks": (gaps_by_marks, sequences.SEQUENCE_GAPS_SQL),
+    "quarantine_proposals": (jobs.quarantine_proposals, proposals.QUARANTINE_PROPOSALS_SQL),
+    "roll_back_runs": (jobs.roll_back_runs, rollback.ROLL_BACK_RUNS_SQL),
     "inbox_scan": (jobs.inbox_scan, inbox.INBOX_SCAN_SQL),
     "lineage_key": (jobs.lineage_key, inbox.LINEAGE_KEY_SQL),
     "stranded_files": (jobs.stranded_files, inbox.STRANDED_FILES_SQL),
