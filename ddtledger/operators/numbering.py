@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Consecutive numbers that one row of the summary covers.
 BLOCK = 1000
 STRETCH = 64
-MARKS = "year int, block int, stretch int, bits long, least int, greatest int, month int"
+MARKS = T.StructType([T.StructField(name, T.LongType() if name == "bits" else T.IntegerType()) for name in
+                      ("year", "block", "stretch", "bits", "least", "greatest", "month")])
 
 
 def merged(marks: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ Layout under ``root`` (a shared folder):
 * ``rejected/``          rejected pages for review, partitioned by batch;
 * ``outcomes/``          the outcome of every page, partitioned by batch;
 * ``delivery_units/``    the unit of each appended ledger row, partitioned by batch;
+* ``numbering/``         the marks of the numbers each batch recorded, partitioned by batch;
+* ``removed/``           the records that roll-backs removed, partitioned by batch;
 * ``reports/daily/``     the totals of each day, partitioned by year and month;
 * ``reports/monthly/``   the monthly listing, partitioned by year and month;
 * ``reports/trips/``     the side-by-side trips sheet, partitioned by year;
@@ -20,7 +22,8 @@ A batch writes all its deltas under its own ``batch`` partition with dynamic par
 overwrite, so a retried batch replaces its earlier partial output instead of adding to it,
 and only then records its commit.  Readers only see committed batches, so a batch's
 writes become visible together.  Updates by id (closing an issue or a quarantine row)
-are status rows; the current flag of an id is its latest status.
+are status rows; the current flag of an id is its latest status.  A removal or a status counts
+only for records of earlier batches, so ids may be given again after a roll-back.
 """
 
 from __future__ import annotations
@@ -35,10 +38,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ddtledger import schemas
-from ddtledger.operators import reports, totals
+from ddtledger.operators import numbering, reports, rollback, totals
 from ddtledger.operators.issues import cascade_status, resolve_issues
 from ddtledger.plans.ingest import RecordingPass, resumed_pass
-from ddtledger.session import lineage_scope
+from ddtledger.session import cut_lineage, lineage_scope
 from ddtledger.sources.tables import read_table
 
 COMMITS = T.StructType([
@@ -46,6 +49,17 @@ COMMITS = T.StructType([
     T.StructField("seq", T.LongType(), False),
     T.StructField("run_start", T.TimestampNTZType(), False),
 ])
+#: year and month say which reports a removed ledger row was in.  A removed run has its number as id.
+REMOVED = T.StructType([
+    T.StructField("table_name", T.StringType(), False),
+    T.StructField("id", T.LongType(), False),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("month", T.IntegerType()),
+])
+#: ``whole`` marks cover the entire ledger and replace those of earlier batches.
+MARKS = T.StructType([*numbering.MARKS.fields, T.StructField("whole", T.BooleanType(), False)])
+SEQ = T.StructField("_seq", T.LongType(), False)
+NO_RUN = dt.datetime(1970, 1, 1)
 STATUS = T.StructType([
     T.StructField("id", T.LongType(), False),
     T.StructField("is_open", T.BooleanType(), False),
@@ -84,32 +98,51 @@ class LedgerStore:
 
     def _delta(self, name: str, schema: T.StructType, partitions: tuple[str, ...] = (),
                where: Column | None = None) -> DataFrame:
-        """Committed rows of a delta folder (partition columns dropped); ``where`` may name the
-        partition columns, so that other partitions are not read."""
+        """Committed rows of a delta folder with the number of their batch, ``_seq``, in place of
+        partition columns; ``where`` may name these, so that other partitions are not read."""
         if not self._exists(name):
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], T.StructType([*schema.fields, SEQ]))
         stored = T.StructType(
             [f for f in schema.fields if f.name not in partitions]
             + [T.StructField(p, T.IntegerType()) for p in partitions]
             + [T.StructField("batch", T.StringType())])
         rows = self.spark.read.schema(stored).parquet(self._path(name))
         rows = rows if where is None else rows.where(where)
-        rows = rows.join(F.broadcast(self.commits().select("batch")), "batch", "left_semi")
-        return rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        rows = rows.join(F.broadcast(self.commits().select("batch", F.col("seq").alias("_seq"))), "batch")
+        return rows.select([F.col(f.name).cast(f.dataType) for f in [*schema.fields, SEQ]])
+
+    def _table(self, name: str, partitions: tuple[str, ...] = (), where: Column | None = None,
+               key: str = "id") -> DataFrame:
+        """The rows of a base table and its committed deltas that no roll-back removed."""
+        base = read_table(self.spark, self.base, name).withColumn("_seq", F.lit(0).cast("long"))
+        delta = self._delta(name, schemas.TABLES[name], partitions, where)
+        removed_from = "deliveries" if name == "delivery_units" else name
+        return self._remaining(base.unionByName(delta), removed_from, key)
+
+    def _remaining(self, rows: DataFrame, name: str, key: str) -> DataFrame:
+        """``rows`` without those that a later batch removed."""
+        if not self._exists("removed"):
+            return rows
+        removed = (self._delta("removed", REMOVED).where(F.col("table_name") == name)
+                   .groupBy(F.col("id").alias("_id")).agg(F.max("_seq").alias("_removed")))
+        return (rows.join(removed, F.col(key) == F.col("_id"), "left")
+                .where(F.col("_removed").isNull() | (F.col("_removed") < F.col("_seq")))
+                .drop("_id", "_removed"))
 
     def _with_status(self, rows: DataFrame, status_name: str) -> DataFrame:
         """Apply the latest committed status of each id."""
         if not self._exists(status_name):
-            return rows
+            return rows.drop("_seq")
         status = (self.spark.read.schema(STATUS).parquet(self._path(status_name))
                   .join(F.broadcast(self.commits().select("batch", "seq")), "batch")
-                  .groupBy("id").agg(F.max_by("is_open", "seq").alias("_status")))
-        return (rows.join(status, "id", "left")
-                .withColumn("is_open", F.coalesce("_status", "is_open")).drop("_status"))
+                  .groupBy("id").agg(F.max_by("is_open", "seq").alias("_status"),
+                                     F.max("seq").alias("_changed")))
+        own = F.when(F.col("_changed") >= F.col("_seq"), F.col("_status"))
+        return (rows.join(status, "id", "left").withColumn("is_open", F.coalesce(own, "is_open"))
+                .drop("_status", "_changed", "_seq"))
 
     def deliveries(self) -> DataFrame:
-        base = read_table(self.spark, self.base, "deliveries")
-        return base.unionByName(self._delta("deliveries", schemas.DELIVERIES, ("year", "month")))
+        return self._table("deliveries", ("year", "month")).drop("_seq")
 
     def deliveries_in(self, months: DataFrame) -> DataFrame:
         """Ledger rows delivered in ``months`` (year, month); only partitions between the first and
@@ -117,36 +150,36 @@ class LedgerStore:
         number = F.col("year") * 12 + F.col("month")
         span = months.agg(F.min(number).alias("first"), F.max(number).alias("last")).first()
         near = (number >= F.lit(span["first"])) & (number <= F.lit(span["last"]))
-        base = read_table(self.spark, self.base, "deliveries")
-        return reports.in_months(base.unionByName(
-            self._delta("deliveries", schemas.DELIVERIES, ("year", "month"), near)), months)
+        return reports.in_months(self._table("deliveries", ("year", "month"), near).drop("_seq"), months)
 
     def issues(self) -> DataFrame:
-        base = read_table(self.spark, self.base, "issues")
-        rows = base.unionByName(self._delta("issues", schemas.ISSUES))
-        return self._with_status(rows, "issue_status")
+        return self._with_status(self._table("issues"), "issue_status")
 
     def quarantine(self) -> DataFrame:
-        base = read_table(self.spark, self.base, "quarantine")
-        rows = base.unionByName(self._delta("quarantine", schemas.QUARANTINE))
-        return self._with_status(rows, "quarantine_status")
+        return self._with_status(self._table("quarantine"), "quarantine_status")
 
     def units(self) -> DataFrame:
-        base = read_table(self.spark, self.base, "delivery_units")
-        return base.unionByName(self._delta("delivery_units", schemas.DELIVERY_UNITS))
+        return self._table("delivery_units", key="delivery_id").drop("_seq")
 
     def fleet(self) -> DataFrame:
         return read_table(self.spark, self.base, "fleet")
 
+    def marks(self) -> DataFrame | None:
+        """The marks of all recorded numbers, or None if no batch has stored them yet."""
+        rows = self._delta("numbering", MARKS)
+        first = rows.where("whole").agg(F.max("_seq")).first()[0]
+        return None if first is None else numbering.merged(rows.where(F.col("_seq") >= first))
+
     def outcomes(self) -> DataFrame:
+        """What became of each page, without the runs taken back."""
         schema = T.StructType([T.StructField(n, t) for n, t in [
             ("path", T.StringType()), ("source", T.StringType()), ("page", T.IntegerType()),
             ("outcome", T.StringType()), ("reason", T.StringType())]])
-        return self._delta("outcomes", schema)
+        return self._remaining(self._delta("outcomes", schema), "runs", "_seq").drop("_seq")
 
     def state(self) -> dict[str, DataFrame]:
         return {"deliveries": self.deliveries(), "issues": self.issues(),
-                "quarantine": self.quarantine(), "fleet": self.fleet()}
+                "quarantine": self.quarantine(), "fleet": self.fleet(), "marks": self.marks()}
 
     # -- writing ----------------------------------------------------------------------
 
@@ -187,12 +220,17 @@ class LedgerStore:
             (self._status(run.closed_quarantine, False), "quarantine_status", []),
             (run.rejected_page_export(), "rejected", []),
             (run.outcome_rows(), "outcomes", []),
+            (run.marks_after.withColumn("whole", F.lit(True)) if run.marks is None else
+             numbering.number_marks(run.kept).withColumn("whole", F.lit(False)), "numbering", []),
         ]
+        self._write_all(writes, batch)
+        self._publish(batch, run.run_start)
+
+    def _write_all(self, writes: list[tuple[DataFrame, str, list[str]]], batch: str) -> None:
         with ThreadPoolExecutor(max_workers=len(writes)) as pool:
             done = [pool.submit(self._write, df, name, batch, parts) for df, name, parts in writes]
             for future in done:
                 future.result()
-        self._publish(batch, run.run_start)
 
     def record_status(self, table: str, changes: DataFrame, batch: str) -> None:
         """Commit (id, is_open) changes of ``issues`` or ``quarantine`` as one batch: an
@@ -204,7 +242,7 @@ class LedgerStore:
         name = {"issues": "issue_status", "quarantine": "quarantine_status"}[table]
         self._write(changes.select(F.col("id").cast("long"), F.col("is_open").cast("boolean")),
                     name, batch, [])
-        self._publish(batch, dt.datetime(1970, 1, 1))
+        self._publish(batch, NO_RUN)
 
     def resolve_filled_gaps(self, batch: str) -> None:
         """Close the open gap issues whose number has reached the ledger."""
@@ -217,18 +255,58 @@ class LedgerStore:
         changed = cascade_status(self.quarantine(), self.issues()).filter("changed")
         self.record_status("quarantine", changed, batch)
 
+    def roll_back(self, since: dt.datetime, batch: str) -> None:
+        """Take back all runs started at or after ``since``, then rebuild the reports of the months
+        that lose rows.  All changes become visible with the commit of ``batch``.
+
+        The next run takes the files again, under a batch name of its own."""
+        with lineage_scope(self.spark):
+            if not self.committed(batch):
+                ledger = self.deliveries()
+                changes = cut_lineage(rollback.roll_back_runs(ledger, self.issues(), self.quarantine(),
+                                                              since))
+                gone = changes.where("action = 'remove'").select("table_name", "id")
+                months = ledger.select(F.lit("deliveries").alias("table_name"), "id",
+                                       F.year("delivery_date").alias("year"),
+                                       F.month("delivery_date").alias("month"))
+                runs = (self.commits().where(F.col("run_start") >= F.lit(since).cast("timestamp_ntz"))
+                        .select(F.lit("runs").alias("table_name"), F.col("seq").alias("id")))
+                kept = ledger.join(gone.where("table_name = 'deliveries'"), "id", "left_anti")
+                reopened = changes.where("action = 'reopen'")
+                self._write_all([
+                    (gone.join(months, ["table_name", "id"], "left")
+                     .unionByName(runs, allowMissingColumns=True), "removed", []),
+                    (self._status(reopened.where("table_name = 'issues'"), True), "issue_status", []),
+                    (self._status(reopened.where("table_name = 'quarantine'"), True),
+                     "quarantine_status", []),
+                    (numbering.number_marks(kept).withColumn("whole", F.lit(True)), "numbering", []),
+                ], batch)
+                self._publish(batch, NO_RUN)
+            self.refresh_reports(batch)
+
     def refresh_reports(self, batch: str) -> None:
-        """Rewrite the listing and the daily totals of the months that a committed batch touched,
-        from the committed ledger."""
-        if not self._exists("deliveries"):
+        """Rewrite the listing and the daily totals of the months in which a committed batch added
+        or removed ledger rows, from the committed ledger."""
+        months = None
+        for name in ("deliveries", "removed"):
+            if self._exists(name):
+                rows = (self.spark.read.schema("year int, month int, batch string")
+                        .parquet(self._path(name)).where((F.col("batch") == batch) & F.col("year").isNotNull())
+                        .select("year", "month"))
+                months = rows if months is None else months.unionByName(rows)
+        if months is None or months.isEmpty():
             return
-        months = (self.spark.read.schema("year int, month int, batch string")
-                  .parquet(self._path("deliveries")).filter(F.col("batch") == batch)
-                  .select("year", "month").distinct())
-        if not months.isEmpty():
-            rows = self.deliveries_in(months)
-            write_monthly_report(reports.monthly_listing(rows), self._path("reports/monthly"))
-            write_daily_totals(totals.daily_totals(rows, self.units()), self._path("reports/daily"))
+        months = months.distinct()
+        rows = self.deliveries_in(months)
+        listing, days = reports.monthly_listing(rows), totals.daily_totals(rows, self.units())
+        write_monthly_report(listing, self._path("reports/monthly"))
+        write_daily_totals(days, self._path("reports/daily"))
+        for year, month in months.join(listing, ["year", "month"], "left_anti").collect():
+            for report, name in ((listing, "monthly"), (days, "daily")):
+                part = f"reports/{name}/year={year}/month={month}"
+                if self._exists(part):  # an empty file in place of the rows that are gone
+                    (report.where("false").drop("year", "month").write.mode("overwrite")
+                     .parquet(self._path(part)))
 
 
 def write_monthly_report(listing: DataFrame, path: str) -> None:

@@ -49,8 +49,9 @@ def read_inbox_stream(spark: SparkSession, listing_dir: str, files_per_trigger:
     return spark.readStream.schema(schemas.INBOX).options(**limit).parquet(listing_dir)
 
 
-def record_drops(store: LedgerStore):
-    """A ``foreachBatch`` function recording all drops of a micro-batch in one pass."""
+def record_drops(store: LedgerStore, name: str = ""):
+    """A ``foreachBatch`` function recording all drops of a micro-batch in one pass, as the batch
+    called ``name`` and the micro-batch's number."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         drops = (batch.groupBy(drop_of(F.col("path")).alias("folder"))
@@ -66,20 +67,21 @@ def record_drops(store: LedgerStore):
                              extracted=fields.join(numbers, "folder").drop("folder"), **state)
 
         if drops:
-            commit_pass(store, record, str(epoch_id))
+            commit_pass(store, record, f"{name}{epoch_id}")
 
     return handle
 
 
 def incremental_ingest(spark: SparkSession, listing_dir: str, store: LedgerStore,
                        checkpoint: str, binary: bool = False,
-                       files_per_trigger: int | None = None):
+                       files_per_trigger: int | None = None, name: str = ""):
     """Record every inbox file not yet consumed, then stop (``availableNow``).
 
-    ``checkpoint`` is the stream's own progress folder (on shared storage).  Returns the
+    ``checkpoint`` is the stream's own progress folder (on shared storage).  To record files again
+    after a roll-back, start with a new progress folder and another ``name``.  Returns the
     finished streaming query."""
     stream = read_inbox_stream(spark, listing_dir, files_per_trigger, binary)
-    query = (stream.writeStream.foreachBatch(record_drops(store))
+    query = (stream.writeStream.foreachBatch(record_drops(store, name))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -9,6 +9,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from ddtledger.operators import numbering, rollback
+from ddtledger.plans.ingest import RecordingPass
 from ddtledger.sources import store as S
 from ddtledger.sources.tables import read_inbox
 from ddtledger.operators.issues import cascade_status, resolve_issues
@@ -185,3 +187,51 @@ def test_files_that_reach_a_drop_later_are_recorded(spark, data_dir, scratch_dir
         incremental_ingest(spark, os.path.join(scratch_dir, "inbox"), store,
                            os.path.join(scratch_dir, "late-progress"), binary=True)
     assert sorted(r.source for r in store.outcomes().collect()) == [one, two]
+
+
+def test_runs_are_taken_back_and_recorded_again(spark, data_dir, scratch_dir):
+    folder = f"{data_dir}/sf0.001"
+    inbox = read_inbox(spark, folder)
+    half = inbox.agg(F.percentile_approx("modification_time", 0.5)).first()[0]
+    early, late = (inbox.where(F.col("modification_time") <= half),
+                   inbox.where(F.col("modification_time") > half))
+    store = S.LedgerStore(spark, folder, os.path.join(scratch_dir, "store"))
+    assert store.marks() is None
+
+    def audit():
+        """The stored summary equals one built anew; the months of the reports equal the ledger's."""
+        fresh = numbering.numbering_summary(numbering.number_marks(store.deliveries()))
+        stored = numbering.numbering_summary(store.marks())
+        assert sorted(stored.collect()) == sorted(fresh.collect()) != []
+
+    def report():
+        rows = spark.read.parquet(os.path.join(scratch_dir, "store", "reports", "monthly"))
+        return sorted(map(str, rows.collect()))
+
+    S.run_batch(store, early, RUN_START, "early")
+    audit()
+    before, units, listed = snapshot(store), sorted(store.units().collect()), report()
+    full_audit = store.state() | {"marks": None}
+    later = dt.datetime(2026, 2, 2)
+    alerts = [sorted(RecordingPass(late, run_start=later, **state).gap_alerts.collect())
+              for state in (store.state(), full_audit)]
+    assert alerts[0] == alerts[1]
+    S.run_batch(store, late, later, "late")
+    audit()
+    after = snapshot(store)
+    assert len(after[0]) > len(before[0])
+    for _ in range(2):  # a second call changes nothing
+        store.roll_back(later, "back")
+        assert snapshot(store) == before
+        assert sorted(store.units().collect()) == units
+    audit()
+    months = {(r.year, r.month) for r in store.deliveries().select(
+        F.year("delivery_date").alias("year"), F.month("delivery_date").alias("month")).collect()}
+    rows = spark.read.parquet(os.path.join(scratch_dir, "store", "reports", "monthly"))
+    assert {(r.year, r.month) for r in rows.collect()} <= months
+    assert set(listed) <= set(report())
+    changes = rollback.roll_back_runs(store.deliveries(), store.issues(), store.quarantine(), later)
+    assert changes.isEmpty()
+    S.run_batch(store, late, later, "late again")
+    assert snapshot(store) == after  # ids are given again
+    audit()
