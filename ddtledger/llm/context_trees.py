@@ -206,6 +206,25 @@ def _in_chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(number, StructType(list(docs.schema.fields)).add("_chunk", "long"))
 
 
+def _bundled(chunked: DataFrame, columns: list[str]) -> DataFrame:
+    """``columns`` of each chunk's rows in compressed bundles, as texts take up most of a shuffle."""
+    def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                chunks = part.column("_chunk").to_numpy()
+                for chunk in np.unique(chunks):
+                    rows = part.filter(pa.array(chunks == chunk)).select(columns)
+                    sink = pa.BufferOutputStream()
+                    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(
+                            compression="zstd")) as out:
+                        out.write_batch(rows)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([chunk], pa.int64()), pa.array([sink.getvalue().to_pybytes()], pa.binary())],
+                        ["_chunk", "rows"])
+
+    return chunked.mapInArrow(bundle, "_chunk long, rows binary")
+
+
 def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys of some tables and their summed counts."""
     keys, row = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
@@ -305,8 +324,8 @@ def score_texts(docs: DataFrame, learns: str, depth: int = DEPTH) -> DataFrame:
         index, out = pd.Index(keys), []
         counts = known.column("times").fill_null(0).to_numpy()[first]
         values = known.column("value").fill_null(0).to_numpy()[first]
-        for batch in texts.to_batches():
-            for part in slices(batch):
+        for bundle in texts.column("rows"):
+            for part in pa.ipc.open_stream(bundle.as_buffer()):
                 keys, bounds = strings(part.column("text"), depth)
                 trees = _row_sums(values[index.get_indexer(keys.view(np.int64))], bounds)
                 keys, bounds = _word_keys(part.column("text"))
@@ -322,7 +341,7 @@ def score_texts(docs: DataFrame, learns: str, depth: int = DEPTH) -> DataFrame:
     schema = StructType([docs.schema[c] for c in kept])
     for name in names:
         schema = schema.add(name, "double" if name.endswith("score") else "long")
-    return (chunked.groupBy("_chunk").cogroup(answers.groupBy("_chunk"))
+    return (_bundled(chunked, [*kept, "text"]).groupBy("_chunk").cogroup(answers.groupBy("_chunk"))
             .applyInArrow(score, schema))
 
 
