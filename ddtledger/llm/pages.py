@@ -3,7 +3,7 @@
 The parser's events build up the tree of open elements, closing those whose end tags may be
 left out.  Scripts, styles, the head, and what the page hides are skipped.  Blocks stand on
 lines of their own with blank lines between paragraphs, list items have markers and are
-indented, and the cells of a table are aligned in columns.
+indented, and the cells of a table are aligned in columns, each with its own lines.
 
 Null and empty pages give an empty text.
 """
@@ -15,6 +15,8 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate, zip_longest
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -56,6 +58,7 @@ class Flow:
     marker: str = ""
     gap: bool = False
     space: bool = False
+    items: int = 0  # open list items
 
     def write(self, data: str, keep_blanks: bool) -> None:
         """Add text; blanks count as one unless they are to be kept."""
@@ -89,6 +92,31 @@ class Flow:
         return "\n".join(self.lines)
 
 
+class Cell(NamedTuple):
+    """A table cell from its column up to the next cell's."""
+
+    column: int
+    end: int
+    lines: list[str]
+
+
+def table_lines(rows: list[list[Cell]]) -> Iterator[str]:
+    """The lines of a table with aligned columns; rows without text are left out."""
+    wide = Counter()
+    for cell in (cell for row in rows for cell in row):
+        wide[cell.column] = max(wide[cell.column], min(COLUMN, max(map(len, cell.lines))))
+    start = dict(zip(sorted(wide), accumulate((wide[c] + 2 for c in sorted(wide)), initial=0)))
+    for row in rows:
+        if not any(line for cell in row for line in cell.lines):
+            continue
+        for lines in zip_longest(*(cell.lines for cell in row), fillvalue=""):
+            parts, end = [], 0
+            for cell, line in zip(row, lines):
+                parts += [" " * (start[cell.column] - end), line.ljust(wide[cell.column])]
+                end = start[cell.column] + wide[cell.column]
+            yield "".join(parts)
+
+
 @dataclass
 class Element:
     """An open element, and what holds again once it ends."""
@@ -98,7 +126,7 @@ class Element:
     margin: str = ""
     marker: str = ""
     count: int = 0
-    rows: list[list[str]] | None = None
+    rows: list[list[Cell]] | None = None
 
 
 class Page(HTMLParser):
@@ -134,7 +162,7 @@ class Page(HTMLParser):
             return
         if tag in BLOCKS:
             flow.end_line()
-            flow.gap |= tag in PARAGRAPHS and not (tag in ("ul", "ol") and self._inside("li"))
+            flow.gap |= tag in PARAGRAPHS and not (tag in ("ul", "ol") and flow.items)
         if tag == "pre":
             self.pre += 1
         elif tag == "ol":
@@ -144,6 +172,7 @@ class Page(HTMLParser):
             around = next((e for e in reversed(self.open) if e.tag in ("ul", "ol", "menu")), None)
             if around is not None:
                 around.count += 1
+            flow.items += 1
             flow.margin += " " * len(flow.marker)
             flow.marker = f"{around.count}. " if around is not None and around.tag == "ol" else "- "
         elif tag in ("blockquote", "dd"):
@@ -156,7 +185,7 @@ class Page(HTMLParser):
             if tag != "tr":
                 self.flows.append(Flow())
                 span = given.get("colspan") or ""
-                element.count = min(int(span), 100) if re.fullmatch("[1-9][0-9]{0,3}", span) else 1
+                element.count = int(span) if re.fullmatch("[1-9][0-9]{0,8}", span) else 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "br":
@@ -176,9 +205,6 @@ class Page(HTMLParser):
             self._pop()
         return self.flows[0].text()
 
-    def _inside(self, tag: str) -> bool:
-        return any(e.tag == tag for e in self.open[-8:-1])
-
     def _table(self) -> Element | None:
         return next((e for e in reversed(self.open) if e.rows is not None), None) if (
             self.times["table"]) else None
@@ -206,26 +232,24 @@ class Page(HTMLParser):
         if not shown:
             return
         if element.tag in _CELLS and len(self.flows) > 1 and (table := self._table()) is not None:
-            cell = " ".join(self.flows.pop().text().split())
-            table.rows[-1] += [cell, *[""] * (element.count - 1)]
+            row = table.rows[-1]
+            column = row[-1].end if row else 0
+            row.append(Cell(column, column + element.count, self.flows.pop().text().split("\n")))
             return
         flow = self.flows[-1]
         if element.tag in BLOCKS:
             flow.end_line()
-            flow.gap |= element.tag in PARAGRAPHS and not (
-                element.tag in ("ul", "ol") and any(e.tag == "li" for e in self.open[-8:]))
+            flow.items -= element.tag == "li"
+            flow.gap |= element.tag in PARAGRAPHS and not (element.tag in ("ul", "ol") and flow.items)
             flow.margin, flow.marker = element.margin, element.marker
             if element.tag == "li":
                 flow.marker = " " * len(element.marker)
         if element.tag == "pre":
             self.pre -= 1
         if element.rows:
-            wide = [max(len(r[c]) if c < len(r) else 0 for r in element.rows)
-                    for c in range(max(map(len, element.rows)))]
-            for row in element.rows:
-                flow.line = ["  ".join(c.ljust(min(w, COLUMN)) for c, w in zip(row, wide))]
-                if flow.line[0].strip():
-                    flow.end_line()
+            for line in table_lines(element.rows):
+                flow.line = [line]
+                flow.end_line()
             flow.line, flow.gap = [], True
 
 
