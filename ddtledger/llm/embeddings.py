@@ -3,7 +3,8 @@
 Each level of a tree projects the vectors on a random direction and splits every node at its
 median.  Vectors close to the split go to both sides, so near neighbours rarely part.  Vectors
 are compared within leaves, exactly and in double precision.  Depth, overlap and number of
-trees follow from how often pairs at the threshold, built from a sample, are parted.  The less
+trees follow from how often pairs at the threshold, built from a sample, are parted, and from
+what it costs to send a vector to one more leaf instead of comparing it in a larger one.  The less
 such pairs stand out from the rest, as where all vectors share a common direction, the more
 trees it takes; where that costs more than comparing all vectors, all are compared.
 
@@ -27,15 +28,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ddtledger.llm.groups import block_pairs, by_block, link_classes, pairs_that_count, roots
+from ddtledger.llm.groups import block_pairs, by_block, link_classes, merge_roots
 from ddtledger.session import cut_lineage
 
 SAMPLE = 20_000
 LEAF = 512
-BLOCK = 1024
+#: Most vectors that are compared with each other in one block, and how many of them at once.
+BLOCK, STRIP = 16_384, 256
+#: What it costs to send one number to a block, in comparisons of two vectors.
+SENT = 32
 #: Half the width of the overlap, in standard deviations of the projections: widths to try.
 OVERLAPS = (0.0, 0.1, 0.2, 0.4)
-#: Trees grown to try a width.
+#: Trees on which the leaves of a vector are counted to try a width.
 TRIED = 4
 #: Pairs at the threshold on which recall is measured.
 PROBES = 4000
@@ -104,60 +108,56 @@ def shared_nodes(tree: Tree, a: np.ndarray,
 
 
 def cost(rows: int, size: int, levels: int, trees: float, copies: float) -> float:
-    """About what a vector costs: numbers sent and compared in all blocks that it goes to, with
-    ``copies`` leaves in each tree."""
+    """About what a vector costs, in comparisons: those in all blocks that it goes to, and the
+    numbers sent there, with ``copies`` leaves in each tree."""
     leaf = rows * copies / 2 ** levels
     blocks = trees * copies * max(1.0, 2 * leaf / BLOCK - 1)
-    return blocks * (size + trees * copies + min(leaf, BLOCK))
+    return blocks * (SENT * (size + trees * copies) + min(leaf, BLOCK))
 
 
 def fit_forest(sample: np.ndarray, rows: int, threshold: float, recall: float,
                seed: int = 11) -> list[Tree]:
     """Trees for an index of ``rows`` unit vectors.
 
-    Depth and overlap are those that cost least by a few trees grown for trial.  Trees are
-    added until of the pairs at the threshold at most half as many as allowed share no leaf.
+    For each overlap, trees are grown until of the pairs at the threshold at most half as many as
+    allowed share no leaf.  This is watched at every depth, and the cheapest forest is taken.
     A single tree without levels compares all vectors; it is taken where trees cost more."""
     rng = np.random.default_rng(seed)
     size = sample.shape[1]
-    whole, exact = [grow_tree(sample, 0, 0.0, rng)], cost(rows, size, 0, 1, 1)
     deepest = max(0, math.ceil(math.log2(max(rows, 1) / LEAF)))
+    best, forest = cost(rows, size, 0, 1, 1), [grow_tree(sample, 0, 0.0, rng)]
     first, second = threshold_pairs(sample, threshold, rng)
-    if not deepest or not len(first):
-        return whole
-    allowed = (1 - recall) / 2
-    plans = [(exact, 0, 0.0, 1.0)]
-    for overlap in OVERLAPS:
-        together, copies = np.zeros(deepest + 1), np.zeros(deepest + 1)
-        for _ in range(TRIED):
-            tree = grow_tree(sample, deepest, overlap, rng)
-            together += [len(np.unique(row)) for row, _ in shared_nodes(tree, first, second)]
-            copies += [len(row) for row, _ in shared_nodes(tree, first, first)]
-        together, copies = together / len(first) / TRIED, copies / len(first) / TRIED
-        for level in range(1, deepest + 1):
-            apart = min(max(1 - together[level], 1e-9), 1 - 1e-9)
-            trees = max(1, math.ceil(math.log(max(allowed, 1e-9)) / math.log(apart)))
-            plans.append((cost(rows, size, level, trees, copies[level]), level, overlap,
-                          copies[level]))
-    _, levels, overlap, copies = min(plans)
-    forest, parted = [], np.ones(len(first), dtype=bool)
-    while levels and parted.mean() > allowed:
-        forest.append(grow_tree(sample, levels, overlap, rng))
-        left = np.flatnonzero(parted)
-        *_, (row, _) = shared_nodes(forest[-1], first[left], second[left])
-        parted[left[row]] = False
-        if cost(rows, size, levels, len(forest), copies) > exact:
-            return whole
-    return forest or whole
+    for overlap in OVERLAPS if len(first) else ():
+        trees, copies = [], np.zeros(deepest + 1)
+        parted = np.ones((deepest + 1, len(first)), dtype=bool)
+        while True:
+            mean = copies / min(len(trees), TRIED) if trees else copies + 1
+            levels = [n for n in range(1, deepest + 1)
+                      if cost(rows, size, n, len(trees) + 1, mean[n]) < best]
+            if not levels:
+                break
+            trees.append(grow_tree(sample, levels[-1], overlap, rng))
+            left = np.flatnonzero(parted[levels[-1]])
+            for n, (row, _) in enumerate(shared_nodes(trees[-1], first[left], second[left])):
+                parted[n, left[row]] = False
+            if len(trees) <= TRIED:
+                copies[:levels[-1] + 1] += [len(row) / len(first) for row, _ in
+                                            shared_nodes(trees[-1], first, first)]
+            for n in levels:
+                price = cost(rows, size, n, len(trees), copies[n] / min(len(trees), TRIED))
+                if parted[n].mean() <= (1 - recall) / 2 and price < best:
+                    best, forest = price, [Tree(t.directions[:n], t.medians[:n], t.margins[:n])
+                                           for t in trees]
+    return forest
 
 
 def leaves(forest: list[Tree], vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, leaf) pairs in the order of rows and leaves; the trees' leaves differ."""
+    """(row, leaf) pairs in the order of rows and leaves, numbered on from tree to tree."""
     rows, found = [], []
     for t, tree in enumerate(forest):
         *_, (row, node) = shared_nodes(tree, vectors, vectors)
         rows.append(row)
-        found.append(node + (t << 40))
+        found.append(node + (t << len(tree.medians)))
     row, leaf = np.concatenate(rows), np.concatenate(found)
     order = np.lexsort((leaf, row))
     return row[order], leaf[order]
@@ -170,31 +170,54 @@ def _unit(column: pa.Array, size: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _close_pairs(x: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Strip by strip, the pairs of rows (the smaller first) with a cosine of at least
+    ``threshold``.  Single precision finds them; where it leaves doubt, double precision decides."""
+    rough, doubt = x.astype(np.float32), (x.shape[1] + 8) * 2.0 ** -23
+    for at in range(0, len(x), STRIP):
+        cosines = rough[at:at + STRIP] @ rough[at:].T
+        one, two = np.nonzero(cosines >= threshold - doubt)
+        one, two = one[one < two], two[one < two]
+        unsure = np.flatnonzero(cosines[one, two] <= threshold + doubt)
+        one, two = one + at, two + at
+        linked = np.ones(len(one), dtype=bool)
+        for i in range(0, len(unsure), BLOCK):
+            some = unsure[i:i + BLOCK]
+            linked[some] = np.einsum("ij,ij->i", x[one[some]], x[two[some]]) >= threshold
+        yield one[linked], two[linked]
+
+
 def _compare(size: int, threshold: float):
     def compare(block: pa.Table) -> pa.Table | None:
         column = {c: block[c].combine_chunks() for c in block.column_names}
-        x = _unit(column["vector"], size)
-        linked = x @ x.T >= threshold
-        np.fill_diagonal(linked, False)
-        if not linked.any():
-            return None
-        here = int(column["group"][0].as_py())
-        counted = linked & pairs_that_count(*(column[c].to_numpy(zero_copy_only=False)
-                                              for c in ("part", "own_pairs")))
-        in_leaf = column["leaves"].flatten().to_numpy()
-        owner = np.repeat(np.arange(len(x)), column["leaves"].value_lengths().to_numpy())
-        keep = linked.any(axis=1)
-        earlier = (in_leaf < here) & keep[owner]
-        owner, in_leaf = owner[earlier], in_leaf[earlier]
-        order = np.argsort(in_leaf, kind="stable")
-        owner, in_leaf = owner[order], in_leaf[order]
-        ends = np.concatenate([[0], np.flatnonzero(np.diff(in_leaf)) + 1, [len(owner)]])
-        for i in np.flatnonzero(np.diff(ends) > 1):  # these have met in an earlier leaf
-            members = owner[ends[i]:ends[i + 1]]
-            counted[np.ix_(members, members)] = False
-        member, root = column["member"].to_numpy(), roots(linked)
-        return pa.table({"class": member[keep], "links": (counted @ column["copies"].to_numpy())[keep],
-                         "root": member[root][keep]})
+        here = column["group"][0].as_py()
+        part, own_pairs, copies = (column[c].to_numpy(zero_copy_only=False)
+                                   for c in ("part", "own_pairs", "copies"))
+        n, in_leaf = len(part), column["leaves"].flatten().to_numpy().astype(np.int64)
+        lengths = column["leaves"].value_lengths().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        before = np.add.reduceat(in_leaf < here, starts)  # leaves of earlier blocks come first
+        places = (np.repeat(np.arange(n), lengths) << 32) + in_leaf
+        root, links, met = np.arange(n), np.zeros(n, dtype=np.int64), np.zeros(n, dtype=bool)
+        for one, two in _close_pairs(_unit(column["vector"], size), threshold):
+            met[one] = met[two] = True
+            root = merge_roots(root, one, two)
+            new = (part[one] != part[two]) | own_pairs[one]
+            one, two = one[new], two[new]
+            counts, k = [], 0
+            while len(one):  # pairs that share one of the earlier leaves are counted there
+                done = before[one] <= k
+                counts.append((one[done], two[done]))
+                one, two = one[~done], two[~done]
+                place = (two << 32) + in_leaf[starts[one] + k]
+                at = np.minimum(np.searchsorted(places, place), len(places) - 1)
+                one, two = one[places[at] != place], two[places[at] != place]
+                k += 1
+            for a, b in counts:
+                links += np.bincount(a, copies[b], n).astype(np.int64)
+                links += np.bincount(b, copies[a], n).astype(np.int64)
+        member = column["member"].to_numpy()
+        return pa.table({"class": member[met], "links": links[met], "root": member[root][met]})
     return compare
 
 
@@ -225,17 +248,21 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.9, recall: float =
             ends = np.searchsorted(row, np.arange(batch.num_rows + 1))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
-                                                          pa.array(leaf, pa.int64()))],
+                                                          pa.array(leaf, pa.int32()))],
                 [*batch.schema.names, "leaves"])
 
+    # blocks get the vectors as given: single precision takes half the space
+    given = vectors.schema["embedding"].dataType.simpleString()
+    given = given if given == "array<float>" else "array<double>"
     placed = cut_lineage(classes.where(F.size("vector") == size)
-                         .select(F.col("class").alias("member"), "copies", "vector")
-                         .mapInArrow(place, "member long, copies long, vector array<double>, "
-                                     "leaves array<long>"))
+                         .select(F.col("class").alias("member"), "copies",
+                                 F.col("vector").cast(given).alias("vector"))
+                         .mapInArrow(place, f"member long, copies long, vector {given}, "
+                                     "leaves array<int>"))
     members = placed.withColumn("group", F.explode("leaves"))
-    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("group_size"))
-    found = (block_pairs(members, sizes.where("group_size > 1"), BLOCK)
-             .repartition("block").sortWithinPartitions("block")
+    sizes = cut_lineage(placed.select(F.explode("leaves").alias("group")).groupBy("group")
+                        .agg(F.count(F.lit(1)).alias("group_size")).where("group_size > 1"))
+    found = (block_pairs(members, sizes, BLOCK).repartition("block").sortWithinPartitions("block")
              .mapInArrow(by_block(_compare(size, threshold)), "class long, links long, root long"))
     linked = link_classes(classes, found).join(classes.select("class", "vector"), "class")
     return whole.join(linked, "vector", "left").select(

@@ -80,6 +80,20 @@ def roots(linked: np.ndarray) -> np.ndarray:
         root = least
 
 
+def merge_roots(root: np.ndarray, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """Add links to components, given as the smallest index that each row is connected with."""
+    root = root.copy()
+    while True:
+        a, b = root[one], root[two]
+        apart = a != b
+        if not apart.any():
+            return root
+        one, two = one[apart], two[apart]
+        np.minimum.at(root, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (root[root] != root).any():
+            root = root[root]
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (columns a and b): the smallest node that
     links lead to.
