@@ -44,14 +44,18 @@ def gap_history(deliveries: DataFrame) -> DataFrame:
              .withColumn("bucket", F.floor(F.col("doc_number") / BUCKET).cast("int")))
     inside = Window.partitionBy(*keys).orderBy("doc_number")
     across = Window.partitionBy("year").orderBy("bucket")
-    before, after = (Window.unboundedPreceding, -1), (1, Window.unboundedFollowing)
+    # Larger numbers come first in a descending order: a running minimum reads each row once,
+    # while a frame up to the last row is read again for every row.
+    inside_down = Window.partitionBy(*keys).orderBy(F.desc("doc_number"))
+    across_down = Window.partitionBy("year").orderBy(F.desc("bucket"))
+    before = (Window.unboundedPreceding, -1)
     earliest = F.min("arrived_at")
-    local = (first.withColumn("below", earliest.over(inside.rowsBetween(*before)))
-             .withColumn("above", earliest.over(inside.rowsBetween(*after)))
+    local = (first.withColumn("above", earliest.over(inside_down.rowsBetween(*before)))
+             .withColumn("below", earliest.over(inside.rowsBetween(*before)))
              .withColumn("next_number", F.lead("doc_number").over(inside)))
     edges = (local.groupBy(*keys).agg(earliest.alias("least"), F.min("doc_number").alias("start"))
              .select(*keys, F.min("least").over(across.rowsBetween(*before)).alias("below_all"),
-                     F.min("least").over(across.rowsBetween(*after)).alias("above_all"),
+                     F.min("least").over(across_down.rowsBetween(*before)).alias("above_all"),
                      F.lead("start").over(across).alias("next_start")))
     known = local.join(edges, keys).select(
         "year", "doc_number", "arrived_at", F.least("below", "below_all").alias("below"),

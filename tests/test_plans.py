@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ddtledger.functions import patterns as P
+from ddtledger.operators import history
 from ddtledger.plans import jobs
 
 
@@ -41,3 +42,10 @@ def test_each_page_is_scanned_once_per_pattern(spark, data_dir):
     for pattern in (P.HEADER, P.SITE_DELIVERY, P.SITE_DEPARTURE, P.QUANTITY, P.PLATE):
         scans = text.count(pattern + ", 0)")
         assert scans == 1, (pattern, scans)
+
+
+def test_gap_history_reads_each_number_once_per_window(spark):
+    rows = spark.sql("""SELECT DATE '2024-01-01' AS doc_date, CAST(id AS INT) AS doc_number,
+                               TIMESTAMP_NTZ '2024-02-01 00:00:00' AS recorded_at FROM range(5)""")
+    text = plan(history.gap_history(rows)).lower()
+    assert "unboundedpreceding" in text and "unboundedfollowing" not in text
