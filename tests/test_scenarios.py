@@ -178,6 +178,12 @@ def test_plate_correction_table(spark):
         "Had similarity crash for GS7XXXX on page 1 of doc p.pdf"]
 
 
+def test_plates_are_scored_in_several_tasks(spark):
+    fleet = spark.createDataFrame([("GS745WH", 1), ("KD065ZW", 2)], schemas.FLEET)
+    fields = spark.range(500).selectExpr("concat('GS', id, 'XX') AS plate")
+    assert plates.plate_similarity(fields, fleet).rdd.getNumPartitions() > 4
+
+
 def test_similarity_examples():
     assert similarity("AB123CD", "A8123CD") == pytest.approx(6 / 7)
     assert similarity("AB123CD", "AB12XXX") == pytest.approx(4 / 7)
