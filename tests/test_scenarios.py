@@ -129,6 +129,23 @@ def test_gap_ranges_across_buckets_match_brute_force(spark, numbers):
         assert months[n] == max(1 + i % 12 for i, m in enumerate(numbers) if m < n)
 
 
+def test_a_number_meets_only_the_drops_that_extend_the_range_near_it(spark):
+    rng = random.Random(5)
+    drops = [(2024, i, low := rng.randint(5000 - 9 * i, 5000 + 9 * i), low + rng.randint(0, 40))
+             for i in range(400)]
+    ranges = spark.createDataFrame(drops, "year int, drop int, least int, greatest int")
+    found, least, greatest = {}, 10 ** 6, 0
+    for _, drop, low, high in drops:
+        least, greatest = min(least, low), max(greatest, high)
+        for number in range(least + 1, greatest):
+            found.setdefault(number, drop)
+    pieces = sequences.first_inside(ranges).collect()
+    numbers = [(n, r.since) for r in pieces for n in range(r.first_number, r.last_number + 1)
+               if n // sequences.BLOCK == r.block]
+    assert sorted(numbers) == sorted(found.items())
+    assert len(pieces) < 2 * len({r.since for r in pieces}) + 10
+
+
 def test_positions_equal_row_number_with_a_hot_group(spark):
     rng = random.Random(7)
     rows = [(("hot" if rng.random() < 0.6 else f"g{rng.randint(0, 9)}"), rng.randint(0, 50), i)
