@@ -44,6 +44,12 @@ def test_each_page_is_scanned_once_per_pattern(spark, data_dir):
         assert scans == 1, (pattern, scans)
 
 
+def test_all_groups_of_a_pattern_come_from_one_more_match(spark, data_dir):
+    text = plan(jobs.extract_fields(spark, f"{data_dir}/sf0.001"))
+    for pattern in (P.HEADER, P.SITE_DELIVERY, P.SITE_DEPARTURE, P.QUANTITY, P.PLATE):
+        assert text.count(pattern) == 2, pattern
+
+
 def test_gap_history_reads_each_number_once_per_window(spark):
     rows = spark.sql("""SELECT DATE '2024-01-01' AS doc_date, CAST(id AS INT) AS doc_number,
                                TIMESTAMP_NTZ '2024-02-01 00:00:00' AS recorded_at FROM range(5)""")
