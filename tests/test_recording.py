@@ -10,7 +10,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from ddtledger.operators import conflicts, dedup
+from ddtledger.operators import conflicts, dedup, sequences
 from ddtledger.plans.ingest import recording_pass, resumed_pass
 from ddtledger.sources.tables import read_state, search
 from tests import models
@@ -180,3 +180,9 @@ def test_search_binds_values_as_literals(spark, data_dir):
     assert search(spark, folder, query, {"site": "x' OR '1' = '1"}).count() == 0
     site = read_state(spark, folder)["deliveries"].first()["site"]
     assert {r.site for r in search(spark, folder, query, {"site": site}).collect()} == {site}
+
+
+def test_the_audit_of_a_run_compares_stretches_of_numbers(spark, data_dir, monkeypatch):
+    monkeypatch.delattr(sequences, "gap_ranges")  # compares each number with the next
+    run = recording_pass(read_state(spark, f"{data_dir}/sf0.001"), RUN_START)
+    assert not run.gap_alerts.isEmpty()
